@@ -141,8 +141,12 @@ def drop_conflicts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     conflicts = (df.groupBy(*keys)
                  .agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
                  .filter(F.col("_lo") != F.col("_hi"))
-                 .select(*keys))
-    return df.join(conflicts, list(keys), "left_anti")
+                 .select(*[F.col(k).alias(f"_c_{k}") for k in keys]))
+    cond = None
+    for k in keys:
+        part = df[k].eqNullSafe(conflicts[f"_c_{k}"])
+        cond = part if cond is None else cond & part
+    return df.join(conflicts, cond, "left_anti")
 
 
 def latest_revision(df: DataFrame, keys: Sequence[str], revision: str,
