@@ -25,7 +25,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if abs(v) < 1e-12:
+            return 0.0
         return float(f"{v:.9g}")
+    if type(v).__name__ == "Decimal":
+        return _norm(float(v))
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, (list, tuple)):
