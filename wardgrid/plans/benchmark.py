@@ -395,3 +395,119 @@ def prediction_table(spark: SparkSession, root: str) -> DataFrame:
     return base.join(wide, "stay_id", "left").select(
         "stay_id", "subject_id", "age", "gender", "race",
         *[c for task, _, _ in TASKS for c in (f"{task}_label", f"{task}_lr", f"{task}_rf")])
+
+
+TUNE_TRIALS = 15
+TUNE_SEED = 2024
+
+
+def _draw_settings(model: str, trials: int, seed: int) -> list[dict]:
+    """Seeded random search over the same ranges as the published tuning."""
+    import random
+
+    rng = random.Random(f"{seed}:{model}")
+    out = []
+    for _ in range(trials):
+        if model == "lr":
+            out.append({"c": round(rng.uniform(0.01, 5.0), 4), "l1_ratio": round(rng.uniform(0.0, 1.0), 4)})
+        else:
+            leaf = rng.randint(1, 11)
+            split = rng.randint(2, 11)
+            out.append({"n_trees": rng.randint(50, 200), "max_depth": rng.randint(3, 30),
+                        # Spark has no minimum split size; a split needs two children of
+                        # min_instances rows, so the larger of the two limits is kept.
+                        "min_instances": max(leaf, (split + 1) // 2),
+                        "feature_subset": str(round(rng.uniform(0.2, 1.0), 3)),
+                        "subsampling": round(rng.uniform(0.2, 1.0), 3)})
+    return out
+
+
+def tune_model(spark: SparkSession, root: str, task: str = "mortality_24", model_dir: str | None = None) -> DataFrame:
+    """Best of 15 seeded settings per model by cross-validated ROC area, refitted on train+dev."""
+    import json
+
+    b = Benchmark(spark, root, model_dir=model_dir)
+    b.training_table.count()
+    jobs = [(m, i + 1, s) for m in MODELS for i, s in enumerate(_draw_settings(m, TUNE_TRIALS, TUNE_SEED))]
+
+    def one(job):
+        model, trial, setting = job
+        folds = 5 if model == "lr" else 2
+        mean, _ = _cv_stats(b.cross_validate(task, model, k=folds, **setting))
+        return model, trial, json.dumps(setting, sort_keys=True), mean
+
+    rows = learning.run_concurrently(one, jobs, workers=4)
+    best = {}
+    for model, trial, setting, auc in rows:
+        key = (-1.0 if auc is None else auc, -trial)
+        if model not in best or key > best[model][0]:
+            best[model] = (key, trial, setting)
+    for model, (_, trial, setting) in best.items():
+        fitted, _ = b.fit_task(task, model, **json.loads(setting))
+        b._save(fitted, f"tuned_{model}_{task}")
+    out = [(m, t, s, a, best[m][1] == t) for m, t, s, a in rows]
+    return spark.createDataFrame(out, "model string, trial int, setting string, cv_auc double, chosen boolean")
+
+
+def cross_source_eval(spark: SparkSession, root: str) -> DataFrame:
+    """Mortality models trained on the timestamped source, scored on every split of the offset source.
+
+    The shared features are the first 24 hours of the canonical vitals both
+    sources chart (scaled with the timestamped statistics, imputed) and their
+    observation masks; the offset source is split with the same rule.  One row
+    per model and scored set: ROC area on the training source's test split, on
+    each offset split, and the change.
+    """
+    from wardgrid.operators import cleaning
+    from wardgrid.plans.offsets import CANONICAL_VITALS, OffsetSource
+
+    thresh, gap = 24, GAP
+    shared = [v for v in VITALS if v in CANONICAL_VITALS]
+    ts = TimestampedSource(spark, root)
+    off = OffsetSource(spark, root)
+    stats = cleaning.collect_stats(ts.scaler())
+
+    def features(imputed: DataFrame, masks: DataFrame, key: str) -> DataFrame:
+        cols = [*shared, *[f"{v}_mask" for v in shared]]
+        h = imputed.join(masks, [key, "hours_in"]).filter(F.col("hours_in") < thresh)
+        rows = h.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
+            "hours_in", F.array(*[F.col(c).cast("double") for c in cols]).alias("v")))).alias("_r"),
+            F.count(F.lit(1)).alias("_h"))
+        seq = F.flatten(F.array(*[F.transform("_r", _element(i)) for i in range(len(cols))]))
+        return rows.filter(F.col("_h") == thresh).select(F.col(key).alias("stay_id"), seq.alias("features"))
+
+    ts_masked = ts.masked_vital_grid
+    ts_feat = features(ts.imputed_vital_grid(cleaning.zscore(ts_masked, stats, VITALS)),
+                       ts.observation_mask(ts_masked), "stay_id")
+    ts_rows = (ts.static_table.filter((F.col("max_hours") + 1 >= thresh + gap) & F.col("mort_hosp").isNotNull())
+               .select("stay_id", F.col("mort_hosp").cast("int").alias("label"))
+               .join(learning.split_by_hash(ts.cohort, "stay_id", 41), "stay_id"))
+    off_masked = off.masked_vital_grid
+    off_masks = cleaning.observation_mask(off_masked, ["patientunitstayid", "hours_in"], CANONICAL_VITALS)
+    off_feat = features(off.imputed(off.scaled_with(stats)), off_masks, "patientunitstayid")
+    off_rows = (off.cohort.filter(F.col("hosp_mort").isNotNull()
+                                  & (F.floor(F.col("unitdischargeoffset") / 60) + 1 >= thresh + gap))
+                .select(F.col("patientunitstayid").alias("stay_id"), F.col("hosp_mort").cast("int").alias("label"))
+                .join(learning.split_by_hash(off.cohort.withColumnRenamed("patientunitstayid", "stay_id"),
+                                             "stay_id", 41), "stay_id"))
+    train_src = learning.materialize(ts_rows.join(ts_feat, "stay_id").select(
+        F.lit("mortality_24").alias("task"), "stay_id", "split", "label", learning.to_vector()))
+    other = learning.materialize(off_rows.join(off_feat, "stay_id").select(
+        F.lit("mortality_24").alias("task"), "stay_id", "split", "label", learning.to_vector()))
+    b = Benchmark(spark, root)
+    train = train_src.filter(F.col("split").isin("train", "dev"))
+    results = []
+    for model in MODELS:
+        _, own = b._fit_score(model, train, train_src.filter(F.col("split") == "test"))
+        base = metrics.auroc(own.withColumnRenamed("prob", "score"), ["task"]).collect()
+        base_auc = base[0]["auc"] if base else None
+        for split in ("train", "dev", "test", "all"):
+            target = other if split == "all" else other.filter(F.col("split") == split)
+            _, pred = b._fit_score(model, train, target)
+            r = metrics.auroc(pred.withColumnRenamed("prob", "score"), ["task"]).collect()
+            auc = r[0]["auc"] if r else None
+            n = r[0]["n"] if r else 0
+            delta = None if auc is None or base_auc is None else auc - base_auc
+            results.append((model, split, int(n), base_auc, auc, delta))
+    return spark.createDataFrame(results, "model string, scored_split string, n long, source_test_auc double, "
+                                          "other_source_auc double, auc_change double")
