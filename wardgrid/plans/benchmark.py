@@ -111,13 +111,7 @@ class Benchmark:
         The per-stay list is bounded by the length-of-stay limit, so the
         collect never grows with the data.
         """
-        h = self.hourly_features
-        rows = h.groupBy("stay_id").agg(F.array_sort(F.collect_list(F.struct(
-            "hours_in", F.array(*[F.col(f) for f in SEQ_FEATURES]).alias("v")))).alias("_rows"))
-        seq = F.array(*[F.transform("_rows", _element(i)) for i in range(len(SEQ_FEATURES))])
-        out = rows.select("stay_id", seq.alias("seq"))
-        return (out.join(self.stays, "stay_id").join(self.split, "stay_id")
-                .select("stay_id", "split", F.col("n_hours").cast("int"), F.col("mort_hosp").cast("int"), "seq"))
+        return build_sequences(self.hourly_features, self.stays.join(self.split, "stay_id"))
 
     def task_rows(self) -> DataFrame:
         """(task, stay_id, split, label, thresh) for the five tasks."""
@@ -205,6 +199,21 @@ class Benchmark:
         return learning.run_concurrently(one_fold, range(k))
 
 
+def build_sequences(hourly: DataFrame, stays: DataFrame, features=SEQ_FEATURES) -> DataFrame:
+    """Per stay, one hour-ordered series per feature.
+
+    ``hourly`` has (stay_id, hours_in, features...); ``stays`` has
+    (stay_id, split, n_hours, mort_hosp).  The per-stay list is bounded by
+    the length-of-stay limit, so the collect never grows with the data.
+    """
+    rows = hourly.groupBy("stay_id").agg(F.array_sort(F.collect_list(F.struct(
+        "hours_in", F.array(*[F.col(f).cast("float") for f in features]).alias("v")))).alias("_rows"))
+    seq = F.array(*[F.transform("_rows", _element(i)) for i in range(len(features))])
+    out = rows.select("stay_id", seq.alias("seq"))
+    return out.join(stays, "stay_id").select("stay_id", "split", F.col("n_hours").cast("int"),
+                                            F.col("mort_hosp").cast("int"), "seq")
+
+
 def _element(i: int):
     """Function picking feature i of a per-hour row (for ``transform``)."""
     return lambda r: r["v"][i]

@@ -118,6 +118,10 @@ class OffsetSource:
         self.t = SourceTables(spark, root)
         self.cfg = config
 
+    def use_stage(self, name: str, df: DataFrame) -> None:
+        """Replace a stage (e.g. the cohort) with a saved copy; later stages build on it."""
+        self.__dict__[name] = df
+
     @cached_property
     def cohort(self) -> DataFrame:
         """Unit stays of los_min..los_max rounded hours whose age text is not under age_min."""

@@ -149,6 +149,10 @@ class TimestampedSource:
         self.t = SourceTables(spark, root)
         self.cfg = config
 
+    def use_stage(self, name: str, df: DataFrame) -> None:
+        """Replace a stage (e.g. the cohort) with a saved copy; later stages build on it."""
+        self.__dict__[name] = df
+
     # ---- cohort -----------------------------------------------------------
     @cached_property
     def readmission(self) -> DataFrame:
