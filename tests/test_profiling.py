@@ -20,6 +20,10 @@ CASES = [
     (pr.numeric_summary, sql.NUMERIC_SUMMARY_SQL, None),
     (pr.categorical_summary, sql.CATEGORICAL_SUMMARY_SQL, None),
     (pr.correlation_matrix, sql.CORRELATION_MATRIX_SQL, None),
+    (pr.outcome_prevalence, sql.OUTCOME_PREVALENCE_SQL, None),
+    (pr.source_comparison, sql.SOURCE_COMPARISON_SQL, None),
+    (pr.intervention_coverage, sql.INTERVENTION_COVERAGE_SQL, None),
+    (pr.variable_coverage, sql.VARIABLE_COVERAGE_SQL, None),
 ]
 
 

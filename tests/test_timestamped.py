@@ -29,6 +29,14 @@ CASES = [
     (ts.patient_group_ids, sql.PATIENT_GROUP_IDS_SQL),
     (ts.stays_without_events, sql.STAYS_WITHOUT_EVENTS_SQL),
     (ts.item_lookup, sql.ITEM_LOOKUP_SQL),
+    (ts.blood_count_per_specimen, sql.BLOOD_COUNT_PER_SPECIMEN_SQL),
+    (ts.chart_lab_extra, sql.CHART_LAB_EXTRA_SQL),
+    (ts.pool_variables, sql.POOL_VARIABLES_SQL),
+    (ts.culture_grid, sql.CULTURE_GRID_SQL),
+    (ts.intervention_matrix, sql.INTERVENTION_MATRIX_SQL),
+    (ts.zscore, sql.ZSCORE_SQL),
+    (ts.impute, sql.IMPUTE_SQL),
+    (ts.key_set_check, sql.KEY_SET_CHECK_SQL),
 ]
 
 

@@ -137,7 +137,7 @@ class OffsetSource:
             los.cast("double").alias("icu_los_hours"), "hospitaladmitoffset", "hospitaldischargeoffset",
             F.lit(0).cast("long").alias("unitadmitoffset"), "unitdischargeoffset", "hospitaladmitsource",
             "unitdischargelocation", _mortality("unitdischargestatus", "alive", "expired", 0).alias("icu_mort"),
-            "hospitaldischargeyear", "hospitalid")
+            "hospitaldischargeyear", "hospitalid").persist()
 
     @cached_property
     def stay_window(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) for the profiling reports."""
 
+from wardgrid.plans.offsets_sql import STAY_SUMMARY_OFFSETS_SQL
+from wardgrid.plans.timestamped_sql import INTERVENTION_MATRIX_SQL, MASK_OUTLIERS_SQL
+
 STAY_SUMMARY_TIMESTAMPED_SQL = """
 SELECT i.subject_id, i.hadm_id, i.stay_id, i.gender, i.admission_age, i.race, i.los_icu, i.los_hospital,
   i.icu_intime, i.icu_outtime, i.hospstay_seq, i.icustay_seq, i.hospital_expire_flag,
@@ -136,3 +139,53 @@ SELECT a.var AS var_a, b.var AS var_b,
   CASE WHEN stddev_pop(a.x) > 0 AND stddev_pop(b.x) > 0
        THEN greatest(-1.0, least(1.0, covar_pop(a.x, b.x) / (stddev_pop(a.x) * stddev_pop(b.x)))) END AS corr
 FROM long a JOIN long b ON a.stay_id = b.stay_id GROUP BY a.var, b.var"""
+
+_TS_OUT = ("hospital_expire_flag", "death_in_icu", "invasive_vent", "noninvasive_vent", "ventilation")
+
+OUTCOME_PREVALENCE_SQL = f"""
+WITH t AS ({STAY_SUMMARY_TIMESTAMPED_SQL}), o AS ({STAY_SUMMARY_OFFSETS_SQL}),
+long AS (
+  {" UNION ALL ".join(f"SELECT 'timestamped' AS source, '{c}' AS outcome, {c} AS v FROM t" for c in _TS_OUT)}
+  UNION ALL SELECT 'offset', 'hospital_expire_flag', hospital_expire_flag FROM o
+  UNION ALL SELECT 'offset', 'death_in_icu', death_in_icu FROM o
+)
+SELECT source, outcome, COUNT(*) AS n_stays, SUM(CASE WHEN v = 1 THEN 1 ELSE 0 END) AS n_positive,
+  SUM(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS n_null,
+  round(100.0 * SUM(CASE WHEN v = 1 THEN 1 ELSE 0 END) / COUNT(*), 2) AS pct
+FROM long GROUP BY source, outcome"""
+
+SOURCE_COMPARISON_SQL = f"""
+WITH t AS ({STAY_SUMMARY_TIMESTAMPED_SQL}), o AS ({STAY_SUMMARY_OFFSETS_SQL})
+SELECT 'timestamped' AS source, COUNT(*) AS n_stays, 100.0 * AVG(hospital_expire_flag) AS mort_pct,
+  AVG(admission_age) AS mean_age, 100.0 * SUM(CASE WHEN gender = 'M' THEN 1 ELSE 0 END) / COUNT(*) AS male_pct,
+  AVG(los_icu * 24.0) AS mean_los_hours
+FROM t
+UNION ALL
+SELECT 'offset', COUNT(*), 100.0 * AVG(hospital_expire_flag),
+  AVG(CASE WHEN age = '> 89' THEN 90.0 WHEN regexp_full_match(age, '[0-9]+') THEN CAST(age AS DOUBLE) END),
+  100.0 * SUM(CASE WHEN gender = 'Male' THEN 1 ELSE 0 END) / COUNT(*), AVG(icu_los_hours)
+FROM o"""
+
+_FLAGS = ("vent", "dopamine", "epinephrine", "norepinephrine", "phenylephrine", "vasopressin", "dobutamine",
+          "milrinone", "heparin", "rbc_trans", "platelets_trans", "ffp_trans", "colloid_bolus", "crystalloid_bolus")
+
+INTERVENTION_COVERAGE_SQL = f"""
+WITH inv AS ({INTERVENTION_MATRIX_SQL}),
+long AS (UNPIVOT (SELECT stay_id, {", ".join(_FLAGS)} FROM inv) ON {", ".join(_FLAGS)} INTO NAME intervention VALUE v),
+per AS (SELECT intervention, stay_id, MAX(v) AS ever FROM long GROUP BY ALL)
+SELECT l.intervention, 100.0 * SUM(l.v) / COUNT(*) AS pct_hours,
+  (SELECT 100.0 * SUM(ever) / COUNT(*) FROM per p WHERE p.intervention = l.intervention) AS pct_stays
+FROM long l GROUP BY l.intervention"""
+
+_V = ("heart_rate", "sbp", "dbp", "mbp", "sbp_ni", "dbp_ni", "mbp_ni", "resp_rate", "temperature", "spo2", "glucose")
+
+VARIABLE_COVERAGE_SQL = f"""
+WITH m AS ({MASK_OUTLIERS_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT stay_id, '{v}' AS variable, {v}_mean AS x FROM m" for v in _V)}),
+per AS (SELECT variable, stay_id, COUNT(x) AS k FROM long GROUP BY ALL)
+SELECT l.variable,
+  (SELECT 100.0 * SUM(CASE WHEN k > 0 THEN 1 ELSE 0 END) / COUNT(*) FROM per p WHERE p.variable = l.variable)
+    AS pct_available,
+  100.0 * COUNT(l.x) / COUNT(*) AS pct_measured, AVG(l.x) AS mean, STDDEV_SAMP(l.x) AS std, MIN(l.x) AS min,
+  MAX(l.x) AS max
+FROM long l GROUP BY l.variable"""

@@ -179,7 +179,11 @@ class TimestampedSource:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        """First ICU stay of the first admission, adult, LOS within limits."""
+        """First ICU stay of the first admission, adult, LOS within limits.
+
+        One row per stay, so it is small next to the event tables; it is kept
+        in memory because every stage joins to it.
+        """
         c = self.cfg
         icu = self.t("icustay_detail")
         span = elapsed_micros("icu_intime", "icu_outtime")
@@ -206,7 +210,7 @@ class TimestampedSource:
             "icu_outtime", "admission_type", "insurance", "deathtime", "discharge_location",
             mort_icu.cast("int").alias("mort_icu"), mort_hosp.cast("int").alias("mort_hosp"),
             F.coalesce(F.col("readmission_30"), F.lit(0)).cast("int").alias("readmission_30"),
-        ).distinct()
+        ).distinct().persist()
 
     @cached_property
     def stay_window(self) -> DataFrame:

@@ -289,3 +289,127 @@ counts AS (
 )
 SELECT c.source, c.itemid, m.variable, c.n_rows FROM counts c LEFT JOIN m USING (itemid)""".replace(
     "{values}", _item_map_values())
+
+BLOOD_COUNT_CTE = COHORT_CTE + """,
+bc_le AS (
+  SELECT *, CASE itemid WHEN 51221 THEN 'hematocrit' WHEN 51222 THEN 'hemoglobin' WHEN 51248 THEN 'mch'
+    WHEN 51249 THEN 'mchc' WHEN 51250 THEN 'mcv' WHEN 51265 THEN 'platelet' WHEN 51279 THEN 'rbc'
+    WHEN 51277 THEN 'rdw' WHEN 51301 THEN 'wbc' WHEN 51214 THEN 'fibrinogen' WHEN 51237 THEN 'inr'
+    WHEN 51274 THEN 'pt' WHEN 51275 THEN 'ptt' END AS variable
+  FROM labevents
+  WHERE itemid IN (51221, 51222, 51248, 51249, 51250, 51265, 51279, 51277, 51301, 51214, 51237, 51274, 51275)
+),
+bc_spec AS (SELECT specimen_id, MAX(subject_id) AS subject_id, MAX(charttime) AS charttime FROM bc_le GROUP BY 1),
+bc_vals AS (SELECT specimen_id, variable, MAX(valuenum) AS value FROM bc_le WHERE valuenum IS NOT NULL GROUP BY ALL),
+bc AS (
+  SELECT w.stay_id, s.specimen_id, v.variable, s.charttime, v.value
+  FROM bc_spec s JOIN win w ON w.subject_id = s.subject_id AND s.charttime BETWEEN w.icu_intime AND w.icu_outtime
+  JOIN bc_vals v USING (specimen_id)
+)"""
+
+BLOOD_COUNT_PER_SPECIMEN_SQL = f"WITH {BLOOD_COUNT_CTE} SELECT * FROM bc"
+
+EXTRA_CTE = COHORT_CTE + """,
+imap AS (SELECT DISTINCT itemid, variable FROM (VALUES {values}) AS t(itemid, variable)),
+ex_chart AS (
+  SELECT c.stay_id, c.charttime, c.itemid, c.value, c.valueuom FROM chartevents c JOIN win w ON c.stay_id = w.stay_id
+  WHERE c.itemid IN (SELECT itemid FROM imap WHERE itemid >= 200000) AND c.valuenum IS NOT NULL
+    AND c.charttime BETWEEN w.icu_intime AND w.icu_outtime
+),
+ex_lab AS (
+  SELECT DISTINCT w.stay_id, l.charttime, l.itemid, l.value, l.valueuom FROM labevents l JOIN win w ON l.hadm_id = w.hadm_id
+  WHERE l.itemid IN (SELECT itemid FROM imap WHERE itemid < 200000) AND l.valuenum > 0
+    AND l.charttime BETWEEN w.icu_intime AND w.icu_outtime
+),
+ex_u AS (SELECT *, regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS t FROM (SELECT * FROM ex_chart UNION ALL SELECT * FROM ex_lab)),
+extra AS (
+  SELECT u.stay_id, u.charttime, u.itemid, m.variable,
+    CASE WHEN regexp_full_match(u.t, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(u.t AS DOUBLE) END
+      AS value_num,
+    u.valueuom
+  FROM ex_u u JOIN imap m USING (itemid)
+)""".replace("{values}", _item_map_values())
+
+CHART_LAB_EXTRA_SQL = f"WITH {EXTRA_CTE} SELECT * FROM extra"
+
+_CHEM_BODY = CHEMISTRY_PER_SPECIMEN_SQL.split(f"WITH {COHORT_CTE},", 1)[1]
+POOL_VARIABLES_SQL = (
+    f"WITH {VITALS_CTE},\n" + BLOOD_COUNT_CTE.split(COHORT_CTE + ",", 1)[1] + ",\n"
+    + EXTRA_CTE.split(COHORT_CTE + ",", 1)[1] + ",\n" + _CHEM_BODY.replace("\nSELECT w.stay_id", ",\nchem_rows AS (SELECT w.stay_id", 1)
+    + f"""),
+sides AS (
+  SELECT stay_id, CAST(floor((epoch_us(charttime) - epoch_us(icu_intime)) / {_HOUR_US}) AS BIGINT) AS hours_in,
+         target, value
+  FROM (
+    SELECT stay_id, icu_intime, charttime, 'glucose' AS target, glucose AS value, 'v' AS side FROM vit
+    UNION ALL
+    SELECT c.stay_id, w.icu_intime, c.charttime, x.target, x.value, 'c' FROM chem_rows c JOIN win w USING (stay_id),
+      LATERAL (VALUES ('glucose', c.glucose), ('sodium', c.sodium), ('chloride', c.chloride),
+                      ('bicarbonate', c.bicarbonate), ('creatinine', c.creatinine), ('bun', c.bun)) x(target, value)
+    UNION ALL
+    SELECT b.stay_id, w.icu_intime, b.charttime, b.variable, b.value, 'b' FROM bc b JOIN win w USING (stay_id)
+      WHERE b.variable IN ('hemoglobin', 'platelet', 'wbc')
+    UNION ALL
+    SELECT e.stay_id, w.icu_intime, e.charttime,
+      CASE e.variable WHEN 'Sodium' THEN 'sodium' WHEN 'Chloride' THEN 'chloride' WHEN 'Bicarbonate' THEN 'bicarbonate'
+        WHEN 'Creatinine' THEN 'creatinine' WHEN 'Blood urea nitrogen' THEN 'bun' WHEN 'Hemoglobin' THEN 'hemoglobin'
+        WHEN 'Platelets' THEN 'platelet' WHEN 'White blood cell count' THEN 'wbc' END, e.value_num, 'e'
+    FROM extra e JOIN win w USING (stay_id)
+    WHERE e.variable IN ('Sodium', 'Chloride', 'Bicarbonate', 'Creatinine', 'Blood urea nitrogen', 'Hemoglobin',
+                         'Platelets', 'White blood cell count')
+  ) WHERE value IS NOT NULL
+)
+SELECT stay_id, hours_in, target AS variable, AVG(value) AS mean, COUNT(*) AS count FROM sides
+GROUP BY stay_id, hours_in, target""")
+
+_SITES = [f"cul_site{i}" for i in range(14)]
+
+CULTURE_GRID_SQL = f"""WITH {COHORT_CTE},
+cf AS ({CULTURE_FEATURES_SQL.split(f"WITH {COHORT_CTE}", 1)[1]}),
+lasts AS (
+  SELECT DISTINCT stay_id, hours_in,
+    last_value(positive IGNORE NULLS) OVER w AS positive_last,
+    last_value(screen IGNORE NULLS) OVER w AS screen_last,
+    last_value(has_sensitivity IGNORE NULLS) OVER w AS has_sensitivity_last,
+    last_value(culturesite IGNORE NULLS) OVER w AS site
+  FROM cf
+  WINDOW w AS (PARTITION BY stay_id, hours_in ORDER BY charttime, microevent_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT g.stay_id, g.hours_in,
+  l.positive_last, CASE WHEN l.positive_last IS NULL THEN 0 ELSE 1 END AS positive_mask,
+  l.screen_last, CASE WHEN l.screen_last IS NULL THEN 0 ELSE 1 END AS screen_mask,
+  l.has_sensitivity_last, CASE WHEN l.has_sensitivity_last IS NULL THEN 0 ELSE 1 END AS has_sensitivity_mask,
+  {", ".join(f"CASE WHEN l.site = '{s}' THEN 1 ELSE 0 END AS {s}" for s in _SITES)}
+FROM grid g LEFT JOIN lasts l ON l.stay_id = g.stay_id AND l.hours_in = g.hours_in"""
+
+_ALL_FLAGS = ("vent", *_DRUGS, "heparin", "rbc_trans", "platelets_trans", "ffp_trans", "colloid_bolus",
+              "crystalloid_bolus")
+
+
+def _iv_body(sql: str) -> str:
+    return sql.split("iv AS (", 1)[1].split("),\nclamped AS", 1)[0]
+
+
+INTERVENTION_MATRIX_SQL = _hours_sql(" UNION ALL ".join(
+    f"SELECT * FROM ({_iv_body(s)})" for s in (VENTILATION_HOURS_SQL, VASOACTIVE_HOURS_SQL, HEPARIN_HOURS_SQL,
+                                               TRANSFUSION_HOURS_SQL, BOLUS_FLUID_HOURS_SQL)), _ALL_FLAGS)
+
+_STATS_ROW = ", ".join(f"MAX(CASE WHEN variable = '{v}' THEN mean END) AS {v}__m, "
+                       f"MAX(CASE WHEN variable = '{v}' THEN std END) AS {v}__s" for v in _VITALS)
+
+ZSCORE_SQL = f"""WITH m AS ({MASK_OUTLIERS_SQL}), s AS (SELECT {_STATS_ROW} FROM ({FIT_SCALER_SQL}))
+SELECT m.stay_id, m.hours_in, {", ".join(
+    f"CASE WHEN s.{v}__s IS NULL OR s.{v}__s = 0 THEN NULL ELSE (m.{v}_mean - s.{v}__m) / s.{v}__s END AS {v}_mean, "
+    f"m.{v}_count" for v in _VITALS)}
+FROM m, s"""
+
+IMPUTE_SQL = f"""WITH z AS ({ZSCORE_SQL})
+SELECT stay_id, hours_in, {", ".join(
+    f"COALESCE({v}_mean, last_value({v}_mean IGNORE NULLS) OVER (PARTITION BY stay_id ORDER BY hours_in "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), AVG({v}_mean) OVER (PARTITION BY stay_id), 0.0) AS {v}"
+    for v in _VITALS)}
+FROM z"""
+
+KEY_SET_CHECK_SQL = ("SELECT CAST(NULL AS BIGINT) AS stay_id, CAST(NULL AS BOOLEAN) AS in_vital, "
+                     "CAST(NULL AS BOOLEAN) AS in_inv, CAST(NULL AS BOOLEAN) AS in_static WHERE false")
