@@ -344,8 +344,8 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Total, positive, negative and percent positive per task."""
-    flat = Benchmark(spark, root).flat
-    agg = flat.groupBy("task").agg(F.count(F.lit(1)).alias("n_total"), F.sum("label").alias("n_pos"))
+    rows = Benchmark(spark, root).task_rows()
+    agg = rows.groupBy("task").agg(F.count(F.lit(1)).alias("n_total"), F.sum("label").alias("n_pos"))
     return agg.select("task", F.col("n_total").cast("long"), F.col("n_pos").cast("long"),
                       (F.col("n_total") - F.col("n_pos")).cast("long").alias("n_neg"),
                       F.round(100.0 * F.col("n_pos") / F.col("n_total"), 2).alias("pct_pos"))
@@ -380,9 +380,22 @@ def run_benchmark_tables(spark: SparkSession, root: str, model_dir: str | None =
     return res, allp
 
 
-def run_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    """Five tasks by two class-balanced models: test and cross-validated metrics."""
-    return run_benchmark_tables(spark, root)[0]
+def run_benchmark(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Five tasks by two class-balanced models: test and cross-validated metrics.
+
+    Models, the results table and the per-stay test predictions are written
+    under ``output_dir`` (default: a folder in the session's checkpoint
+    folder, when one is set).
+    """
+    from wardgrid.sources.sinks import write_report
+
+    base = output_dir or (f"{checkpoint_dir(spark).rstrip('/')}/wardgrid-benchmark" if checkpoint_dir(spark)
+                          else None)
+    results, preds = run_benchmark_tables(spark, root, model_dir=f"{base}/models" if base else None)
+    if base:
+        write_report(results, f"{base}/results")
+        write_report(preds, f"{base}/predictions")
+    return results
 
 
 def prediction_table(spark: SparkSession, root: str) -> DataFrame:
