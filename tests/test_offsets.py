@@ -18,6 +18,7 @@ CASES = [
     (off.antibiotic_hours_offsets, sql.ANTIBIOTIC_HOURS_OFFSETS_SQL),
     (off.interval_attributes, sql.INTERVAL_ATTRIBUTES_SQL),
     (off.order_span_offsets, sql.ORDER_SPAN_OFFSETS_SQL),
+    (off.zscore_transfer, sql.ZSCORE_TRANSFER_SQL),
 ]
 
 

@@ -398,8 +398,23 @@ def run_benchmark(spark: SparkSession, root: str, output_dir: str | None = None)
     return results
 
 
-def prediction_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every test-split stay with demographics and per-task labels and probabilities."""
+def prediction_table(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Every test-split stay with demographics and per-task labels and probabilities.
+
+    The table is also written as CSV under ``output_dir`` (default: a folder
+    in the session's checkpoint folder, when one is set).
+    """
+    out = prediction_frame(spark, root)
+    base = output_dir or (f"{checkpoint_dir(spark).rstrip('/')}/wardgrid-benchmark" if checkpoint_dir(spark)
+                          else None)
+    if base:
+        from wardgrid.sources.sinks import write_report
+
+        write_report(out, f"{base}/prediction_table")
+    return out
+
+
+def prediction_frame(spark: SparkSession, root: str) -> DataFrame:
     b = Benchmark(spark, root)
     _, preds = run_benchmark_tables(spark, root)
     test = b.split.filter(F.col("split") == "test").select("stay_id")

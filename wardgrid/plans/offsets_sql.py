@@ -197,3 +197,43 @@ span AS (
 SELECT g.patientunitstayid, g.hours_in,
   CASE WHEN s.sb IS NOT NULL AND g.hours_in BETWEEN s.sb AND s.eb THEN 1 ELSE 0 END AS heparin_span
 FROM grid g LEFT JOIN span s USING (patientunitstayid)"""
+
+# Canonical vital names of the offset grid and the nurse-charted columns pooled into each.
+_CANON = (("heart_rate", ("heartrate",)), ("resp_rate", ("respiratoryrate",)), ("spo2", ("spo2",)),
+          ("sbp", ("ibp_systolic", "nibp_systolic")), ("dbp", ("ibp_diastolic", "nibp_diastolic")),
+          ("mbp", ("ibp_mean", "nibp_mean")), ("sbp_ni", ("nibp_systolic",)), ("dbp_ni", ("nibp_diastolic",)),
+          ("mbp_ni", ("nibp_mean",)), ("temperature", ("temperature",)))
+_OFF_HIGH = {"spo2": 100, "temperature": 47}
+_OFF_LOW = {"temperature": 14.2}
+
+
+def _zscore_transfer_sql() -> str:
+    from wardgrid.plans.timestamped_sql import FIT_SCALER_SQL
+
+    vals = " UNION ALL ".join(
+        f"SELECT patientunitstayid, CAST(floor(chartoffset / 60.0) AS BIGINT) AS hours_in, '{canon}' AS variable, "
+        f"{src} AS x FROM vit WHERE {src} IS NOT NULL" for canon, srcs in _CANON for src in srcs)
+    cols = []
+    for canon, _ in _CANON:
+        tests = []
+        if canon in _OFF_HIGH:
+            tests.append(f"b.{canon}_m > {_OFF_HIGH[canon]}")
+        if canon in _OFF_LOW:
+            tests.append(f"b.{canon}_m < {_OFF_LOW[canon]}")
+        bad = " OR ".join(tests) or "false"
+        cols.append(f"CASE WHEN {bad} OR s.{canon}__s IS NULL OR s.{canon}__s = 0 THEN NULL "
+                    f"ELSE (b.{canon}_m - s.{canon}__m) / s.{canon}__s END AS {canon}_mean, "
+                    f"CASE WHEN {bad} THEN 0 ELSE COALESCE(b.{canon}_c, 0) END AS {canon}_count")
+    wide = ", ".join(f"AVG(CASE WHEN variable = '{c}' THEN x END) AS {c}_m, "
+                     f"COUNT(CASE WHEN variable = '{c}' THEN x END) AS {c}_c" for c, _ in _CANON)
+    stats = ", ".join(f"MAX(CASE WHEN variable = '{c}' THEN mean END) AS {c}__m, "
+                      f"MAX(CASE WHEN variable = '{c}' THEN std END) AS {c}__s" for c, _ in _CANON)
+    return f"""WITH {VITALS_CTE},
+vals AS ({vals}),
+b AS (SELECT patientunitstayid, hours_in, {wide} FROM vals GROUP BY patientunitstayid, hours_in),
+s AS (SELECT {stats} FROM ({FIT_SCALER_SQL}))
+SELECT g.patientunitstayid, g.hours_in, {", ".join(cols)}
+FROM grid g LEFT JOIN b USING (patientunitstayid, hours_in), s"""
+
+
+ZSCORE_TRANSFER_SQL = _zscore_transfer_sql()
