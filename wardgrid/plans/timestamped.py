@@ -285,8 +285,11 @@ class TimestampedSource:
 
     def scaled_vital_grid(self, masked: DataFrame | None = None, stats: dict | None = None) -> DataFrame:
         m = masked if masked is not None else self.masked_vital_grid
-        s = stats if stats is not None else cleaning.collect_stats(self.scaler(m))
-        return cleaning.zscore(m, s, VITALS)
+        if stats is None:
+            # Two passes over the masked grid (fit, then apply): keep it between them.
+            m = m.persist()
+            stats = cleaning.collect_stats(self.scaler(m))
+        return cleaning.zscore(m, stats, VITALS)
 
     def imputed_vital_grid(self, scaled: DataFrame | None = None) -> DataFrame:
         z = scaled if scaled is not None else self.scaled_vital_grid()
