@@ -27,13 +27,17 @@ def null_counts(df: DataFrame, table: str) -> DataFrame:
 
 
 def grain(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """Rows against exact distinct key tuples (NULL counts as a value)."""
-    n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    n_keys = df.select(*keys).distinct().agg(F.count(F.lit(1)).alias("n_keys"))
-    rows = n_rows.select(F.lit(1).alias("_k"), "n_rows").join(n_keys.select(F.lit(1).alias("_k"), "n_keys"), "_k")
+    """Rows against exact distinct key tuples (NULL counts as a value).
+
+    One aggregation chain: rows per key tuple, then the sum of those counts
+    (all rows) and their number (distinct keys).
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    rows = per_key.agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"))
     return rows.select(F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
-                       F.col("n_rows").cast("long"), F.col("n_keys").cast("long"),
-                       (F.col("n_rows") - F.col("n_keys")).cast("long").alias("n_extra"))
+                       F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+                       F.col("n_keys").cast("long"),
+                       (F.coalesce(F.col("n_rows"), F.lit(0)) - F.col("n_keys")).cast("long").alias("n_extra"))
 
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
