@@ -484,3 +484,43 @@ OUTLIER_LOW_OFFSETS = {
     'baseexcess': -100,
     'pH urine': 3,
 }
+
+# Charlson comorbidity rules on ICD-9 codes, as published: for each flag, a
+# list of (prefix length, test, values), where test 'in' compares the code's
+# first characters with the listed values and 'between' with an inclusive
+# lexical range.  The value '4471.' is kept exactly as published.
+CHARLSON_ICD9_RULES = (
+    ("myocardial_infarct", ((3, "in", ("410", "412")),)),
+    ("congestive_heart_failure", ((3, "in", ("428",)),
+                                  (6, "in", ("398.91", "402.01", "402.11", "402.91", "404.01", "404.03",
+                                             "404.11", "404.13", "404.91", "404.93")),
+                                  (5, "between", ("425.4", "425.9")))),
+    ("peripheral_vascular_disease", ((3, "in", ("440", "441")),
+                                     (5, "in", ("093.0", "437.3", "4471.", "557.1", "557.9", "V43.4")),
+                                     (5, "between", ("443.1", "443.9")))),
+    ("cerebrovascular_disease", ((3, "between", ("430", "438")), (6, "in", ("362.34",)))),
+    ("dementia", ((3, "in", ("290",)), (5, "in", ("294.1", "331.2")))),
+    ("chronic_pulmonary_disease", ((3, "between", ("490", "505")),
+                                   (5, "in", ("416.8", "416.9", "506.4", "508.1", "508.8")))),
+    ("rheumatic_disease", ((3, "in", ("725",)),
+                           (5, "in", ("446.5", "710.0", "710.1", "710.2", "710.3", "710.4", "714.0", "714.1",
+                                      "714.2", "714.8")))),
+    ("peptic_ulcer_disease", ((3, "in", ("531", "532", "533", "534")),)),
+    ("mild_liver_disease", ((3, "in", ("570", "571")),
+                            (5, "in", ("070.6", "070.9", "573.3", "573.4", "573.8", "573.9", "V42.7")),
+                            (6, "in", ("070.22", "070.23", "070.32", "070.33", "070.44", "070.54")))),
+    ("diabetes_without_cc", ((5, "in", ("250.0", "250.1", "250.2", "250.3", "250.8", "250.9")),)),
+    ("diabetes_with_cc", ((5, "in", ("250.4", "250.5", "250.6", "250.7")),)),
+    ("paraplegia", ((3, "in", ("342", "343")),
+                    (5, "in", ("334.1", "344.0", "344.1", "344.2", "344.3", "344.4", "344.5", "344.6", "344.9")))),
+    ("renal_disease", ((3, "in", ("582", "585", "586", "V56")),
+                       (5, "in", ("588.0", "V42.0", "V45.1")),
+                       (5, "in", ("583.0", "583.1", "583.2", "583.3", "583.4", "583.5", "583.6", "583.7")),
+                       (6, "in", ("403.01", "403.11", "403.91", "404.02", "404.03", "404.12", "404.13", "404.92",
+                                  "404.93")))),
+    ("malignant_cancer", ((3, "between", ("140", "172")), (5, "between", ("174.0", "195.8")),
+                          (3, "between", ("200", "208")), (5, "in", ("238.6",)))),
+    ("severe_liver_disease", ((5, "in", ("456.0", "456.1", "456.2")), (5, "between", ("572.2", "572.8")))),
+    ("metastatic_solid_tumor", ((3, "in", ("196", "197", "198", "199")),)),
+    ("aids", ((3, "in", ("042", "043", "044")),)),
+)
