@@ -62,3 +62,16 @@ def test_grid_laws(spark, sf_small):
         assert bad == 0, v
     assert src.key_set_check().count() == 0
     assert static.filter("max_hours < 24 OR max_hours > 240").count() == 0
+
+
+def test_lab_grid_laws(spark, sf_small):
+    src = ts.TimestampedSource(spark, sf_small)
+    labs = src.lab_grid
+    assert labs.count() == src.time_grid.count()
+    pooled = {(r["stay_id"], r["hours_in"], r["variable"]): r["count"] for r in src.pooled_variables.collect()}
+    for r in labs.collect():
+        for v in ts.POOLED_LABS:
+            mean, count = r[f"{v}_mean"], r[f"{v}_count"]
+            assert (mean is None) == (count == 0)
+            if count:
+                assert pooled[(r["stay_id"], r["hours_in"], v)] == count

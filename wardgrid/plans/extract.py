@@ -1,5 +1,10 @@
 """Whole extractions: cohort to a written hourly dataset, stage by stage.
 
+The timestamped dataset has five tables on the same (stay, hour) grid or
+stay set: vital (vital-sign means and counts, later scaled, imputed and
+masked), labs (pooled lab variables, outliers blanked), cultures (last
+culture values and site columns), inv (intervention flags) and static.
+
 Stages are saved through the stage cache (cohort first), so a stopped run
 resumes from its finished stages.  The exit point decides how far cleaning
 goes: Raw, Outlier_removal, Impute or All (with the split).  The vital,
@@ -73,7 +78,9 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str, config:
     inv = cache.get("interventions", _params(root, config), lambda: src.intervention_matrix)
     static = cache.get("static", _params(root, config), lambda: src.static_table)
     _check_keys(vital, inv, static, "stay_id")
-    tables = {"vital": vital, "inv": inv, "static": static}
+    labs = cache.get("labs", _params(root, config, "no_removal"), lambda: src.lab_grid)
+    cultures = cache.get("cultures", _params(root, config), lambda: src.culture_grid)
+    tables = {"vital": vital, "inv": inv, "static": static, "labs": labs, "cultures": cultures}
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
         masked = cache.get("vital_masked", _params(root, config, "no_removal"), lambda: src.masked_vital_grid)
@@ -90,7 +97,7 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str, config:
     if split:
         splits = cache.get("split", _params(root, config, "seed"), lambda: split_by_hash(src.cohort, "stay_id",
                                                                                           config.seed))
-        for name in ("vital", "inv", "static"):
+        for name in ("vital", "inv", "static", "labs", "cultures"):
             tables[name] = tables[name].join(splits, "stay_id")
     return _write(output_dir, tables, "stay_id", split)
 

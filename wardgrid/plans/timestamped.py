@@ -70,6 +70,8 @@ POOL_SIDES = (
     ("wbc", "blood_count", "wbc"), ("wbc", "extra", "White blood cell count"),
 )
 
+POOLED_LABS = tuple(dict.fromkeys(t for t, _, _ in POOL_SIDES))
+
 VASOACTIVE_DRUGS = ("dopamine", "epinephrine", "norepinephrine", "phenylephrine",
                     "vasopressin", "dobutamine", "milrinone")
 SHOCK_DRUGS = ("dopamine", "epinephrine", "norepinephrine", "phenylephrine", "vasopressin")
@@ -392,6 +394,20 @@ class TimestampedSource:
             sides = s if sides is None else sides.unionByName(s)
         return readings.pool_variables(sides, mapping, ["stay_id", "hours_in"])
 
+    @cached_property
+    def lab_grid(self) -> DataFrame:
+        """Pooled lab variables on every grid hour: ``<lab>_mean`` and ``<lab>_count``,
+        implausible hourly means blanked with the same bounds as the vitals."""
+        labs = POOLED_LABS
+        wide = grid.bucket_pivot(self.pooled_variables, ["stay_id", "hours_in"], "variable", labs)
+        out = grid.align_to_grid(self.time_grid.select("stay_id", "hours_in"), wide, ["stay_id", "hours_in"],
+                                 {f"{v}_count": 0 for v in labs})
+        out = out.select("stay_id", "hours_in", *[F.col(f"{v}_{s}").cast("long" if s == "count" else "double")
+                                                  .alias(f"{v}_{s}") for v in labs for s in ("mean", "count")])
+        if self.cfg.no_removal:
+            return out
+        return cleaning.mask_outliers(out, catalog.OUTLIER_HIGH_TIMESTAMPED, catalog.OUTLIER_LOW_TIMESTAMPED, labs)
+
     # ---- cultures -------------------------------------------------------------
     @cached_property
     def culture_features(self) -> DataFrame:
