@@ -23,6 +23,7 @@ from wardgrid.operators.learning import split_by_hash
 from wardgrid.plans.benchmark import SEQ_FEATURES, build_sequences
 from wardgrid.plans.offsets import CANONICAL_VITALS, STAY, OffsetSource
 from wardgrid.plans.timestamped import VITALS, TimestampedSource
+from wardgrid.session import checkpoint_dir
 from wardgrid.sources import sinks
 from wardgrid.sources.stage_cache import StageCache
 
@@ -31,6 +32,16 @@ class KeySetError(RuntimeError):
     """The vital, intervention and static outputs do not cover the same stays."""
 
 
+def default_output(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run under the cluster's shared checkpoint folder."""
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError("pass an output folder or set spark.checkpoint.dir")
+    return f"{base.rstrip('/')}/wardgrid-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _reached(cfg: ExtractConfig, point: str) -> bool:
     return EXIT_POINTS.index(cfg.exit_point) >= EXIT_POINTS.index(point)
 
@@ -68,10 +79,15 @@ def _write(output_dir: str, tables: dict[str, DataFrame], key: str, split: bool)
     return spark.createDataFrame(counts, "table string, path string, rows long")
 
 
-def extract_timestamped(spark: SparkSession, root: str, output_dir: str, config: ExtractConfig = DEFAULT,
-                        cache_dir: str | None = None, force: bool = False) -> DataFrame:
-    """Run the timestamped-source extraction up to ``config.exit_point`` and write it."""
-    cache = StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
+def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None = None,
+                        config: ExtractConfig = DEFAULT, cache_dir: str | None = None,
+                        force: bool = False, cache: StageCache | None = None) -> DataFrame:
+    """Run the timestamped-source extraction up to ``config.exit_point`` and write it.
+
+    Returns (table, path, rows) of the written tables.
+    """
+    output_dir = output_dir or default_output(spark, "timestamped")
+    cache = cache or StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
     src = TimestampedSource(spark, root, config)
     src.use_stage("cohort", cache.get("cohort", _params(root, config), lambda: src.cohort))
     vital = cache.get("vital_raw", _params(root, config), lambda: src.hourly_vital_grid)
@@ -102,13 +118,15 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str, config:
     return _write(output_dir, tables, "stay_id", split)
 
 
-def extract_offsets(spark: SparkSession, root: str, output_dir: str, config: ExtractConfig = DEFAULT,
-                    scaler_path: str | None = None, cache_dir: str | None = None, force: bool = False) -> DataFrame:
+def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = None,
+                    config: ExtractConfig = DEFAULT, scaler_path: str | None = None,
+                    cache_dir: str | None = None, force: bool = False) -> DataFrame:
     """Run the offset-source extraction, scaled with the timestamped source's statistics.
 
     ``scaler_path`` points at a saved timestamped scaler table; without it the
     statistics are fitted from the timestamped tables under ``root``.
     """
+    output_dir = output_dir or default_output(spark, "offsets")
     cache = StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
     src = OffsetSource(spark, root, config)
     src.use_stage("cohort", cache.get("cohort", _params(root, config), lambda: src.cohort))
@@ -158,3 +176,26 @@ def compile_dataset(spark: SparkSession, dataset_dir: str) -> DataFrame:
         *keys, *[F.coalesce(F.col(f).cast("float"), F.lit(0.0).cast("float")).alias(f) for f in SEQ_FEATURES])
     stays = static.select("stay_id", "split", (F.col("max_hours") + 1).alias("n_hours"), "mort_hosp")
     return build_sequences(hourly, stays)
+
+
+def compile_from_sources(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Extract the timestamped dataset (exit point All), then compile its sequences."""
+    output_dir = output_dir or default_output(spark, "compiled")
+    extract_timestamped(spark, root, output_dir)
+    return compile_dataset(spark, output_dir)
+
+
+def resume_extraction(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Run an extraction that stops after its Raw stages, then restart it to All.
+
+    The restart reads every stage whose parameters match from the stage
+    cache and computes only the rest.  Returns (stage, path, reused) of the
+    restarted run.
+    """
+    output_dir = output_dir or default_output(spark, "resume")
+    cache = f"{output_dir}/_stages"
+    extract_timestamped(spark, root, f"{output_dir}/first", ExtractConfig(exit_point="Raw"), cache)
+    stages = StageCache(spark, cache)
+    extract_timestamped(spark, root, f"{output_dir}/restarted", ExtractConfig(), cache=stages)
+    return stages.report()
+
