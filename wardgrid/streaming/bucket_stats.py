@@ -11,9 +11,11 @@ reading charted days earlier still lands in its bucket.
 from __future__ import annotations
 
 import json
+import sys
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,3 +93,8 @@ def start(events: DataFrame, stays: DataFrame, output_dir: str, checkpoint: str,
 def current(spark: SparkSession, output_dir: str) -> DataFrame:
     """The up-to-date hourly statistics."""
     return read_latest(spark, output_dir, KEYS, OUTPUT_SCHEMA)
+
+
+# The state functions run in Python workers; sending this module by value means
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,8 +13,10 @@ to an older revision or is deleted.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,3 +81,8 @@ def start(lab: DataFrame, output_dir: str, checkpoint: str, available_now: bool
 
 def current(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_latest(spark, output_dir, KEYS, RESULT_SCHEMA)
+
+
+# The state functions run in Python workers; sending this module by value means
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
