@@ -75,3 +75,29 @@ def test_lab_grid_laws(spark, sf_small):
             assert (mean is None) == (count == 0)
             if count:
                 assert pooled[(r["stay_id"], r["hours_in"], v)] == count
+
+
+def test_readmission_across_slices_matches_pairs(spark):
+    import datetime as dt
+
+    from wardgrid.plans.timestamped import readmission_flags
+
+    # Made-up stays: one subject with many stays over two years, gaps that
+    # cross slice edges, equal times and an open stay.
+    base = dt.datetime(2130, 1, 1)
+    rows, sid = [], 1
+    for k in range(40):
+        start = base + dt.timedelta(days=17 * k + (k % 3))
+        end = start + dt.timedelta(days=2 + k % 4)
+        rows.append((sid, 7, start, end if k != 5 else None))
+        sid += 1
+    rows.append((sid, 7, rows[3][3], rows[3][3] + dt.timedelta(days=1)))
+    rows.append((sid + 1, 8, base, base + dt.timedelta(days=1)))
+    df = spark.createDataFrame(rows, "stay_id long, subject_id long, icu_intime timestamp_ntz, "
+                                     "icu_outtime timestamp_ntz")
+    got = {r["stay_id"]: (r["next_stay_id"], r["readmission_30"]) for r in readmission_flags(df).collect()}
+    for s, subj, i, o in rows:
+        cands = [(o2, i2, s2) for s2, j, i2, o2 in rows if j == subj and o2 is not None and o is not None and i2 > o]
+        best = min(cands) if cands else None
+        flag = int(best is not None and (best[1] - o) <= dt.timedelta(days=30))
+        assert got[s] == ((best[2] if best else None), flag), s

@@ -112,30 +112,41 @@ def _in_window(t: str, start: str = "icu_intime", end: str = "icu_outtime"):
     return F.col(t).between(F.col(start), F.col(end))
 
 
-def readmission_flags(icu: DataFrame, days: int = 30) -> DataFrame:
+def readmission_flags(icu: DataFrame, days: int = 30, slice_days: int = 30) -> DataFrame:
     """Per stay, the next stay of the same subject and a 30-day readmission flag.
 
     The next stay of d is, among the subject's stays c with c.intime >
-    d.outtime, the one with the earliest outtime (then intime, then id).
-    This is an as-of lookup, written as one window over the subject's stay
-    ends and starts in descending time: a running minimum of the candidates
-    seen so far.  No pairs of stays are formed.
+    d.outtime, the one with the earliest outtime (then intime, then id).  This
+    is an as-of lookup over stay ends (queries) and stay starts (candidates)
+    in descending time, written without forming pairs of stays and without
+    putting a whole subject in one task: the timeline is cut into
+    ``slice_days`` slices; inside a (subject, slice) a window keeps the running
+    minimum of the candidates seen so far, and a small window over the
+    subject's per-slice minima supplies the best candidate of all later slices.
     """
     stays = icu.select("stay_id", "subject_id", "icu_intime", "icu_outtime")
     valid = stays.filter(F.col("icu_outtime").isNotNull() & F.col("icu_intime").isNotNull())
+    cand_type = "struct<o:timestamp_ntz,i:timestamp_ntz,s:long>"
     queries = valid.select("subject_id", F.col("icu_outtime").alias("_t"), F.lit(0).alias("_kind"),
-                           F.col("stay_id").alias("_query"),
-                           F.lit(None).cast("struct<o:timestamp_ntz,i:timestamp_ntz,s:long>").alias("_cand"))
+                           F.col("stay_id").alias("_query"), F.lit(None).cast(cand_type).alias("_cand"))
     cands = valid.select("subject_id", F.col("icu_intime").alias("_t"), F.lit(1).alias("_kind"),
                          F.lit(None).cast("long").alias("_query"),
                          F.struct(F.col("icu_outtime").alias("o"), F.col("icu_intime").alias("i"),
                                   F.col("stay_id").alias("s")).alias("_cand"))
-    w = (Window.partitionBy("subject_id").orderBy(F.col("_t").desc(), F.col("_kind").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    nxt = (queries.unionByName(cands)
-           .withColumn("_next", F.min("_cand").over(w))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    events = queries.unionByName(cands).withColumn(
+        "_slice", F.floor(F.timestamp_diff("DAY", epoch, F.col("_t")) / slice_days).cast("long"))
+    local = (Window.partitionBy("subject_id", "_slice").orderBy(F.col("_t").desc(), F.col("_kind").asc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_slice = events.groupBy("subject_id", "_slice").agg(F.min("_cand").alias("_m"))
+    later_w = (Window.partitionBy("subject_id").orderBy(F.col("_slice").desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    later = per_slice.select("subject_id", "_slice", F.min("_m").over(later_w).alias("_later"))
+    nxt = (events.withColumn("_here", F.min("_cand").over(local))
            .filter(F.col("_kind") == 0)
-           .select(F.col("_query").alias("stay_id"), F.col("_t").alias("_out"), "_next"))
+           .join(later, ["subject_id", "_slice"], "left")
+           .select(F.col("_query").alias("stay_id"), F.col("_t").alias("_out"),
+                   F.least(F.col("_here"), F.col("_later")).alias("_next")))
     limit = F.lit(days * 24 * MICROS_PER_HOUR)
     out = stays.join(nxt, "stay_id", "left")
     flag = F.when(F.col("_next").isNotNull() & (elapsed_micros("_out", F.col("_next.i")) <= limit), 1).otherwise(0)
