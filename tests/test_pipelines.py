@@ -70,3 +70,11 @@ def test_offsets_extraction(spark, sf_small, scratch):
     report = extract.extract_offsets(spark, sf_small, f"{scratch}/off")
     tables = {r["table"]: r["rows"] for r in report.collect()}
     assert tables["vital"] == tables["inv"]
+
+
+def test_extraction_stops_on_missing_source(spark, scratch):
+    from wardgrid.sources.contract import MissingSourceError
+
+    spark.createDataFrame([(1,)], "stay_id long").write.parquet(f"{scratch}/src/icustay_detail.parquet")
+    with pytest.raises(MissingSourceError):
+        extract.extract_timestamped(spark, f"{scratch}/src", f"{scratch}/out")

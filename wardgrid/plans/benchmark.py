@@ -346,9 +346,14 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Total, positive, negative and percent positive per task."""
     rows = Benchmark(spark, root).task_rows()
     agg = rows.groupBy("task").agg(F.count(F.lit(1)).alias("n_total"), F.sum("label").alias("n_pos"))
-    return agg.select("task", F.col("n_total").cast("long"), F.col("n_pos").cast("long"),
+    out = agg.select("task", F.col("n_total").cast("long"), F.col("n_pos").cast("long"),
                       (F.col("n_total") - F.col("n_pos")).cast("long").alias("n_neg"),
                       F.round(100.0 * F.col("n_pos") / F.col("n_total"), 2).alias("pct_pos"))
+    if checkpoint_dir(spark):
+        from wardgrid.sources.sinks import write_report
+
+        write_report(out, f"{checkpoint_dir(spark).rstrip('/')}/wardgrid-benchmark/class_balance")
+    return out
 
 
 def run_benchmark_tables(spark: SparkSession, root: str, model_dir: str | None = None):

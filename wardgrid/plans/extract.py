@@ -1,5 +1,8 @@
 """Whole extractions: cohort to a written hourly dataset, stage by stage.
 
+Each run first checks that the tables and columns it reads exist (the report
+is written as ``_source_contract``) and stops before any work if not.
+
 The timestamped dataset has five tables on the same (stay, hour) grid or
 stay set: vital (vital-sign means and counts, later scaled, imputed and
 masked), labs (pooled lab variables, outliers blanked), cultures (last
@@ -25,6 +28,7 @@ from wardgrid.plans.offsets import CANONICAL_VITALS, STAY, OffsetSource
 from wardgrid.plans.timestamped import VITALS, TimestampedSource
 from wardgrid.session import checkpoint_dir
 from wardgrid.sources import sinks
+from wardgrid.sources.contract import require_sources
 from wardgrid.sources.stage_cache import StageCache
 
 
@@ -87,6 +91,8 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None =
     Returns (table, path, rows) of the written tables.
     """
     output_dir = output_dir or default_output(spark, "timestamped")
+    contract = require_sources(spark, root, "timestamped")
+    sinks.write_table(contract, f"{output_dir.rstrip('/')}/_source_contract")
     cache = cache or StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
     src = TimestampedSource(spark, root, config)
     src.use_stage("cohort", cache.get("cohort", _params(root, config), lambda: src.cohort))
@@ -127,6 +133,8 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
     statistics are fitted from the timestamped tables under ``root``.
     """
     output_dir = output_dir or default_output(spark, "offsets")
+    contract = require_sources(spark, root, "offsets")
+    sinks.write_table(contract, f"{output_dir.rstrip('/')}/_source_contract")
     cache = StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
     src = OffsetSource(spark, root, config)
     src.use_stage("cohort", cache.get("cohort", _params(root, config), lambda: src.cohort))

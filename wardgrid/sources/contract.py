@@ -98,3 +98,40 @@ def check_sources(spark: SparkSession, root: str) -> DataFrame:
 def source_contract(spark: SparkSession, root: str) -> DataFrame:
     """Status of every required source table and column."""
     return check_sources(spark, root)
+
+
+# Tables each extraction reads; optional ones only add features when present.
+JOB_TABLES = {
+    "timestamped": (("icustay_detail", "admissions", "chartevents", "labevents", "ventilation", "vasoactive_agent",
+                     "microbiologyevents"), ("inputevents",)),
+    "offsets": (("patient", "lab", "nursecharting", "medication"), ()),
+}
+
+
+class MissingSourceError(RuntimeError):
+    """A table or column an extraction reads is missing."""
+
+
+def require_sources(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Check the tables and columns one extraction reads before it runs.
+
+    Returns the status rows of those requirements; raises when a required
+    (not optional) table or column is missing.
+    """
+    required, optional = JOB_TABLES[source]
+    wanted = TIMESTAMPED_REQUIREMENTS if source == "timestamped" else OFFSET_REQUIREMENTS
+    extra = [] if source == "timestamped" else ["patientunitstayid"]
+    rows = []
+    for table in (*required, *optional):
+        cols = [*extra, *wanted[table].split()]
+        if not table_exists(spark, root, table):
+            rows += [(table, c, "no_table", 0) for c in cols]
+            continue
+        df = read_table(spark, root, table)
+        sample = df.limit(10).count()
+        rows += [(table, c, "ok" if c in df.columns else "no_column", sample if c in df.columns else 0)
+                 for c in cols]
+    bad = [(t, c, s) for t, c, s, _ in rows if s != "ok" and t in required]
+    if bad:
+        raise MissingSourceError(f"missing source tables or columns: {bad[:10]}")
+    return spark.createDataFrame(rows, "table_name string, column_name string, status string, sample_rows int")
