@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 EXIT_POINTS = ("Raw", "Outlier_removal", "Impute", "All")
 

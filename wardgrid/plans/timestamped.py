@@ -91,12 +91,6 @@ ARF_CHART_ITEMS = (224700, 220339)
 ARF_LAB_ITEM = 50819
 PEEP_VARIABLES = ("Positive end-expiratory pressure", "Positive end-expiratory pressure Set")
 PEEP_UPPER = 30.0
-COHORT_COLUMNS = (
-    "subject_id", "hadm_id", "stay_id", "gender", "age", "race", "hospital_expire_flag",
-    "hospstay_seq", "los_icu", "admittime", "dischtime", "icu_intime", "icu_outtime",
-    "admission_type", "insurance", "deathtime", "discharge_location", "mort_icu", "mort_hosp",
-    "readmission_30",
-)
 
 
 def item_map(spark: SparkSession) -> DataFrame:
