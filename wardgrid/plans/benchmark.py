@@ -114,7 +114,12 @@ class Benchmark:
         return build_sequences(self.hourly_features, self.stays.join(self.split, "stay_id"))
 
     def task_rows(self) -> DataFrame:
-        """(task, stay_id, split, label, thresh) for the five tasks."""
+        """(task, stay_id, split, label, thresh) for the five tasks.
+
+        These are exactly the rows of the flattened feature table (every cohort
+        stay has a full sequence), so jobs that need only labels and splits
+        start here instead of building the features.
+        """
         parts = [self.label_mortality(24).select(F.lit("mortality_24").alias("task"), "stay_id", "split", "label",
                                                  F.lit(24).alias("thresh"))]
         for kind in ("arf", "shock"):
@@ -179,7 +184,7 @@ class Benchmark:
         return fitted, pred
 
     def folds(self, stratified: bool = False) -> DataFrame:
-        rows = self.flat.filter(F.col("split").isin("train", "dev")).select("task", "stay_id", "label")
+        rows = self.task_rows().filter(F.col("split").isin("train", "dev")).select("task", "stay_id", "label")
         groups = ["task", "label"] if stratified else ["task"]
         return learning.assign_folds(rows, groups, "stay_id", FOLDS, FOLD_SEED).select("task", "stay_id", "fold")
 
@@ -266,14 +271,14 @@ def pad_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Balanced class weights per task over train and dev rows."""
-    rows = Benchmark(spark, root).flat.filter(F.col("split").isin("train", "dev"))
+    rows = Benchmark(spark, root).task_rows().filter(F.col("split").isin("train", "dev"))
     return learning.class_weights(rows, ["task"])
 
 
 def balanced_resample(spark: SparkSession, root: str) -> DataFrame:
     """As many class-balanced draws with replacement as there are mortality training rows."""
     b = Benchmark(spark, root)
-    rows = learning.materialize(b.flat.filter((F.col("task") == "mortality_24") & (F.col("split") == "train"))
+    rows = learning.materialize(b.task_rows().filter((F.col("task") == "mortality_24") & (F.col("split") == "train"))
                                 .select("stay_id", "label"))
     return learning.balanced_draws(spark, rows, "stay_id", rows.count(), RESAMPLE_SEED)
 
