@@ -1,0 +1,21 @@
+"""Keyed upsert log: latest row per key, deletions, idempotent replays, compaction."""
+
+from __future__ import annotations
+
+from wardgrid.streaming import upsert
+
+SCHEMA = "k long, v double, deleted boolean"
+
+
+def test_log_and_compaction(spark, scratch):
+    write = upsert.batch_writer(scratch)
+    # Made-up upserts for three keys over three batches.
+    write(spark.createDataFrame([(1, 1.0, False), (2, 2.0, False)], SCHEMA), 0)
+    write(spark.createDataFrame([(2, 3.0, False), (3, 4.0, False)], SCHEMA), 1)
+    write(spark.createDataFrame([(2, 3.0, False), (3, 4.0, False)], SCHEMA), 1)
+    got = {r["k"]: r["v"] for r in upsert.read_latest(spark, scratch, ["k"], "k long, v double").collect()}
+    assert got == {1: 1.0, 2: 3.0, 3: 4.0}
+    assert upsert.compact(spark, scratch, ["k"]) == 1
+    write(spark.createDataFrame([(1, None, True), (3, 5.0, False)], SCHEMA), 2)
+    got = {r["k"]: r["v"] for r in upsert.read_latest(spark, scratch, ["k"], "k long, v double").collect()}
+    assert got == {2: 3.0, 3: 5.0}

@@ -1,9 +1,11 @@
 """Keyed upserts without a table format: a log of per-batch snapshots.
 
 Every micro-batch writes the current rows of the keys it changed to
-``<root>/updates/batch=<id>`` (overwrite, so a replay is idempotent).  Reading
-takes, per key, the row of the highest batch.  ``compact`` folds the log into
-one snapshot when it grows long.
+``<root>/updates/batch=<id>`` (overwrite, so a replayed batch is idempotent).
+Reading takes, per key, the row of the highest batch.  ``compact`` writes the
+current rows up to a batch as ``<root>/snapshots/upto=<id>``; reads then start
+from the newest snapshot and only scan later batches.  Nothing is deleted:
+older batch folders can be removed by the operator once a snapshot covers them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardgrid.sources.stage_cache import _exists
+
 
 def batch_writer(root: str):
     """foreachBatch function writing each batch's upserts under its batch id."""
@@ -23,16 +27,52 @@ def batch_writer(root: str):
     return write
 
 
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    path = f"{root.rstrip('/')}/snapshots"
+    if not _exists(spark, path):
+        return None
+    found = spark.read.parquet(path).select(F.max("upto")).first()[0]
+    return None if found is None else int(found)
+
+
+def _log(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    base = root.rstrip("/")
+    if not _exists(spark, f"{base}/updates"):
+        return None
+    log = spark.read.parquet(f"{base}/updates")
+    snap = _latest_snapshot(spark, root)
+    if snap is not None:
+        snapshot = spark.read.parquet(f"{base}/snapshots").filter(F.col("upto") == snap).drop("upto")
+        log = snapshot.withColumn("batch", F.lit(snap).cast(log.schema["batch"].dataType)).unionByName(
+            log.filter(F.col("batch") > snap))
+    if upto is not None:
+        log = log.filter(F.col("batch") <= upto)
+    return log
+
+
+def _current(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cols = [c for c in log.columns if c not in (*keys, "batch")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def read_latest(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Current rows: the latest upsert per key (rows flagged deleted are dropped)."""
-    path = f"{root.rstrip('/')}/updates"
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    log = _log(spark, root)
+    if log is None:
         return spark.createDataFrame([], schema)
-    cols = [c for c in log.columns if c not in (*keys, "batch")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("_r"))
-    out = latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
-    if "deleted" in cols:
+    out = _current(log, keys)
+    if "deleted" in out.columns:
         out = out.filter(~F.col("deleted")).drop("deleted")
     return out
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str]) -> int | None:
+    """Write the current rows (deletion flags kept) as a snapshot up to the last batch."""
+    log = _log(spark, root)
+    if log is None:
+        return None
+    upto = int(log.select(F.max("batch")).first()[0])
+    _current(_log(spark, root, upto), keys).write.mode("overwrite").parquet(
+        f"{root.rstrip('/')}/snapshots/upto={upto}")
+    return upto
