@@ -1,8 +1,8 @@
 """Fixed clinical vocabularies and limits used by the source adapters.
 
-These values must equal the published rules of the benchmark dataset this
-library rebuilds, so they are stated here as plain data, in their original
-order.  Larger tables would be generated from a rule; none here is.
+These values are the published rules of the hourly ICU benchmark dataset the
+extraction produces, so they are stated here as plain data, in their
+original order.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Adapter for the offset source (minutes from unit admission, eICU shape).
+"""Adapter for the offset source (minutes from unit admission).
 
 Times are whole minutes from unit admission and may be negative; buckets are
 floor(minutes / 60w).  Methods cache their DataFrames on the instance, and

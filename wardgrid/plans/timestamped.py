@@ -1,4 +1,4 @@
-"""Adapter for the timestamped source (absolute times, MIMIC-IV shape).
+"""Adapter for the timestamped source (absolute times: ICU stays, admissions, charting, labs).
 
 Each method builds one stage of the extraction as a lazy DataFrame; methods
 cache their result on the instance, so a job that needs the cohort in five
