@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
         write_report(results, f"{out}/results")
         write_report(preds, f"{out}/predictions")
         write_report(benchmark.class_balance(spark, args.data), f"{out}/class_balance")
-        write_report(benchmark.prediction_table(spark, args.data), f"{out}/prediction_table")
+        write_report(benchmark.prediction_frame(spark, args.data, preds), f"{out}/prediction_table")
     else:
         from wardgrid.plans import profiling
         from wardgrid.sources.sinks import write_report

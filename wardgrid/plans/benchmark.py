@@ -424,9 +424,11 @@ def prediction_table(spark: SparkSession, root: str, output_dir: str | None = No
     return out
 
 
-def prediction_frame(spark: SparkSession, root: str) -> DataFrame:
+def prediction_frame(spark: SparkSession, root: str, preds: DataFrame | None = None) -> DataFrame:
+    """The prediction table from per-stay test predictions (fitted here when not given)."""
     b = Benchmark(spark, root)
-    _, preds = run_benchmark_tables(spark, root)
+    if preds is None:
+        _, preds = run_benchmark_tables(spark, root)
     test = b.split.filter(F.col("split") == "test").select("stay_id")
     demo = b.src.cohort.select("stay_id", "subject_id", "age", "gender", "race")
     labels = b.task_rows().select("task", "stay_id", "label")
