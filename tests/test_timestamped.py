@@ -37,6 +37,7 @@ CASES = [
     (ts.zscore, sql.ZSCORE_SQL),
     (ts.impute, sql.IMPUTE_SQL),
     (ts.key_set_check, sql.KEY_SET_CHECK_SQL),
+    (ts.hourly_lab_grid, sql.HOURLY_LAB_GRID_SQL),
 ]
 
 

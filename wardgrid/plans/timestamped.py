@@ -679,3 +679,8 @@ def stays_without_events(spark: SparkSession, root: str) -> DataFrame:
 def key_set_check(spark: SparkSession, root: str) -> DataFrame:
     """Stays missing from any of the vital, intervention and static outputs."""
     return TimestampedSource(spark, root).key_set_check()
+
+
+def hourly_lab_grid(spark: SparkSession, root: str, config: ExtractConfig = DEFAULT) -> DataFrame:
+    """Every hour of every cohort stay with the pooled lab variables' means and counts, outliers blanked."""
+    return TimestampedSource(spark, root, config).lab_grid

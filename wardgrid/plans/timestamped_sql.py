@@ -413,3 +413,18 @@ FROM z"""
 
 KEY_SET_CHECK_SQL = ("SELECT CAST(NULL AS BIGINT) AS stay_id, CAST(NULL AS BOOLEAN) AS in_vital, "
                      "CAST(NULL AS BOOLEAN) AS in_inv, CAST(NULL AS BOOLEAN) AS in_static WHERE false")
+
+_POOLED = ("glucose", "sodium", "chloride", "bicarbonate", "creatinine", "bun", "hemoglobin", "platelet", "wbc")
+# Upper bounds of the pooled labs' hourly means (no lower bounds apply).
+_LAB_HIGH = {"glucose": 2200, "sodium": 250, "chloride": 200, "bicarbonate": 66, "creatinine": 66, "bun": 300,
+             "hemoglobin": 30, "platelet": 2200, "wbc": 1100}
+
+HOURLY_LAB_GRID_SQL = f"""WITH {COHORT_CTE},
+p AS ({POOL_VARIABLES_SQL}),
+w AS (SELECT stay_id, hours_in, {", ".join(
+    f"MAX(CASE WHEN variable = '{v}' THEN mean END) AS {v}_m, MAX(CASE WHEN variable = '{v}' THEN count END) AS {v}_c"
+    for v in _POOLED)} FROM p GROUP BY stay_id, hours_in)
+SELECT g.stay_id, g.hours_in, {", ".join(
+    f"CASE WHEN w.{v}_m > {_LAB_HIGH[v]} THEN NULL ELSE w.{v}_m END AS {v}_mean, "
+    f"CASE WHEN w.{v}_m > {_LAB_HIGH[v]} THEN 0 ELSE COALESCE(w.{v}_c, 0) END AS {v}_count" for v in _POOLED)}
+FROM grid g LEFT JOIN w ON w.stay_id = g.stay_id AND w.hours_in = g.hours_in"""
