@@ -9,16 +9,25 @@ from wardgrid.plans import benchmark as bm
 from wardgrid.plans import benchmark_sql as sql
 
 
-@pytest.mark.parametrize("job,query,cols", [
+CASES = [
     (bm.label_mortality, sql.LABEL_MORTALITY_ROWS_SQL, ["stay_id", "label"]),
     (bm.label_onset_arf, sql.LABEL_ONSET_ARF_SQL, None),
     (bm.label_onset_shock, sql.LABEL_ONSET_SHOCK_SQL, None),
     (bm.class_balance, sql.CLASS_BALANCE_SQL, None),
-], ids=["label_mortality", "label_onset_arf", "label_onset_shock", "class_balance"])
+]
+IDS = ["label_mortality", "label_onset_arf", "label_onset_shock", "class_balance"]
+
+
+@pytest.mark.parametrize("job,query,cols", CASES, ids=IDS)
 def test_matches_reference_sql(spark, sf_small, job, query, cols):
     assert_same(job(spark, sf_small), duck(sf_small), query, cols)
 
 
+@pytest.mark.parametrize("job,query,cols", CASES, ids=IDS)
+def test_matches_reference_sql_on_odd_rows(spark, odd_root, job, query, cols):
+    assert_same(job(spark, odd_root), duck(odd_root), query, cols)
+
+
 def test_split_of_cohort(spark, sf_small):
     split = bm.split_stays(spark, sf_small)
     n = split.count()
