@@ -78,3 +78,18 @@ def test_roc_band_shape(spark, sf_small):
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, job, query):
     assert_same(job(spark, odd_root), duck(odd_root), query)
+
+
+def test_bootstrap_job_tolerances(spark, sf_small):
+    full_auc = {r["model"]: r["auc"] for r in ev.auroc(spark, sf_small).collect()}
+    full_ap = {r["model"]: r["ap"] for r in ev.average_precision(spark, sf_small).collect()}
+    first = {r["model"]: r for r in ev.bootstrap_ci(spark, sf_small).collect()}
+    other = {r["model"]: r for r in ev.bootstrap_scores(spark, ev.stand_in_scores(spark, sf_small), ["model"],
+                                                          seed=8).collect()}
+    for model, r in first.items():
+        assert abs(r["auc_mean"] - full_auc[model]) <= 0.01
+        assert abs(r["ap_mean"] - full_ap[model]) <= 0.02
+        for low, high in (("auc_low", "auc_high"), ("ap_low", "ap_high")):
+            mine = r[high] - r[low]
+            theirs = other[model][high] - other[model][low]
+            assert abs(mine - theirs) <= 0.25 * theirs
