@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 def write_panel(df: DataFrame, path: str, key: str, partition_by: str | None = None) -> None:
     """Write an hourly panel clustered by stay and ordered by hour within each file.
 
-    Rows are hash-partitioned by the stay key and sorted by (stay, hour)
-    inside each partition, so a reader of one stay touches one file and finds
-    its hours in order; with ``partition_by`` (e.g. the split) folders prune.
+    Rows are clustered by the stay key (a rebalance, so adaptive execution
+    can split oversized partitions and merge small ones into files of a sane
+    size) and sorted by (stay, hour) inside each file, so a reader of one stay
+    finds its hours together and in order; with ``partition_by`` (e.g. the
+    split) folders prune.
     """
-    out = df.repartition(key).sortWithinPartitions(key, "hours_in")
+    out = df.hint("rebalance", key).sortWithinPartitions(key, "hours_in")
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
