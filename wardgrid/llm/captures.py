@@ -112,14 +112,17 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     page_id is a response and the others revisit it.  Files that a lost task
     leaves behind are in no index.
     """
-    def digest(batch: pa.RecordBatch) -> dict:
-        html, url = batch.column("html").to_pylist(), batch.column("url").to_pylist()
-        return {"digest": pa.array([payload_digest((h or "").encode()) for h in html]), "url_key": pa.array([url_key(u) for u in url])}
-
-    numbered = staged(map_batches(pages.select("page_id", "url", "html"), digest, "digest string, url_key string")
-                      .withColumn("row", F.monotonically_increasing_id()), "pages")
+    def pack(batch: pa.RecordBatch) -> dict:
+        payloads = [(h.as_py() or "").encode() for h in batch.column("html")]
+        return {"digest": pa.array(map(payload_digest, payloads), pa.string()), "size": pa.array(map(len, payloads), pa.int64()),
+                "packed": pa.array((zlib.compress(p, 1) for p in payloads), pa.binary()),
+                "url_key": pa.array(map(url_key, batch.column("url").to_pylist()), pa.string())}
+
+    # Payloads travel compressed until a task writes them.
+    numbered = staged(map_batches(pages.select("page_id", "url", "html"), pack, "digest string, size bigint, packed binary, url_key string")
+                      .drop("html").withColumn("row", F.monotonically_increasing_id()), "pages")
     capture = F.concat_ws(":", F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.col("row").cast("string"))
-    narrow = numbered.where(F.octet_length(F.coalesce("html", F.lit(""))) >= least_bytes).select("page_id", "row", "digest", capture.alias("capture"))
+    narrow = numbered.where(F.col("size") >= least_bytes).select("page_id", "row", "digest", capture.alias("capture"))
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "row", "capture"))
     copied = narrow.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = narrow.join(copied, "digest").where(F.col("row") != F.col("first.row")).select("row", F.col("first.capture").alias("refers_to"))
@@ -131,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
             out = out or ShardWriter(folder, ".warc.gz")
             rows = []
             for r in batch.to_pylist():
-                data = record(r["capture"], r["url"], date, (r["html"] or "").encode(), r["digest"], r["refers_to"])
+                data = record(r["capture"], r["url"], date, zlib.decompress(r["packed"]), r["digest"], r["refers_to"])
                 rows.append((f"{r['url_key']} {r['capture']}", out.path, *out.add(data)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["key", "file", "start", "length"])
