@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .native_text import ascii_lower
-from .storage import free_name, quoted, shared_path, staged
+from .storage import free_name, quoted, shared_path, staged, with_row
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -109,7 +109,7 @@ def dedup_report(docs: DataFrame) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, that with the largest doc_id, its columns unchanged."""
     row = free_name(docs, "row_number")
-    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    numbered = with_row(docs, row)
     keyed = numbered.select(F.struct("doc_id", quoted(row).alias("row")).alias("key"), "text")
     store = DedupStore(docs.sparkSession, shared_path(docs.sparkSession, "exact-dedup"))
     store.add(keyed, key="key")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .native_text import blank_separated
-from .storage import free_name, quoted, staged
+from .storage import free_name, quoted, staged, with_row
 
 ROWS_PER_BUCKET = 4096
 
@@ -49,20 +49,20 @@ def moment(reached: Column, ramp: Column) -> Column:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repeats: float = 3.0,
-        key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+        key: str = "doc_id", order: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its key, ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
-    Within a source, documents stand in the order of a hash of their key.  The
+    Within a source, documents stand in the order of a hash of ``order``.  The
     source is read over and over in that order until its target is reached; the
     last document may be cut short.  ``positions`` holds the moment in [0, 1]
     of each reading.  Empty documents are taken for 0 words and have none.
-    Rows with equal key and size are interchangeable, so reruns agree.
+    Rows with equal order, key and size are interchangeable, so reruns agree.
     """
-    sized = staged(docs.select(quoted(key).alias("key"), quoted(source).alias("source"), blank_separated(quoted(text)).alias("size")), "sizes")
+    sized = staged(docs.select(quoted(key).alias("key"), quoted(order).alias("order"), quoted(source).alias("source"), blank_separated(quoted(text)).alias("size")), "sizes")
     # A source may hold most rows: its running sum is made of buckets of bounded
     # length, first over the buckets' sums and then within each bucket.
     buckets = max(1, sized.count() // ROWS_PER_BUCKET)
-    place = F.xxhash64("key", "size")
+    place = F.xxhash64("order", "size")
     sized = sized.withColumn("place", place).withColumn("bucket", F.pmod(F.shiftright("place", 20), F.lit(buckets)))
     by_bucket = staged(sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "bucket-sizes")
     totals = by_bucket.groupBy("source").agg(F.sum("words").alias("source_size"))
@@ -71,7 +71,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repea
     starts = by_bucket.select("source", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
     starts = (starts.withColumnsRenamed({"source": "of", "bucket": "in"})
               .join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source"))
-    within = Window.partitionBy("source", "bucket").orderBy("place", "key", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "bucket").orderBy("place", "order", "size", "key").rowsBetween(Window.unboundedPreceding, -1)
     placed = (sized.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in"))))
     first = F.col("start") + F.col("offset")
@@ -93,13 +93,13 @@ def in_training_order(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, sorted by the moment training first reaches them.
 
     The columns of ``docs`` come first, then ``taken`` and ``positions``; names
-    that ``docs`` already has get underscores.  Rows are keyed by their place in
-    a written copy, so repeated or null ids are mixed like any other.
+    that ``docs`` already has get underscores.  Repeated and null ids are mixed
+    like any other.
     """
     row = free_name(docs, "row_number")
-    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    numbered = with_row(docs, row)
     taken, positions = free_name(docs, "taken"), free_name(docs, "positions")
     plan = (mix(numbered, key=row).where("taken > 0")
             .select(quoted(row).alias(row), F.col("taken").alias(taken), F.col("positions").alias(positions)))
-    return (numbered.join(plan, row).orderBy(quoted(positions)[0], quoted(row))
+    return (numbered.join(plan, row).orderBy(quoted(positions)[0], "doc_id", quoted(row))
             .select(*[quoted(c) for c in (*docs.columns, taken, positions)]))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import free_name, quoted, staged
+from .storage import free_name, quoted, staged, with_row
 from .words import map_batches
 
 SEED = 42
@@ -230,9 +230,9 @@ def without_near_duplicates(docs: DataFrame, size: int = 3, radius: int = 3) ->
 
     Rows that share that doc_id are told apart by their place in the written table.
     """
-    row, mark = free_name(docs, "row_number"), free_name(docs, "simhash")
-    marked = staged(with_fingerprints(docs, mark, size).withColumn(row, F.monotonically_increasing_id()), "fingerprinted")
-    narrow = marked.select("doc_id", quoted(mark).alias("print"), quoted(row).alias("row"))
+    row = free_name(docs, "row_number")
+    marked = with_row(docs, row)
+    narrow = staged(with_fingerprints(marked.select("doc_id", "text", quoted(row).alias("row")), "print", size).drop("text"), "prints")
     # Nulls sort first in a struct, so they are put last by a flag.
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     named = near_duplicates(narrow, radius)

@@ -10,6 +10,7 @@ import tempfile
 from uuid import uuid4
 
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,21 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def with_row(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a column that tells its rows apart, the same whenever they are read.
+
+    Rows that come straight from files are known by their file and place in it;
+    others are written to the shared folder first.
+    """
+    hidden = F.struct("_metadata.file_path", "_metadata.row_index").alias(name)
+    if "_metadata" not in (c.lower() for c in df.columns):
+        try:
+            return df.select(*[quoted(c) for c in df.columns], hidden)
+        except AnalysisException:
+            pass  # not a plain read of files
+    return staged(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or plain path, for range reads and writes inside tasks."""
     return fs.FileSystem.from_uri(path if ":" in path.split("/")[0] else f"file://{path}")
