@@ -31,7 +31,7 @@ def buckets(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.
     rows = words.rows
     pairs = (words.hashes[1:] - words.hashes[:-1] + np.uint64(1)) * spread >> shift
     out = [((words.hashes * spread >> shift).astype(np.uint32), rows[:-1], rows[1:]),
-           (pairs.astype(np.uint32), rows[:-1], np.maximum(rows[1:] - 1, rows[:-1]))]
+           (pairs.astype(np.uint32), *np.minimum((rows[:-1], np.maximum(rows[1:] - 1, rows[:-1])), len(pairs)))]
     wide = data.astype(np.uint32)
     for n in RUNS:
         size = max(0, len(wide) - n + 1)
@@ -114,8 +114,8 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0,
     sample = training_rows(docs, labels, "quality", folds, fold, max_rows)
     rows = map_batches(sample, encode, "ids binary, shares binary").select("id", "label", "ids", "shares").toArrow()
     rows = rows.sort_by([("id", "ascending"), ("ids", "ascending")])
-    examples = [(np.frombuffer(a, np.uint32), np.frombuffer(s, np.float32), y) for a, s, y in
-                zip(*(rows[c].to_pylist() for c in ("ids", "shares", "label")))]
+    examples = [(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(s.as_buffer(), np.float32), y)
+                for a, s, y in zip(rows["ids"], rows["shares"], rows["label"].to_pylist())]
     return SubwordModel(**settings).fit(examples)
 
 

@@ -105,8 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1,
     sample = training_rows(docs, labels, "toxic", folds, fold, max_rows)
     rows = map_batches(sample, encode, "features binary").select("id", "label", "features").toArrow()
     rows = rows.sort_by([("id", "ascending"), ("features", "ascending")])
-    examples = [(np.frombuffer(x, np.uint32), y) for x, y in
-                zip(rows["features"].to_pylist(), rows["label"].to_pylist())]
+    examples = [(np.frombuffer(x.as_buffer(), np.uint32), y) for x, y in zip(rows["features"], rows["label"].to_pylist())]
     return FtrlModel(**settings).fit(examples)
 
 

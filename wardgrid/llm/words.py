@@ -92,10 +92,12 @@ def map_batches(df, function, added: str):
     from pyspark.sql.types import StructType
 
     schema = StructType(df.schema.fields + StructType.fromDDL(added).fields)
+    names = df.columns
 
     def run(batches):
         for batch in batches:
-            new = function(batch)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new.values()], [*batch.schema.names, *new])
+            new = function(pa.RecordBatch.from_arrays(batch.columns, names))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new.values()], [*names, *new])
 
-    return df.mapInArrow(run, schema)
+    # Numbered names on the way in: names with dots can't be passed to the tasks.
+    return df.toDF(*[f"c{i}" for i in range(len(names))]).mapInArrow(run, schema)
