@@ -14,7 +14,7 @@ class ExtractConfig:
     """Cohort limits, bucket width and cleaning options of one extraction.
 
     age_min, los_min, los_max: adult stays of los_min to los_max hours.
-    width_hours: bucket width.  patient_group: 'generic', 'arf' or 'shock'
+    width_hours: bucket width.  patient_group: 'generic', 'arf', 'shock', 'chf' or 'copd'
     (case ignored); custom_ids: optional stay ids that always restrict the
     cohort.  exit_point: last stage written.  no_removal: skip outlier
     masking.  stay_mean_fill: use the stay mean in imputation.  seed: split
@@ -35,8 +35,8 @@ class ExtractConfig:
     def __post_init__(self):
         if self.exit_point not in EXIT_POINTS:
             raise ValueError(f"exit_point must be one of {EXIT_POINTS}")
-        if self.patient_group.lower() not in ("generic", "arf", "shock"):
-            raise ValueError("patient_group must be generic, arf or shock")
+        if self.patient_group.lower() not in ("generic", "arf", "shock", "chf", "copd"):
+            raise ValueError("patient_group must be generic, arf, shock, chf or copd")
 
     def fingerprint(self, *names: str) -> str:
         """Stable digest of the named options (all when none are named)."""

@@ -89,7 +89,7 @@ def logistic(weight: str, n_rows: int, c: float = 1.0, l1_ratio: float = 0.0) ->
     """
     return LogisticRegression(featuresCol="features_vec", labelCol="label", weightCol=weight,
                               regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=l1_ratio,
-                              standardization=False, fitIntercept=True, maxIter=300, tol=1e-9)
+                              standardization=False, fitIntercept=True, maxIter=1000, tol=1e-9)
 
 
 def forest(weight: str, n_trees: int = 100, max_depth: int = 30, seed: int = 42, min_instances: int = 1,

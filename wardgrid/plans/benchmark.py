@@ -175,12 +175,12 @@ class Benchmark:
         if fitted is not None and self.model_dir:
             fitted.write().overwrite().save(f"{self.model_dir}/{name}")
 
-    def fit_task(self, task: str, model: str, **params):
+    def fit_task(self, task: str, model: str, save_as: str | None = None, **params):
         data = self.training_table.filter(F.col("task") == task)
         train = data.filter(F.col("split").isin("train", "dev"))
         test = data.filter(F.col("split") == "test")
         fitted, pred = self._fit_score(model, train, test, **params)
-        self._save(fitted, f"{model}_{task}")
+        self._save(fitted, save_as or f"{model}_{task}")
         return fitted, pred
 
     def folds(self, stratified: bool = False) -> DataFrame:
@@ -492,8 +492,7 @@ def tune_model(spark: SparkSession, root: str, task: str = "mortality_24", model
         if model not in best or key > best[model][0]:
             best[model] = (key, trial, setting)
     for model, (_, trial, setting) in best.items():
-        fitted, _ = b.fit_task(task, model, **json.loads(setting))
-        b._save(fitted, f"tuned_{model}_{task}")
+        b.fit_task(task, model, save_as=f"tuned_{model}_{task}", **json.loads(setting))
     out = [(m, t, s, a, best[m][1] == t) for m, t, s, a in rows]
     return spark.createDataFrame(out, "model string, trial int, setting string, cv_auc double, chosen boolean")
 

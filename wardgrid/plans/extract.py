@@ -161,7 +161,7 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
         else:
             stats = cleaning.collect_stats(TimestampedSource(spark, root, config).scaler())
         mask = cleaning.observation_mask(masked, keys, CANONICAL_VITALS)
-        final = cache.get("vital_imputed", _params(root, config, "no_removal", "stay_mean_fill"),
+        final = cache.get("vital_imputed", _params(root, config, "no_removal", "stay_mean_fill") | {"scaler": stats},
                           lambda: src.imputed(src.scaled_with(stats)).join(mask, keys))
         tables["vital"] = final
     split = _reached(config, "All")

@@ -19,6 +19,7 @@ from wardgrid.functions.recode import contains_any
 from wardgrid.functions.time import minute_bucket
 from wardgrid.operators import cleaning, grid, intervals, readings
 from wardgrid.operators.readings import Rule
+from wardgrid.plans import diagnoses
 from wardgrid.sources.tables import SourceTables
 
 STAY = "patientunitstayid"
@@ -131,6 +132,13 @@ class OffsetSource:
         young = [str(a) for a in range(0, int(c.age_min))]
         age_ok = F.coalesce(~F.col("age").isin(young), F.lit(True))
         kept = p.filter((los >= c.los_min) & (los <= c.los_max) & age_ok)
+        if c.patient_group.lower() != "generic":
+            ids = diagnoses.diagnosis_group_ids(diagnoses.offset_flags(self.t)).unionByName(diagnoses.offset_group_ids(self.t))
+            kept = kept.join(ids.filter(F.col("patient_group") == c.patient_group.lower())
+                             .select(F.col("stay_id").alias(STAY)), STAY, "left_semi")
+        if c.custom_ids:
+            ids = self.spark.createDataFrame([(int(i),) for i in c.custom_ids], f"{STAY} long")
+            kept = kept.join(ids, STAY, "left_semi")
         return kept.select(
             STAY, "gender", "age", "ethnicity",
             _mortality("hospitaldischargestatus", "alive", "expired", 0).alias("hosp_mort"),

@@ -183,7 +183,8 @@ def rate_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 def histogram(spark: SparkSession, root: str) -> DataFrame:
     """Equal-width histogram of ICU LOS in days, capped at 30, last bin closed."""
-    los = read_table(spark, root, "icustay_detail").select(F.least(F.col("los_icu"), F.lit(HISTOGRAM_CAP)).alias("v"))
+    los = read_table(spark, root, "icustay_detail").select(
+        F.when(F.col("los_icu").isNotNull(), F.least("los_icu", F.lit(HISTOGRAM_CAP))).alias("v"))
     width = HISTOGRAM_CAP / HISTOGRAM_BINS
     counted = los.filter(F.col("v").isNotNull() & (F.col("v") >= 0))
     counts = counted.groupBy(equal_width_bin(F.col("v"), 0.0, HISTOGRAM_CAP, HISTOGRAM_BINS).alias("bin")).agg(
@@ -205,10 +206,9 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
             cov = F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double"))
             sd = F.stddev_pop(F.col(a).cast("double")) * F.stddev_pop(F.col(b).cast("double"))
             aggs.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
-                                 F.when(sd > 0, cov / sd).alias("corr")))
+                                 F.when(sd > 0, F.least(F.greatest(cov / sd, F.lit(-1.0)), F.lit(1.0))).alias("corr")))
     one = s.agg(F.array(*aggs).alias("pairs"))
-    return one.select(F.explode("pairs").alias("p")).select(
-        "p.var_a", "p.var_b", F.least(F.greatest(F.col("p.corr"), F.lit(-1.0)), F.lit(1.0)).alias("corr"))
+    return one.select(F.explode("pairs").alias("p")).select("p.*")
 
 
 def flag_burden(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +300,8 @@ def age_bands(spark: SparkSession, root: str) -> DataFrame:
 def date_features(spark: SparkSession, root: str) -> DataFrame:
     """Admission year, fractional stay in days, and the span of all admission dates."""
     adm = read_table(spark, root, "admissions")
-    span = adm.agg(F.min("admittime").alias("s"), F.max("dischtime").alias("e")).first()
+    # Passed as text: Python datetimes would take on the zone of this process.
+    span = adm.agg(F.min("admittime").cast("string").alias("s"), F.max("dischtime").cast("string").alias("e")).first()
     return adm.select("hadm_id", F.year("admittime").alias("admit_year"),
                       days_between("admittime", "dischtime").alias("los_days"),
                       F.lit(span["s"]).cast("timestamp_ntz").alias("span_start"),

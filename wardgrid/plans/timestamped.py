@@ -21,6 +21,7 @@ from wardgrid.functions.recode import map_value
 from wardgrid.functions.time import MICROS_PER_HOUR, elapsed_micros, hour_bucket
 from wardgrid.operators import cleaning, grid, intervals, readings
 from wardgrid.operators.readings import Rule, items
+from wardgrid.plans import diagnoses
 from wardgrid.sources.tables import SourceTables
 
 # Bedside vital signs per chart time: variable, item codes and valid range
@@ -204,7 +205,9 @@ class TimestampedSource:
                                           "discharge_location")
         j = kept.join(adm, "hadm_id").join(self.readmission.select("stay_id", "readmission_30"), "stay_id", "left")
         if c.patient_group.lower() != "generic":
-            ids = self.patient_group_ids.filter(F.col("patient_group") == c.patient_group.lower())
+            group = c.patient_group.lower()
+            ids = (diagnoses.diagnosis_group_ids(diagnoses.timestamped_flags(self.t)) if group in diagnoses.DIAGNOSIS_GROUPS
+                   else self.patient_group_ids).filter(F.col("patient_group") == group)
             j = j.join(ids.select("stay_id"), "stay_id", "left_semi")
         if c.custom_ids:
             ids = self.spark.createDataFrame([(int(i),) for i in c.custom_ids], "stay_id long")

@@ -14,7 +14,8 @@ def write_panel(df: DataFrame, path: str, key: str, partition_by: str | None = N
     finds its hours together and in order; with ``partition_by`` (e.g. the
     split) folders prune.
     """
-    out = df.hint("rebalance", key).sortWithinPartitions(key, "hours_in")
+    folders = [partition_by] if partition_by else []
+    out = df.hint("rebalance", key).sortWithinPartitions(*folders, key, "hours_in")
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -7,8 +7,6 @@ callers simply select what they need.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Source tables of the timestamped (absolute time) source.
@@ -32,9 +30,8 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether Spark's own file system has the table; a path without a scheme is on the default one."""
     path = table_path(root, name)
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
