@@ -25,6 +25,7 @@ from wardgrid.operators.readings import bucket_stats_long
 from wardgrid.plans.timestamped import (INTERVENTIONS, PEEP_UPPER, PEEP_VARIABLES, SHOCK_DRUGS, VITALS,
                                         TimestampedSource)
 from wardgrid.session import checkpoint_dir
+from wardgrid.sources.stage_cache import fingerprint
 
 GAP = 4
 TASKS = (("mortality_24", "mortality", 24), ("arf_2", "arf", 2), ("arf_6", "arf", 6),
@@ -45,7 +46,8 @@ class Benchmark:
         self.src = TimestampedSource(spark, root, config)
         self.cfg = config
         base = model_dir or checkpoint_dir(spark)
-        self.model_dir = f"{base.rstrip('/')}/wardgrid-models" if base and not model_dir else model_dir
+        # Models of one data folder never overwrite those of another.
+        self.model_dir = model_dir or (f"{base.rstrip('/')}/wardgrid-models/{fingerprint({'root': root})}" if base else None)
 
     # ---- splits and labels ---------------------------------------------------------
     @cached_property
@@ -289,15 +291,17 @@ def kfold_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_logistic(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Class-balanced L2 logistic regression per task; coefficients, position -1 the intercept."""
+    """Class-balanced L2 logistic regression per task; coefficients, position -1 the intercept.
+
+    A task whose rows are all of one class has no model to fit: its
+    coefficients are 0 and its intercept is NULL.
+    """
     b = Benchmark(spark, root, model_dir=model_dir)
     rows = []
     for task, _, thresh in TASKS:
         fitted, _ = b.fit_task(task, "lr")
-        if fitted is None:
-            continue
-        coef = fitted.coefficients.toArray().tolist()
-        rows += [(task, i, float(c)) for i, c in enumerate(coef)] + [(task, -1, float(fitted.intercept))]
+        coef = fitted.coefficients.toArray().tolist() if fitted else [0.0] * (len(SEQ_FEATURES) * thresh)
+        rows += [(task, i, float(c)) for i, c in enumerate(coef)] + [(task, -1, float(fitted.intercept) if fitted else None)]
     return spark.createDataFrame(rows, "task string, position int, coef double")
 
 
@@ -329,16 +333,18 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Importance per feature summed over the window's hours, ranked per task and model."""
+    """Importance per feature summed over the window's hours, ranked per task and model; 0 where a task has one class only."""
     b = Benchmark(spark, root)
     rows = []
     for task, _, thresh in TASKS:
         for model in MODELS:
             fitted, _ = b.fit_task(task, model)
             if fitted is None:
-                continue
-            vals = ([abs(c) for c in fitted.coefficients.toArray()] if model == "lr"
-                    else fitted.featureImportances.toArray().tolist())
+                vals = [0.0] * (len(SEQ_FEATURES) * thresh)
+            elif model == "lr":
+                vals = [abs(c) for c in fitted.coefficients.toArray()]
+            else:
+                vals = fitted.featureImportances.toArray().tolist()
             for i, name in enumerate(SEQ_FEATURES):
                 rows.append((task, model, i, name, float(sum(vals[i * thresh:(i + 1) * thresh]))))
     df = spark.createDataFrame(rows, "task string, model string, position int, feature string, importance double")
