@@ -69,7 +69,9 @@ def test_compile_dataset_laws(spark, sf_small, scratch):
 def test_offsets_extraction(spark, sf_small, scratch):
     report = extract.extract_offsets(spark, sf_small, f"{scratch}/off")
     tables = {r["table"]: r["rows"] for r in report.collect()}
-    assert tables["vital"] == tables["inv"]
+    assert tables["vital"] == tables["inv"] == tables["cultures"]
+    flags = spark.read.parquet(f"{scratch}/off/inv")
+    assert {"norepinephrine", "rbc_trans", "heparin_span", "split"} <= set(flags.columns)
 
 
 def test_extraction_stops_on_missing_source(spark, scratch):

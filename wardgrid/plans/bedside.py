@@ -95,10 +95,14 @@ def coma_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def culture_grid_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Last culture fields and culture site of each hour of the offset-source cohort."""
-    src = OffsetSource(spark, root)
+    return offset_cultures(OffsetSource(spark, root))
+
+
+def offset_cultures(src: OffsetSource) -> DataFrame:
+    """``culture_grid_offsets`` for a source with its own options and saved stages."""
     filled = lambda c: F.col(c).isNotNull() & (F.col(c) != "")
     rows = src.t("microlab").where("culturetakenoffset >= 0").select(
-        STAY, "culturetakenoffset", "microlabid", minute_bucket("culturetakenoffset").alias("hours_in"),
+        STAY, "culturetakenoffset", "microlabid", minute_bucket("culturetakenoffset", src.cfg.width_hours).alias("hours_in"),
         F.when(F.col("organism") == "no growth", 0).when(filled("organism"), 1).alias("positive"),
         F.when(filled("antibiotic"), 1).alias("screen"),
         F.when(F.col("sensitivitylevel") == "Sensitive", 1).when(F.col("sensitivitylevel") == "Resistant", 0).alias("has_sensitivity"),
@@ -112,12 +116,16 @@ def culture_grid_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def intervention_matrix_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Fifteen treatment flags on each hour of the offset-source cohort, named as in the timestamped source."""
-    src = OffsetSource(spark, root)
+    return offset_treatments(OffsetSource(spark, root))
+
+
+def offset_treatments(src: OffsetSource) -> DataFrame:
+    """``intervention_matrix_offsets`` for a source with its own options and saved stages."""
     named = F.array_compact(F.array(*[F.when(contains_any("cellpath", words), F.lit(flag)) for flag, words in CHARTED_TREATMENTS.items()]))
     charted = (src.t("intakeoutput").where("intakeoutputoffset is not null").select(STAY, F.explode(named).alias("treatment"), "intakeoutputoffset")
                .groupBy(STAY, "treatment").agg(F.min("intakeoutputoffset").alias("first"), F.max("intakeoutputoffset").alias("last")))
     spans = drug_intervals(src.t, OFFSET_DRUGS).unionByName(charted).join(src.stay_window.select(STAY, "unitdischargeoffset"), STAY)
-    covered = intervals.covered_buckets(intervals.clamp_offsets_to_buckets(spans, "first", "last", "unitdischargeoffset"), [STAY], ["treatment"])
+    covered = intervals.covered_buckets(intervals.clamp_offsets_to_buckets(spans, "first", "last", "unitdischargeoffset", src.cfg.width_hours), [STAY], ["treatment"])
     flags = [*OFFSET_DRUGS, *CHARTED_TREATMENTS]
     matrix = intervals.flags_on_grid(covered, src.time_grid, [STAY], "treatment", flags)
     return (src.antibiotic_hours().join(matrix, [STAY, "hours_in"])

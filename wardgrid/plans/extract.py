@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from wardgrid.config import DEFAULT, EXIT_POINTS, ExtractConfig
 from wardgrid.operators import cleaning
 from wardgrid.operators.learning import split_by_hash
+from wardgrid.plans import bedside
 from wardgrid.plans.benchmark import SEQ_FEATURES, build_sequences
 from wardgrid.plans.offsets import CANONICAL_VITALS, STAY, OffsetSource
 from wardgrid.plans.timestamped import VITALS, TimestampedSource
@@ -141,16 +142,13 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
     vital = cache.get("vital_raw", _params(root, config), lambda: src.hourly_vital_grid)
     keys = [STAY, "hours_in"]
 
-    def interventions():
-        anti = src.antibiotic_hours()
-        hep = src.order_span_hours()
-        return anti.join(hep, keys)
-
-    inv = cache.get("interventions", _params(root, config), interventions)
+    inv = cache.get("treatments", _params(root, config),
+                    lambda: bedside.offset_treatments(src).join(src.order_span_hours(), keys))
+    cultures = cache.get("cultures", _params(root, config), lambda: bedside.offset_cultures(src))
     static = cache.get("static", _params(root, config), lambda: src.cohort.join(
         src.stay_window.select(STAY, "max_hours"), STAY))
     _check_keys(vital, inv, static, STAY)
-    tables = {"vital": vital, "inv": inv, "static": static}
+    tables = {"vital": vital, "cultures": cultures, "inv": inv, "static": static}
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
         masked = cache.get("vital_masked", _params(root, config, "no_removal"), lambda: src.masked_vital_grid)
@@ -168,7 +166,7 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
     if split:
         splits = cache.get("split", _params(root, config, "seed"), lambda: split_by_hash(src.cohort, STAY,
                                                                                           config.seed))
-        for name in ("vital", "inv", "static"):
+        for name in tables:
             tables[name] = tables[name].join(splits, STAY)
     return _write(output_dir, tables, STAY, split)
 
