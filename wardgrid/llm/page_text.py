@@ -1,6 +1,6 @@
 """Main text of web pages, chosen by the text and punctuation ratios of tag paths.
 
-Blocks of text that share a path of tags from the root are judged together:
+Blocks of text that share a path of tags from the root are weighed together:
 article text is long and full of punctuation for each node of its path, menus
 and notices are not.  The best paths name the element that holds the article.
 """
