@@ -133,20 +133,14 @@ def pool_variables(long_stats: DataFrame, mapping: DataFrame, keys: Sequence[str
 
 
 def drop_conflicts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Drop every key group that holds more than one distinct non-NULL value.
+    """One row for each key whose non-NULL values agree, with that value (NULL if it has none).
 
-    Uses min/max (partial aggregation) and an anti join instead of a window,
-    so a hot group of re-sent copies never lands whole in one task.
+    A key with several different values is dropped.  The rows are read once
+    and combine partially, so a hot group of re-sent copies never lands whole
+    in one task.
     """
-    conflicts = (df.groupBy(*keys)
-                 .agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-                 .filter(F.col("_lo") != F.col("_hi"))
-                 .select(*[F.col(k).alias(f"_c_{k}") for k in keys]))
-    cond = None
-    for k in keys:
-        part = df[k].eqNullSafe(conflicts[f"_c_{k}"])
-        cond = part if cond is None else cond & part
-    return df.join(conflicts, cond, "left_anti")
+    agreed = df.groupBy(*keys).agg(F.min(value).alias(value), F.max(value).alias("_most"))
+    return agreed.filter(F.coalesce(F.col(value) == F.col("_most"), F.lit(True))).drop("_most")
 
 
 def latest_revision(df: DataFrame, keys: Sequence[str], revision: str,

@@ -41,12 +41,16 @@ CHARTED_TREATMENTS = {
 
 
 def specimen_panels(spark: SparkSession, root: str) -> DataFrame:
-    """Blood gas, enzyme, cardiac, white-cell and inflammation values of each specimen drawn during a cohort stay.
+    """Blood gas, enzyme, cardiac, white-cell and inflammation values of each specimen drawn during a cohort stay."""
+    return specimen_values(TimestampedSource(spark, root))
+
+
+def specimen_values(src: TimestampedSource) -> DataFrame:
+    """``specimen_panels`` for a source with its own options and saved stages.
 
     One pass: the specimens of cohort patients are pivoted in a single
     aggregate and turned back into rows, so repeated rows change nothing.
     """
-    src = TimestampedSource(spark, root)
     stays = src.stay_window.select("stay_id", "subject_id", "icu_intime", "icu_outtime")
     events = (src.t("labevents").where(F.col("itemid").isin(list(SPECIMEN_ITEMS.values())) & F.col("specimen_id").isNotNull())
               .join(stays.select("subject_id"), "subject_id", "left_semi"))

@@ -67,7 +67,7 @@ class Benchmark:
         vent = (self.src.intervention_hours(("vent",)).filter(F.col("vent") == 1)
                 .select("stay_id", "hours_in"))
         starts = self.src.stay_window.select("stay_id", "icu_intime")
-        peep = (self.src.chart_lab_extra.filter(F.col("variable").isin(list(PEEP_VARIABLES)))
+        peep = (self.src.extra_values(PEEP_VARIABLES)
                 .select("stay_id", "charttime", "variable", F.col("value_num").alias("value"))
                 .join(starts, "stay_id")
                 .withColumn("hours_in", hour_bucket("icu_intime", "charttime", self.cfg.width_hours)))

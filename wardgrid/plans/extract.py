@@ -3,10 +3,12 @@
 Each run first checks that the tables and columns it reads exist (the report
 is written as ``_source_contract``) and stops before any work if not.
 
-The timestamped dataset has five tables on the same (stay, hour) grid or
+The timestamped dataset has six tables on the same (stay, hour) grid or
 stay set: vital (vital-sign means and counts, later scaled, imputed and
-masked), labs (pooled lab variables, outliers blanked), cultures (last
-culture values and site columns), inv (intervention flags) and static.
+masked), labs (pooled lab variables, outliers blanked), lab_grid (every lab
+variable in long form), cultures (last culture values and site columns), inv
+(intervention flags) and static.  The offset dataset has the same tables
+without labs.
 
 Stages are saved through the stage cache (cohort first), so a stopped run
 resumes from its finished stages.  The exit point decides how far cleaning
@@ -23,13 +25,13 @@ from pyspark.sql import functions as F
 from wardgrid.config import DEFAULT, EXIT_POINTS, ExtractConfig
 from wardgrid.operators import cleaning
 from wardgrid.operators.learning import split_by_hash
-from wardgrid.plans import bedside
+from wardgrid.plans import bedside, features
 from wardgrid.plans.benchmark import SEQ_FEATURES, build_sequences
 from wardgrid.plans.offsets import CANONICAL_VITALS, STAY, OffsetSource
 from wardgrid.plans.timestamped import VITALS, TimestampedSource
-from wardgrid.session import checkpoint_dir
 from wardgrid.sources import sinks
 from wardgrid.sources.contract import require_sources
+from wardgrid.sources.sinks import default_output
 from wardgrid.sources.stage_cache import StageCache
 
 
@@ -37,16 +39,6 @@ class KeySetError(RuntimeError):
     """The vital, intervention and static outputs do not cover the same stays."""
 
 
-def default_output(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run under the cluster's shared checkpoint folder."""
-    import uuid
-
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("pass an output folder or set spark.checkpoint.dir")
-    return f"{base.rstrip('/')}/wardgrid-{name}-{uuid.uuid4().hex[:12]}"
-
-
 def _reached(cfg: ExtractConfig, point: str) -> bool:
     return EXIT_POINTS.index(cfg.exit_point) >= EXIT_POINTS.index(point)
 
@@ -103,7 +95,8 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None =
     _check_keys(vital, inv, static, "stay_id")
     labs = cache.get("labs", _params(root, config, "no_removal"), lambda: src.lab_grid)
     cultures = cache.get("cultures", _params(root, config), lambda: src.culture_grid)
-    tables = {"vital": vital, "inv": inv, "static": static, "labs": labs, "cultures": cultures}
+    lab_grid = cache.get("lab_grid", _params(root, config, "no_removal"), lambda: features.timestamped_labs(src))
+    tables = {"vital": vital, "inv": inv, "static": static, "labs": labs, "lab_grid": lab_grid, "cultures": cultures}
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
         masked = cache.get("vital_masked", _params(root, config, "no_removal"), lambda: src.masked_vital_grid)
@@ -120,7 +113,7 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None =
     if split:
         splits = cache.get("split", _params(root, config, "seed"), lambda: split_by_hash(src.cohort, "stay_id",
                                                                                           config.seed))
-        for name in ("vital", "inv", "static", "labs", "cultures"):
+        for name in ("vital", "inv", "static", "labs", "lab_grid", "cultures"):
             tables[name] = tables[name].join(splits, "stay_id")
     return _write(output_dir, tables, "stay_id", split)
 
@@ -148,7 +141,8 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
     static = cache.get("static", _params(root, config), lambda: src.cohort.join(
         src.stay_window.select(STAY, "max_hours"), STAY))
     _check_keys(vital, inv, static, STAY)
-    tables = {"vital": vital, "cultures": cultures, "inv": inv, "static": static}
+    lab_grid = cache.get("lab_grid", _params(root, config, "no_removal"), lambda: features.offset_labs(src))
+    tables = {"vital": vital, "lab_grid": lab_grid, "cultures": cultures, "inv": inv, "static": static}
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
         masked = cache.get("vital_masked", _params(root, config, "no_removal"), lambda: src.masked_vital_grid)

@@ -188,21 +188,20 @@ class OffsetSource:
         return out.select(STAY, "chartoffset", "entryoffset", *VITAL_COLUMNS)
 
     # ---- labs ------------------------------------------------------------------------
-    def _clean_labs(self, names: list[str], valid: Column) -> DataFrame:
+    def clean_labs(self, names: list[str], valid: Column) -> DataFrame:
         """Conflicts dropped, validity applied, newest revision kept."""
         lab = (self.t("lab").filter(F.col("labname").isin(names))
                .select(STAY, "labname", "labresultoffset", "labresultrevisedoffset", "labresult")
                .join(self.cohort.select(STAY), STAY, "left_semi"))
         lab = readings.drop_conflicts(lab, [STAY, "labname", "labresultoffset", "labresultrevisedoffset"],
-                                      "labresult")
-        lab = lab.filter(valid)
+                                      "labresult").filter(valid)
         return readings.latest_revision(lab, [STAY, "labname", "labresultoffset"], "labresultrevisedoffset",
                                         ["labresult"])
 
     @cached_property
     def labs(self) -> DataFrame:
         names = sorted({n for ns in LAB_NAMES.values() for n in ns})
-        kept = self._clean_labs(names, (F.col("labresult") > 0) & (F.col("labresult") <= 9999))
+        kept = self.clean_labs(names, (F.col("labresult") > 0) & (F.col("labresult") <= 9999))
         kept = kept.filter(F.col("labresultoffset") >= 0).withColumnRenamed("labresultoffset", "chartoffset")
         cols = [F.max(F.when(F.col("labname").isin(list(ns)), F.col("labresult"))).alias(name)
                 for name, ns in LAB_NAMES.items()]
@@ -225,7 +224,7 @@ class OffsetSource:
                     cond = part if cond is None else cond | part
             valid = valid | (this & cond)
         names = [labname for labname, _ in BLOOD_GAS_RULES.values()]
-        kept = self._clean_labs(names, F.coalesce(valid, F.lit(False)))
+        kept = self.clean_labs(names, F.coalesce(valid, F.lit(False)))
         kept = kept.filter(F.col("labresultoffset") >= 0).withColumnRenamed("labresultoffset", "chartoffset")
         cols = []
         for name in BLOOD_GAS_COLUMNS:

@@ -315,7 +315,8 @@ class TimestampedSource:
         codes = list(CHEMISTRY_ITEMS.values())
         le = self.t("labevents").filter(
             F.col("itemid").isin(codes) & F.col("valuenum").isNotNull() & (F.col("valuenum") <= 9999)
-            & ((F.col("valuenum") > 0) | (F.col("itemid") == CHEMISTRY_ITEMS["aniongap"])))
+            & ((F.col("valuenum") > 0) | (F.col("itemid") == CHEMISTRY_ITEMS["aniongap"]))).join(
+            self.stay_window.select("subject_id"), "subject_id", "left_semi")
         spec = le.groupBy("specimen_id").agg(
             F.max("subject_id").alias("subject_id"), F.max("charttime").alias("charttime"),
             *[F.max(F.when(F.col("itemid") == code, F.col("valuenum"))).alias(name)
@@ -331,7 +332,8 @@ class TimestampedSource:
         for var, code in BLOOD_COUNT_ITEMS.items():
             name = F.when(F.col("itemid") == code, F.lit(var)) if name is None else name.when(
                 F.col("itemid") == code, F.lit(var))
-        le = self.t("labevents").filter(F.col("itemid").isin(codes)).withColumn("variable", name)
+        le = (self.t("labevents").filter(F.col("itemid").isin(codes))
+              .join(self.stay_window.select("subject_id"), "subject_id", "left_semi").withColumn("variable", name))
         spec = le.groupBy("specimen_id").agg(F.max("subject_id").alias("subject_id"),
                                              F.max("charttime").alias("charttime"))
         vals = (le.filter(F.col("valuenum").isNotNull()).groupBy("specimen_id", "variable")
@@ -342,9 +344,16 @@ class TimestampedSource:
 
     @cached_property
     def chart_lab_extra(self) -> DataFrame:
+        return self.extra_values()
+
+    def extra_values(self, variables: tuple[str, ...] = ()) -> DataFrame:
+        """Mapped chart and lab items of cohort stays; only the items of ``variables`` are read when given."""
         imap = item_map(self.spark)
-        chart_codes = [r for r in _map_codes() if r >= 200000]
-        lab_codes = [r for r in _map_codes() if r < 200000]
+        if variables:
+            imap = imap.filter(F.col("variable").isin(list(variables)))
+        codes = _map_codes(variables)
+        chart_codes = [r for r in codes if r >= 200000]
+        lab_codes = [r for r in codes if r < 200000]
         win = self.stay_window.select("stay_id", "hadm_id", "icu_intime", "icu_outtime")
         chart = (self.t("chartevents")
                  .filter(F.col("itemid").isin(chart_codes) & F.col("valuenum").isNotNull()
@@ -386,7 +395,8 @@ class TimestampedSource:
             long = (self.blood_count_per_specimen.filter(F.col("value").isNotNull())
                     .select("stay_id", "charttime", "variable", "value").join(starts, "stay_id"))
         else:
-            long = (self.chart_lab_extra.select("stay_id", "charttime", "variable", F.col("value_num").alias("value"))
+            wanted = tuple(v for _, s, v in POOL_SIDES if s == "extra")
+            long = (self.extra_values(wanted).select("stay_id", "charttime", "variable", F.col("value_num").alias("value"))
                     .join(starts, "stay_id"))
         long = long.withColumn("hours_in", hour_bucket("icu_intime", "charttime", w))
         stats = readings.bucket_stats_long(long, ["stay_id", "hours_in"])
@@ -538,8 +548,10 @@ def _codes(rule: Rule) -> tuple[int, ...]:
     return rule.match.codes
 
 
-def _map_codes() -> list[int]:
-    return sorted({int(line.split(",", 1)[0]) for line in catalog.ITEM_MAP_CSV.strip().splitlines()[1:]})
+def _map_codes(variables: tuple[str, ...] = ()) -> list[int]:
+    """Item codes of the item map, or of some of its variables."""
+    rows = (line.split(",", 2) for line in catalog.ITEM_MAP_CSV.strip().splitlines()[1:])
+    return sorted({int(code) for code, variable, _ in rows if not variables or variable in variables})
 
 
 # ---- runnable jobs: (spark, root) -> DataFrame -----------------------------------
