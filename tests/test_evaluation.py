@@ -93,3 +93,18 @@ def test_bootstrap_job_tolerances(spark, sf_small):
             mine = r[high] - r[low]
             theirs = other[model][high] - other[model][low]
             assert abs(mine - theirs) <= 0.25 * theirs
+
+
+def test_bunched_scores_spread_over_slices(spark):
+    from wardgrid.operators.ranking import value_slices
+
+    # 99 of 100 scores lie within 0.001 of each other.
+    scores = [0.5 + i * 1e-8 if i % 100 else i / 50_000 for i in range(50_000)]
+    df = spark.createDataFrame([("m", s) for s in scores], "model string, score double")
+    rows = value_slices(df, ["model"], "score").select("score", "_slice").collect()
+    sizes: dict[int, int] = {}
+    for r in rows:
+        sizes[r["_slice"]] = sizes.get(r["_slice"], 0) + 1
+    assert len(rows) == 50_000 and max(sizes.values()) < 50_000 / 50
+    order = [s for _, s in sorted((r["score"], r["_slice"]) for r in rows)]
+    assert order == sorted(order)

@@ -3,8 +3,8 @@
 Input rows carry group columns (e.g. model), a 0/1 ``label`` and a ``score``.
 Everything starts from per-(group, score) positive and negative counts, which
 combine partially before the shuffle.  Curves need cumulative counts in score
-order; these come from coarse score slices (a small table of slice totals
-gives each slice's offset) plus a window inside each slice, so no group is
+order; these come from slices of the distinct scores (a small table of slice
+totals gives each slice's offset) plus a window inside each slice, so no group is
 ever sorted whole in one task.  Ties enter together, so results never depend
 on row order.
 """
@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-SLICES = 1024
+from wardgrid.operators.ranking import value_slices
+
 # 0.975 quantile of Student's t distribution with 1,000 degrees of freedom.
 T_975_DF1000 = 1.9623390808264074
 
@@ -31,11 +32,6 @@ def score_counts(scored: DataFrame, groups: Sequence[str], label: str = "label",
             .agg(F.sum(y).alias("pos"), F.sum(F.lit(1) - y).alias("neg")))
 
 
-def _slice(score: str, descending: bool) -> Column:
-    s = F.least(F.greatest(F.floor(F.col(score) * SLICES), F.lit(0)), F.lit(SLICES - 1)).cast("int")
-    return F.lit(SLICES - 1) - s if descending else s
-
-
 def cumulative(counts: DataFrame, groups: Sequence[str], score: str = "score",
                descending: bool = False, bounded: bool = False) -> DataFrame:
     """Add ``cum_pos``/``cum_neg``: counts of rows at or before each score in the order.
@@ -47,9 +43,10 @@ def cumulative(counts: DataFrame, groups: Sequence[str], score: str = "score",
     if bounded:
         w = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return counts.withColumn("cum_pos", F.sum("pos").over(w)).withColumn("cum_neg", F.sum("neg").over(w))
-    x = counts.withColumn("_slice", _slice(score, descending))
+    x = value_slices(counts, groups, score)
     totals = x.groupBy(*groups, "_slice").agg(F.sum("pos").alias("_sp"), F.sum("neg").alias("_sn"))
-    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slice_order = F.col("_slice").desc() if descending else F.col("_slice").asc()
+    before = Window.partitionBy(*groups).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_slice",
                             F.coalesce(F.sum("_sp").over(before), F.lit(0)).alias("_op"),
                             F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_on"))

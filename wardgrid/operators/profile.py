@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-QUANTILE_SLICES = 1024
+from wardgrid.operators.ranking import value_slices
+
 TOP_SLICES = 64
 
 
@@ -44,20 +45,14 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str, qs: Se
     """Exact quantiles with linear interpolation at position (n - 1) q, per group.
 
     Values are first reduced to (value, count) pairs; cumulative counts come
-    from value slices (scaled by each group's min and max) plus a window in
-    each slice, so no group is sorted whole in one task.  The handful of
+    from slices of the distinct values plus a window in each slice, so no group is sorted whole in one task.  The handful of
     target ranks per group then meet the cumulative table in a join.
     Output: (groups, q, quantile).
     """
     v = values.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     counts = v.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    stats = counts.groupBy(*groups).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"),
-                                        F.sum("_c").alias("_n"))
-    x = counts.join(stats, list(groups))
-    span = F.col("_hi") - F.col("_lo")
-    sl = F.when(span > 0, F.least(F.floor((F.col(value) - F.col("_lo")) / span * QUANTILE_SLICES),
-                                  F.lit(QUANTILE_SLICES - 1))).otherwise(0).cast("int")
-    x = x.withColumn("_slice", sl)
+    stats = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    x = value_slices(counts, groups, value)
     totals = x.groupBy(*groups, "_slice").agg(F.sum("_c").alias("_st"))
     before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_slice", F.coalesce(F.sum("_st").over(before), F.lit(0)).alias("_off"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 SLICE_BITS = 10
+VALUE_SLICES = 1 << SLICE_BITS
 
 
 def seeded_hash(seed: int, *cols: str) -> Column:
@@ -41,3 +42,20 @@ def exact_rank(df: DataFrame, groups: Sequence[str], order: Column, tiebreak: Se
     if total:
         ranked = ranked.withColumn(total, F.col("_total").cast("long"))
     return ranked.drop("_ord", "_slice", "_offset", "_total")
+
+
+def value_slices(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Add ``_slice``: ordered runs of each group's distinct values, near-equal in length however they bunch.
+
+    Up to 1,023 values picked by their hash cut a group.  The pick depends on
+    the values alone, so every evaluation of the plan finds the same slices.
+    """
+    h = F.xxhash64(value)
+    picks = df.groupBy(*groups, F.pmod(h, F.lit(VALUE_SLICES - 1)).alias("_h")).agg(
+        F.min(F.struct(h.alias("h"), F.col(value).alias("v"))).alias("_pick"))
+    cuts = picks.groupBy(*groups).agg(F.sort_array(F.collect_list("_pick.v")).alias("_cuts"))
+    # Binary search for the number of cuts below the value; places past the last cut give NULL, thus no step.
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(SLICE_BITS))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get(F.col("_cuts"), at + step - 1) < F.col(value), step).otherwise(0))
+    return df.join(cuts, list(groups)).withColumn("_slice", below).drop("_cuts")
