@@ -14,12 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+from wardgrid.sources.tables import path_exists
 
 
 def fingerprint(params: dict) -> str:
@@ -41,7 +36,7 @@ class StageCache:
     def get(self, name: str, params: dict, build: Callable[[], DataFrame]) -> DataFrame:
         """The saved stage when its parameters match, else build, save and read it."""
         path = self.path(name, params)
-        done = _exists(self.spark, f"{path}/_SUCCESS")
+        done = path_exists(self.spark, f"{path}/_SUCCESS")
         if done and not self.force:
             self.log.append((name, path, True))
             return self.spark.read.parquet(path)

@@ -29,15 +29,29 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether Spark's own file system has the table; a path without a scheme is on the default one."""
-    path = table_path(root, name)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _located(spark: SparkSession, path: str):
+    """Spark's own file system for ``path`` and the path on it; without a scheme that is the default one."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    return path_exists(spark, table_path(root, name))
+
+
+def table_version(spark: SparkSession, root: str, name: str) -> tuple[int, int] | None:
+    """Modification time and size of a table, which change when it is rewritten; None if absent."""
+    fs, path = _located(spark, table_path(root, name))
+    if not fs.exists(path):
+        return None
+    return fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()
+
+
 class SourceTables:
     """Named access to the tables under one root folder.
 

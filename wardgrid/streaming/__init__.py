@@ -1,9 +1,7 @@
 """Incremental versions of the hourly vital statistics and the lab revision
 cleaner, as Structured Streaming queries.
 
-Both keep their exact batch meaning while rows arrive late and out of order:
-per-key state lives in Spark's fault-tolerant state store (checkpointed with
-the query), each micro-batch emits the full current value of every key it
-touched, and the sink writes those rows under the batch id, so a replayed
-batch overwrites itself.  The current table is the latest row per key.
+Each micro-batch is reduced to partial results that can be combined in any
+order and is written under its batch id.  Reading combines them by the rules
+of the batch jobs, so late, repeated and unordered rows count as they do there.
 """

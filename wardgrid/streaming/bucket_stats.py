@@ -1,34 +1,23 @@
 """Hourly vital means and counts kept current while chart events stream in.
 
-Valid readings are derived with the same rules as the batch job.  State is
-kept per (stay, hour): for each chart time and vital, the sum and number of
-valid values, bounded by what one hour of one stay can hold.  On each batch
-a touched bucket re-derives its per-time averages and emits (variable, mean
-of per-time averages, number of times).  No watermark drops late rows: a
-reading charted days earlier still lands in its bucket.
+Valid readings are derived with the same rules as the batch job.  A batch adds
+the sum and number of valid values per stay, chart time and vital.  Nothing is
+dropped as late: a reading charted days earlier still lands in its hour.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wardgrid.functions.time import hour_bucket
+from wardgrid.operators.readings import bucket_stats_long
 from wardgrid.plans.timestamped import VITAL_RULES, _codes
-from wardgrid.streaming.upsert import batch_writer, read_latest
+from wardgrid.streaming.batch_log import read_log, start_log
 
-KEYS = ("stay_id", "hours_in", "variable")
-OUTPUT_SCHEMA = "stay_id long, hours_in long, variable string, mean double, count long"
-STATE_SCHEMA = "cells string"
-ROUNDED = {"temperature": 2}
+TIME_KEYS = ("stay_id", "hours_in", "charttime", "variable")
+LOG_SCHEMA = "stay_id long, hours_in long, charttime timestamp_ntz, variable string, total double, n long"
 
 
 def valid_readings(events: DataFrame, stays: DataFrame, width_hours: int = 1) -> DataFrame:
@@ -44,57 +33,25 @@ def valid_readings(events: DataFrame, stays: DataFrame, width_hours: int = 1) ->
                                                 r.output().cast("double").alias("value")))
                      for r in VITAL_RULES])
     return j.select("stay_id", hour_bucket("icu_intime", "charttime", width_hours).alias("hours_in"),
-                    F.col("charttime").cast("string").alias("charttime"),
+                    "charttime",
                     F.explode(F.array_compact(hits)).alias("r")).select(
         "stay_id", "hours_in", "charttime", "r.variable", "r.value")
 
 
-def _round_half_up(x: float, digits: int) -> float:
-    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
-
-
-def _update_bucket(key, batches, state):
-    cells = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        grouped = pdf.groupby(["charttime", "variable"])["value"].agg(["sum", "count"])
-        for (t, var), row in grouped.iterrows():
-            cell = cells.setdefault(f"{t}|{var}", [0.0, 0])
-            cell[0] += float(row["sum"])
-            cell[1] += int(row["count"])
-    state.update((json.dumps(cells),))
-    per_var: dict[str, list[float]] = {}
-    for k, (total, n) in cells.items():
-        var = k.rsplit("|", 1)[1]
-        avg = total / n
-        if var in ROUNDED:
-            avg = _round_half_up(avg, ROUNDED[var])
-        per_var.setdefault(var, []).append(avg)
-    stay_id, hours_in = key
-    rows = [(int(stay_id), int(hours_in), var, sum(v) / len(v), len(v)) for var, v in sorted(per_var.items())]
-    yield pd.DataFrame(rows, columns=["stay_id", "hours_in", "variable", "mean", "count"])
-
-
-def bucket_stats_updates(readings: DataFrame) -> DataFrame:
-    """Current (stay, hour, variable) statistics of every bucket a batch touched."""
-    return readings.groupBy("stay_id", "hours_in").applyInPandasWithState(
-        _update_bucket, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def partial_sums(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*TIME_KEYS).agg(F.sum("value").alias("total"), F.count("value").alias("n"))
 
 
 def start(events: DataFrame, stays: DataFrame, output_dir: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
-    """Run the stream into ``output_dir``; progress and state go to ``checkpoint``."""
-    updates = bucket_stats_updates(valid_readings(events, stays))
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(output_dir)).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    """Run the stream into ``output_dir``; progress goes to ``checkpoint``."""
+    return start_log(valid_readings(events, stays), partial_sums, output_dir, checkpoint, available_now)
 
 
 def current(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The up-to-date hourly statistics."""
-    return read_latest(spark, output_dir, KEYS, OUTPUT_SCHEMA)
-
-
-# The state functions run in Python workers; sending this module by value means
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """The up-to-date hourly statistics: one row per stay, hour and vital."""
+    sums = read_log(spark, output_dir, LOG_SCHEMA).groupBy(*TIME_KEYS).agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n"))
+    mean = F.col("total") / F.col("n")
+    value = F.when(F.col("variable") == "temperature", F.round(mean, 2)).otherwise(mean)
+    return bucket_stats_long(sums.withColumn("value", value), ["stay_id", "hours_in"])

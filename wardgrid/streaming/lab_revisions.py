@@ -1,88 +1,44 @@
 """Newest valid revision of each offset-source lab result, kept current as
 revisions stream in.
 
-State per (stay, lab name, result offset): for every revision time, the set
-of distinct non-NULL results seen (re-sent copies add nothing, so the state is
-bounded by the distinct revisions of one result).  A revision holding more
-than one distinct value is void; of the others, those inside the valid range
-compete and the newest revision wins (a NULL revision time ranks last).  A
-later conflicting row can void the current winner; the key then falls back
-to an older revision or is deleted.
+A batch adds the smallest and largest value of each revision it touched.  A
+revision with two different values is void; of the others, those inside the
+valid range compete and the newest wins (a NULL revision time ranks last).  A
+later conflicting row can thus void the current winner, and the result falls
+back to an older revision or disappears.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from wardgrid.operators.readings import latest_revision
 from wardgrid.plans.offsets import LAB_NAMES
-from wardgrid.streaming.upsert import batch_writer, read_latest
+from wardgrid.streaming.batch_log import read_log, start_log
 
 KEYS = ("patientunitstayid", "labname", "labresultoffset")
-OUTPUT_SCHEMA = ("patientunitstayid long, labname string, labresultoffset long, labresultrevisedoffset long, "
-                 "labresult double, deleted boolean")
-RESULT_SCHEMA = ("patientunitstayid long, labname string, labresultoffset long, labresultrevisedoffset long, "
-                 "labresult double")
-STATE_SCHEMA = "revisions string"
+REVISION = "labresultrevisedoffset"
+LOG_SCHEMA = ("patientunitstayid long, labname string, labresultoffset long, labresultrevisedoffset long, "
+              "least double, most double")
 LOW, HIGH = 0.0, 9999.0
 
 
-def _winner(revisions: dict[str, list[float]]):
-    best = None
-    for rev, values in revisions.items():
-        if len(values) != 1 or not (LOW < values[0] <= HIGH):
-            continue
-        order = (0, 0) if rev == "null" else (1, int(rev))
-        if best is None or order > best[0]:
-            best = (order, None if rev == "null" else int(rev), values[0])
-    return best
-
-
-def _update_result(key, batches, state):
-    revisions = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for rev, value in zip(pdf["labresultrevisedoffset"], pdf["labresult"]):
-            slot = revisions.setdefault("null" if pd.isna(rev) else str(int(rev)), [])
-            if not pd.isna(value) and float(value) not in slot:
-                slot.append(float(value))
-    state.update((json.dumps(revisions),))
-    stay, name, offset = key
-    best = _winner(revisions)
-    if best is None:
-        row = (int(stay), name, int(offset), None, None, True)
-    else:
-        row = (int(stay), name, int(offset), best[1], best[2], False)
-    out = pd.DataFrame([row], columns=["patientunitstayid", "labname", "labresultoffset", "labresultrevisedoffset",
-                                       "labresult", "deleted"])
-    yield out.astype({"labresultrevisedoffset": "Int64"})
-
-
-def revision_updates(lab: DataFrame) -> DataFrame:
-    names = sorted({n for ns in LAB_NAMES.values() for n in ns})
-    rows = lab.filter(F.col("labname").isin(names) & F.col("labresultoffset").isNotNull()).select(
-        *KEYS, "labresultrevisedoffset", "labresult")
-    return rows.groupBy(*KEYS).applyInPandasWithState(
-        _update_result, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def revision_ranges(lab: DataFrame) -> DataFrame:
+    return lab.groupBy(*KEYS, REVISION).agg(F.min("labresult").alias("least"), F.max("labresult").alias("most"))
 
 
 def start(lab: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = (revision_updates(lab).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(output_dir)).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    """Run the stream into ``output_dir``; progress goes to ``checkpoint``."""
+    names = sorted({n for ns in LAB_NAMES.values() for n in ns})
+    rows = lab.filter(F.col("labname").isin(names) & F.col("labresultoffset").isNotNull())
+    return start_log(rows.select(*KEYS, REVISION, "labresult"), revision_ranges, output_dir, checkpoint, available_now)
 
 
 def current(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_latest(spark, output_dir, KEYS, RESULT_SCHEMA)
-
-
-# The state functions run in Python workers; sending this module by value means
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """One row per result that has a valid revision, with the newest one."""
+    ranges = read_log(spark, output_dir, LOG_SCHEMA).groupBy(*KEYS, REVISION).agg(
+        F.min("least").alias("labresult"), F.max("most").alias("most"))
+    agreed = ranges.filter((F.col("labresult") == F.col("most")) & (F.col("most") > LOW) & (F.col("most") <= HIGH))
+    return latest_revision(agreed, KEYS, REVISION, ["labresult"])
