@@ -54,14 +54,10 @@ def main(argv: list[str] | None = None) -> None:
         report.show(truncate=False)
     elif args.command == "benchmark":
         from wardgrid.plans import benchmark
-        from wardgrid.sources.sinks import write_report
 
-        out = args.out.rstrip("/")
-        results, preds = benchmark.run_benchmark_tables(spark, args.data, model_dir=f"{out}/models")
-        write_report(results, f"{out}/results")
-        write_report(preds, f"{out}/predictions")
-        write_report(benchmark.class_balance(spark, args.data), f"{out}/class_balance")
-        write_report(benchmark.prediction_frame(spark, args.data, preds), f"{out}/prediction_table")
+        benchmark.run_benchmark(spark, args.data, args.out).show(truncate=False)
+        benchmark.class_balance(spark, args.data, args.out)
+        benchmark.prediction_table(spark, args.data, args.out)
     else:
         from wardgrid.plans import profiling
         from wardgrid.sources.sinks import write_report

@@ -35,10 +35,14 @@ def split_by_hash(ids: DataFrame, key: str, seed: int) -> DataFrame:
     return ranked.select(key, split.alias("split"))
 
 
+def fold_ranks(rows: DataFrame, groups: Sequence[str], key: str, seed: int) -> DataFrame:
+    """Hash rank ``fold_rank`` within each group; its remainder by k is the fold of k folds."""
+    return exact_rank(rows.select(*groups, key), list(groups), seeded_hash(seed, key), [key], rank="fold_rank")
+
+
 def assign_folds(rows: DataFrame, groups: Sequence[str], key: str, k: int, seed: int) -> DataFrame:
     """Fold = hash rank mod k within each group: sizes differ by at most one."""
-    ranked = exact_rank(rows.select(*groups, key), list(groups), seeded_hash(seed, key), [key])
-    return ranked.select(*groups, key, (F.col("rank") % k).cast("int").alias("fold"))
+    return fold_ranks(rows, groups, key, seed).select(*groups, key, (F.col("fold_rank") % k).cast("int").alias("fold"))
 
 
 def onset_label(onsets: DataFrame, stays: DataFrame, key: str, thresh: int, gap: int) -> DataFrame:

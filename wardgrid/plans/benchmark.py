@@ -8,15 +8,19 @@ a task's feature vector is the first ``thresh`` hours, feature-major.
 
 Models are Spark ML logistic regression and random forests with balanced
 class weights.  The feature table is checkpointed before the many fits, so
-each fit reads it instead of recomputing the extraction.
+each fit reads it instead of recomputing the extraction.  Fitted models are
+saved, and reports about them load them while the source tables are unchanged.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wardgrid.config import DEFAULT, ExtractConfig
 from wardgrid.functions.time import hour_bucket
@@ -25,29 +29,65 @@ from wardgrid.operators.readings import bucket_stats_long
 from wardgrid.plans.timestamped import (INTERVENTIONS, PEEP_UPPER, PEEP_VARIABLES, SHOCK_DRUGS, VITALS,
                                         TimestampedSource)
 from wardgrid.session import checkpoint_dir
+from wardgrid.sources.sinks import write_report
 from wardgrid.sources.stage_cache import fingerprint
+from wardgrid.sources.tables import TIMESTAMPED_TABLES, path_exists, table_version
 
 GAP = 4
 TASKS = (("mortality_24", "mortality", 24), ("arf_2", "arf", 2), ("arf_6", "arf", 6),
          ("shock_2", "shock", 2), ("shock_6", "shock", 6))
 SEQ_FEATURES = (*VITALS, *[f"{v}_mask" for v in VITALS], *INTERVENTIONS)
 MODELS = ("lr", "rf")
+SAVED_AS = {"lr": LogisticRegressionModel, "rf": RandomForestClassificationModel}
 FOLDS = 5
 FOLD_SEED = 42
 RESAMPLE_SEED = 11
 
 
+@dataclass
+class Fitted:
+    """A fitted model, or the constant score of training rows that lack a second class."""
+
+    model: LogisticRegressionModel | RandomForestClassificationModel | None
+    constant: float = 0.5
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the positive-class probability ``prob`` in place of their features."""
+        if self.model is None:
+            return rows.select("task", "stay_id", "split", "label", F.lit(self.constant).alias("prob"))
+        pred = self.model.transform(rows)
+        return pred.select("task", "stay_id", "split", "label", learning.positive_probability(pred).alias("prob"))
+
+
 class Benchmark:
-    """Labels, sequences and models for one timestamped-source table root."""
+    """Labels, sequences and models for one timestamped-source table root.
+
+    Models and reports go to ``output_dir``; without it, to a folder of the
+    shared checkpoint folder that belongs to these tables and options alone.
+    """
 
     def __init__(self, spark: SparkSession, root: str, config: ExtractConfig = DEFAULT,
-                 model_dir: str | None = None):
+                 output_dir: str | None = None):
         self.spark = spark
+        self.root = root
         self.src = TimestampedSource(spark, root, config)
         self.cfg = config
-        base = model_dir or checkpoint_dir(spark)
-        # Models of one data folder never overwrite those of another.
-        self.model_dir = model_dir or (f"{base.rstrip('/')}/wardgrid-models/{fingerprint({'root': root})}" if base else None)
+        self._output_dir = output_dir
+
+    @cached_property
+    def output_dir(self) -> str:
+        if self._output_dir:
+            return self._output_dir.rstrip("/")
+        base = checkpoint_dir(self.spark)
+        if not base:
+            raise ValueError("pass an output folder or set spark.checkpoint.dir")
+        return f"{base.rstrip('/')}/wardgrid-benchmark/{fingerprint({'root': self.root, 'config': asdict(self.cfg)})}"
+
+    @cached_property
+    def model_dir(self) -> str:
+        """The models of these very tables: changed tables get a new folder."""
+        versions = [table_version(self.spark, self.root, name) for name in TIMESTAMPED_TABLES]
+        return f"{self.output_dir}/models/{fingerprint({'tables': versions, 'features': SEQ_FEATURES, 'config': asdict(self.cfg)})}"
 
     # ---- splits and labels ---------------------------------------------------------
     @cached_property
@@ -136,13 +176,15 @@ class Benchmark:
     @cached_property
     def flat(self) -> DataFrame:
         """(task, stay_id, split, label, features): first thresh hours, feature-major."""
-        rows = self.task_rows().join(self.sequences.select("stay_id", "seq"), "stay_id")
+        window = self.hourly_features.filter(F.col("hours_in") < max(thresh for _, _, thresh in TASKS))
+        starts = build_sequences(window, self.stays.join(self.split, "stay_id"))
+        rows = self.task_rows().join(starts.select("stay_id", "seq"), "stay_id")
         feats = F.flatten(F.transform("seq", lambda a: F.slice(a, 1, F.col("thresh")))).cast("array<double>")
         return rows.select("task", "stay_id", "split", "label", feats.alias("features"))
 
     def pad(self) -> DataFrame:
         seqs = self.sequences
-        longest = seqs.agg(F.max("n_hours")).first()[0] or 0
+        longest = int(self.stays.agg(F.max("n_hours")).first()[0] or 0)
         pad = F.col("n_hours")
         padded = F.transform("seq", lambda a: F.concat(a, F.array_repeat(F.lit(-3.0).cast("float"),
                                                                           F.lit(longest) - pad)))
@@ -152,60 +194,82 @@ class Benchmark:
     # ---- models ----------------------------------------------------------------------
     @cached_property
     def training_table(self) -> DataFrame:
-        """The flattened features, cut from their lineage before the fits."""
-        return learning.materialize(self.flat.select("task", "stay_id", "split", "label", learning.to_vector()))
+        """The flattened features, cut from their lineage before the fits.
 
-    def _weighted(self, rows: DataFrame) -> DataFrame:
-        w = learning.class_weights(rows, ["task"]).select("task", "label", "weight")
-        return rows.join(F.broadcast(w), ["task", "label"])
+        ``fold_rank`` of train and dev rows gives the fold for any number of folds.
+        """
+        ranks = learning.fold_ranks(self._fold_rows(), ["task"], "stay_id", FOLD_SEED)
+        rows = self.flat.select("task", "stay_id", "split", "label", learning.to_vector())
+        return learning.materialize(rows.join(ranks, ["task", "stay_id"], "left"))
 
-    def _fit_score(self, model: str, train: DataFrame, score: DataFrame, **params):
-        """Fit one model on ``train`` and score ``score``; constant scores if one class."""
+    def fit(self, model: str, train: DataFrame, **params) -> Fitted:
+        """One class-balanced model of ``train``, which holds the rows of one task."""
         counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-        n = sum(counts.values())
         if len(counts) < 2:
-            const = float(next(iter(counts))) if counts else 0.5
-            return None, score.select("task", "stay_id", "label", F.lit(const).alias("prob"))
-        weighted = self._weighted(train)
-        est = (learning.logistic("weight", n, params.get("c", 1.0), params.get("l1_ratio", 0.0)) if model == "lr"
-               else learning.forest("weight", **{k: v for k, v in params.items() if k not in ("c", "l1_ratio")}))
-        fitted = est.fit(weighted)
-        pred = fitted.transform(score)
-        return fitted, pred.select("task", "stay_id", "label", learning.positive_probability(pred).alias("prob"))
-
-    def _save(self, fitted, name: str) -> None:
-        if fitted is not None and self.model_dir:
-            fitted.write().overwrite().save(f"{self.model_dir}/{name}")
-
-    def fit_task(self, task: str, model: str, save_as: str | None = None, **params):
-        data = self.training_table.filter(F.col("task") == task)
-        train = data.filter(F.col("split").isin("train", "dev"))
-        test = data.filter(F.col("split") == "test")
-        fitted, pred = self._fit_score(model, train, test, **params)
-        self._save(fitted, save_as or f"{model}_{task}")
-        return fitted, pred
+            return Fitted(None, float(next(iter(counts), 0.5)))
+        weights = learning.class_weights(train, ["task"]).select("task", "label", "weight")
+        est = (learning.logistic("weight", sum(counts.values()), **params) if model == "lr"
+               else learning.forest("weight", **params))
+        return Fitted(est.fit(train.join(F.broadcast(weights), ["task", "label"])))
+
+    def fit_task(self, task: str, model: str, save_as: str | None = None, **params) -> Fitted:
+        """Fit on the task's train and dev rows and save the model."""
+        fitted = self.fit(model, self.training_rows(task), **params)
+        if fitted.model is not None:
+            fitted.model.write().overwrite().save(f"{self.model_dir}/{save_as or f'{model}_{task}'}")
+        return fitted
+
+    def saved_or_fitted(self, task: str, model: str) -> Fitted:
+        """The saved model of a task; fitted and saved first if there is none."""
+        path = f"{self.model_dir}/{model}_{task}"
+        # The data folder is written last, so its marker tells that the model is whole.
+        if path_exists(self.spark, f"{path}/data/_SUCCESS"):
+            return Fitted(SAVED_AS[model].load(path))
+        return self.fit_task(task, model)
+
+    def training_rows(self, task: str) -> DataFrame:
+        return self.training_table.filter((F.col("task") == task) & F.col("split").isin("train", "dev"))
+
+    def test_rows(self, task: str) -> DataFrame:
+        return self.training_table.filter((F.col("task") == task) & (F.col("split") == "test"))
+
+    def predictions(self) -> DataFrame:
+        """(task, stay_id, split, label, prob, model) of every test row under the saved models."""
+        self.training_table.count()
+        pairs = [(task, model) for task, _, _ in TASKS for model in MODELS]
+        fitted = learning.run_concurrently(lambda pair: self.saved_or_fitted(*pair), pairs, workers=4)
+        out = None
+        for (task, model), f in zip(pairs, fitted):
+            part = f.score(self.test_rows(task)).withColumn("model", F.lit(model))
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    def _fold_rows(self) -> DataFrame:
+        return self.task_rows().filter(F.col("split").isin("train", "dev")).select("task", "stay_id", "label")
 
     def folds(self, stratified: bool = False) -> DataFrame:
-        rows = self.task_rows().filter(F.col("split").isin("train", "dev")).select("task", "stay_id", "label")
         groups = ["task", "label"] if stratified else ["task"]
-        return learning.assign_folds(rows, groups, "stay_id", FOLDS, FOLD_SEED).select("task", "stay_id", "fold")
+        return learning.assign_folds(self._fold_rows(), groups, "stay_id", FOLDS, FOLD_SEED).select(
+            "task", "stay_id", "fold")
 
     def cross_validate(self, task: str, model: str, k: int = FOLDS, **params) -> list[float | None]:
-        data = self.training_table.filter((F.col("task") == task) & F.col("split").isin("train", "dev"))
-        rows = data.select("task", "stay_id", "label")
-        folds = learning.assign_folds(rows, ["task"], "stay_id", k, FOLD_SEED)
-        data = data.join(folds.select("stay_id", "fold"), "stay_id")
-        data = learning.materialize(data)
+        """ROC area of each fold under a model of the others."""
+        data = self.training_rows(task)
+        fold = F.col("fold_rank") % k
 
         def one_fold(f):
-            _, pred = self._fit_score(model, data.filter(F.col("fold") != f), data.filter(F.col("fold") == f),
-                                      **params)
-            r = metrics.auroc(pred.withColumnRenamed("prob", "score"), ["task"]).collect()
-            return r[0]["auc"] if r else None
+            pred = self.fit(model, data.filter(fold != f), **params).score(data.filter(fold == f))
+            return _auc(pred)
 
         return learning.run_concurrently(one_fold, range(k))
 
 
+def _auc(pred: DataFrame) -> float | None:
+    """ROC area of one task's scored rows."""
+    rows = metrics.auroc(pred.withColumnRenamed("prob", "score"), ["task"]).collect()
+    return rows[0]["auc"] if rows else None
+
+
 def build_sequences(hourly: DataFrame, stays: DataFrame, features=SEQ_FEATURES) -> DataFrame:
     """Per stay, one hour-ordered series per feature.
 
@@ -290,36 +354,35 @@ def kfold_assign(spark: SparkSession, root: str) -> DataFrame:
     return Benchmark(spark, root).folds()
 
 
-def train_logistic(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+def train_logistic(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Class-balanced L2 logistic regression per task; coefficients, position -1 the intercept.
 
     A task whose rows are all of one class has no model to fit: its
     coefficients are 0 and its intercept is NULL.
     """
-    b = Benchmark(spark, root, model_dir=model_dir)
+    b = Benchmark(spark, root, output_dir=output_dir)
     rows = []
     for task, _, thresh in TASKS:
-        fitted, _ = b.fit_task(task, "lr")
-        coef = fitted.coefficients.toArray().tolist() if fitted else [0.0] * (len(SEQ_FEATURES) * thresh)
-        rows += [(task, i, float(c)) for i, c in enumerate(coef)] + [(task, -1, float(fitted.intercept) if fitted else None)]
+        model = b.fit_task(task, "lr").model
+        coef = model.coefficients.toArray().tolist() if model else [0.0] * (len(SEQ_FEATURES) * thresh)
+        rows += [(task, i, float(c)) for i, c in enumerate(coef)] + [(task, -1, float(model.intercept) if model else None)]
     return spark.createDataFrame(rows, "task string, position int, coef double")
 
 
-def train_forest(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+def train_forest(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Class-balanced 100-tree random forest per task, with its test ROC area."""
-    b = Benchmark(spark, root, model_dir=model_dir)
+    b = Benchmark(spark, root, output_dir=output_dir)
     out = []
     for task, _, _ in TASKS:
-        _, pred = b.fit_task(task, "rf")
-        n_train = b.training_table.filter((F.col("task") == task) & F.col("split").isin("train", "dev")).count()
-        r = metrics.auroc(pred.withColumnRenamed("prob", "score"), ["task"]).collect()
-        out.append((task, n_train, 100, r[0]["auc"] if r else None))
+        fitted = b.fit_task(task, "rf")
+        out.append((task, b.training_rows(task).count(), 100, _auc(fitted.score(b.test_rows(task)))))
     return spark.createDataFrame(out, "task string, n_train long, n_trees int, test_auc double")
 
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold ROC area per task and model, with mean and population std."""
     b = Benchmark(spark, root)
+    b.training_table.count()
 
     def one(pair):
         task, model = pair
@@ -332,124 +395,91 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
                                        "cv_auc_std double")
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Importance per feature summed over the window's hours, ranked per task and model; 0 where a task has one class only."""
-    b = Benchmark(spark, root)
+def feature_importance(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Importance per feature summed over the window's hours, ranked per task and model.
+
+    Reads the saved models and fits only those that are missing.  All features
+    count 0 where a task has one class only.
+    """
+    b = Benchmark(spark, root, output_dir=output_dir)
     rows = []
     for task, _, thresh in TASKS:
-        for model in MODELS:
-            fitted, _ = b.fit_task(task, model)
-            if fitted is None:
+        for name in MODELS:
+            model = b.saved_or_fitted(task, name).model
+            if model is None:
                 vals = [0.0] * (len(SEQ_FEATURES) * thresh)
-            elif model == "lr":
-                vals = [abs(c) for c in fitted.coefficients.toArray()]
+            elif name == "lr":
+                vals = [abs(c) for c in model.coefficients.toArray()]
             else:
-                vals = fitted.featureImportances.toArray().tolist()
-            for i, name in enumerate(SEQ_FEATURES):
-                rows.append((task, model, i, name, float(sum(vals[i * thresh:(i + 1) * thresh]))))
-    df = spark.createDataFrame(rows, "task string, model string, position int, feature string, importance double")
-    from pyspark.sql.window import Window
+                vals = model.featureImportances.toArray().tolist()
+            for i, feature in enumerate(SEQ_FEATURES):
+                rows.append((task, name, feature, float(sum(vals[i * thresh:(i + 1) * thresh]))))
+    df = spark.createDataFrame(rows, "task string, model string, feature string, importance double")
     w = Window.partitionBy("task", "model").orderBy(F.col("importance").desc(), F.col("feature"))
-    return df.select("task", "model", "feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
-
-
-def class_balance(spark: SparkSession, root: str) -> DataFrame:
-    """Total, positive, negative and percent positive per task."""
-    rows = Benchmark(spark, root).task_rows()
-    agg = rows.groupBy("task").agg(F.count(F.lit(1)).alias("n_total"), F.sum("label").alias("n_pos"))
-    out = agg.select("task", F.col("n_total").cast("long"), F.col("n_pos").cast("long"),
-                      (F.col("n_total") - F.col("n_pos")).cast("long").alias("n_neg"),
-                      F.round(100.0 * F.col("n_pos") / F.col("n_total"), 2).alias("pct_pos"))
-    if checkpoint_dir(spark):
-        from wardgrid.sources.sinks import write_report
-
-        write_report(out, f"{checkpoint_dir(spark).rstrip('/')}/wardgrid-benchmark/class_balance")
+    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def class_balance(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Total, positive, negative and percent positive per task; also written as CSV."""
+    b = Benchmark(spark, root, output_dir=output_dir)
+    agg = b.task_rows().groupBy("task").agg(F.count(F.lit(1)).alias("n_total"), F.sum("label").alias("n_pos"))
+    out = learning.materialize(agg.select(
+        "task", F.col("n_total").cast("long"), F.col("n_pos").cast("long"),
+        (F.col("n_total") - F.col("n_pos")).cast("long").alias("n_neg"),
+        F.round(100.0 * F.col("n_pos") / F.col("n_total"), 2).alias("pct_pos")))
+    write_report(out, f"{b.output_dir}/class_balance")
     return out
 
 
-def run_benchmark_tables(spark: SparkSession, root: str, model_dir: str | None = None):
-    """Results (task, model, test and CV metrics) and per-stay test predictions."""
-    b = Benchmark(spark, root, model_dir=model_dir)
+def run_benchmark(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Five tasks by two class-balanced models: test and cross-validated metrics.
+
+    Models, the results table and the per-stay test predictions are written
+    under ``output_dir`` (default: a folder in the session's checkpoint folder).
+    """
+    b = Benchmark(spark, root, output_dir=output_dir)
     b.training_table.count()
 
     def one(pair):
         task, model = pair
-        _, pred = b.fit_task(task, model)
-        pred = learning.materialize(pred.withColumn("model", F.lit(model)))
-        scored = pred.withColumnRenamed("prob", "score")
-        auc = metrics.auroc(scored, ["task"]).collect()
-        ap = metrics.average_precision(scored, ["task"]).collect()
-        n_test = pred.count()
-        n_pos = pred.agg(F.sum("label")).first()[0] or 0
-        mean, std = _cv_stats(b.cross_validate(task, model))
-        return pred, (task, model, n_test, int(n_pos), auc[0]["auc"] if auc else None,
-                      ap[0]["ap"] if ap else None, mean, std)
+        pred = learning.materialize(b.fit_task(task, model).score(b.test_rows(task)).withColumn("model", F.lit(model)))
+        ap = metrics.average_precision(pred.withColumnRenamed("prob", "score"), ["task"]).collect()
+        n_test, n_pos = pred.agg(F.count(F.lit(1)), F.sum("label")).first()
+        return pred, (task, model, n_test, int(n_pos or 0), _auc(pred), ap[0]["ap"] if ap else None,
+                      *_cv_stats(b.cross_validate(task, model)))
 
     done = learning.run_concurrently(one, [(t, m) for t, _, _ in TASKS for m in MODELS], workers=4)
-    preds = [d[0] for d in done]
-    results = [d[1] for d in done]
-    res = spark.createDataFrame(results, "task string, model string, n_test long, n_pos_test long, "
-                                         "test_auc double, test_ap double, cv_auc_mean double, cv_auc_std double")
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    return res, allp
-
-
-def run_benchmark(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Five tasks by two class-balanced models: test and cross-validated metrics.
-
-    Models, the results table and the per-stay test predictions are written
-    under ``output_dir`` (default: a folder in the session's checkpoint
-    folder, when one is set).
-    """
-    from wardgrid.sources.sinks import write_report
-
-    base = output_dir or (f"{checkpoint_dir(spark).rstrip('/')}/wardgrid-benchmark" if checkpoint_dir(spark)
-                          else None)
-    results, preds = run_benchmark_tables(spark, root, model_dir=f"{base}/models" if base else None)
-    if base:
-        write_report(results, f"{base}/results")
-        write_report(preds, f"{base}/predictions")
+    results = spark.createDataFrame([row for _, row in done],
+                                    "task string, model string, n_test long, n_pos_test long, test_auc double, "
+                                    "test_ap double, cv_auc_mean double, cv_auc_std double")
+    preds = done[0][0]
+    for pred, _ in done[1:]:
+        preds = preds.unionByName(pred)
+    write_report(results, f"{b.output_dir}/results")
+    write_report(preds, f"{b.output_dir}/predictions", one_file=False)
     return results
 
 
 def prediction_table(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Every test-split stay with demographics and per-task labels and probabilities.
 
-    The table is also written as CSV under ``output_dir`` (default: a folder
-    in the session's checkpoint folder, when one is set).
+    The probabilities are those of the saved models; missing ones are fitted
+    first.  The table is also written as CSV under ``output_dir`` (default: a
+    folder in the session's checkpoint folder).
     """
-    out = prediction_frame(spark, root)
-    base = output_dir or (f"{checkpoint_dir(spark).rstrip('/')}/wardgrid-benchmark" if checkpoint_dir(spark)
-                          else None)
-    if base:
-        from wardgrid.sources.sinks import write_report
-
-        write_report(out, f"{base}/prediction_table")
-    return out
-
-
-def prediction_frame(spark: SparkSession, root: str, preds: DataFrame | None = None) -> DataFrame:
-    """The prediction table from per-stay test predictions (fitted here when not given)."""
-    b = Benchmark(spark, root)
-    if preds is None:
-        _, preds = run_benchmark_tables(spark, root)
+    b = Benchmark(spark, root, output_dir=output_dir)
     test = b.split.filter(F.col("split") == "test").select("stay_id")
     demo = b.src.cohort.select("stay_id", "subject_id", "age", "gender", "race")
-    labels = b.task_rows().select("task", "stay_id", "label")
-    base = test.join(demo, "stay_id", "left")
     cols = []
     for task, _, _ in TASKS:
-        cols.append(F.max(F.when(F.col("task") == task, F.col("label"))).cast("int").alias(f"{task}_label"))
-        for model in MODELS:
-            cols.append(F.max(F.when((F.col("task") == task) & (F.col("model") == model), F.col("prob")))
-                        .alias(f"{task}_{model}"))
-    both = labels.join(preds.select("task", "stay_id", "model", "prob"), ["task", "stay_id"], "left")
-    wide = both.groupBy("stay_id").agg(*cols)
-    return base.join(wide, "stay_id", "left").select(
-        "stay_id", "subject_id", "age", "gender", "race",
-        *[c for task, _, _ in TASKS for c in (f"{task}_label", f"{task}_lr", f"{task}_rf")])
+        mine = F.col("task") == task
+        cols.append(F.max(F.when(mine, F.col("label"))).cast("int").alias(f"{task}_label"))
+        cols += [F.max(F.when(mine & (F.col("model") == m), F.col("prob"))).alias(f"{task}_{m}") for m in MODELS]
+    wide = b.predictions().groupBy("stay_id").agg(*cols)
+    out = learning.materialize(test.join(demo, "stay_id", "left").join(wide, "stay_id", "left").select(
+        "stay_id", "subject_id", "age", "gender", "race", *[c for c in wide.columns if c != "stay_id"]))
+    write_report(out, f"{b.output_dir}/prediction_table", one_file=False)
+    return out
 
 
 TUNE_TRIALS = 15
@@ -477,11 +507,11 @@ def _draw_settings(model: str, trials: int, seed: int) -> list[dict]:
     return out
 
 
-def tune_model(spark: SparkSession, root: str, task: str = "mortality_24", model_dir: str | None = None) -> DataFrame:
+def tune_model(spark: SparkSession, root: str, task: str = "mortality_24", output_dir: str | None = None) -> DataFrame:
     """Best of 15 seeded settings per model by cross-validated ROC area, refitted on train+dev."""
     import json
 
-    b = Benchmark(spark, root, model_dir=model_dir)
+    b = Benchmark(spark, root, output_dir=output_dir)
     b.training_table.count()
     jobs = [(m, i + 1, s) for m in MODELS for i, s in enumerate(_draw_settings(m, TUNE_TRIALS, TUNE_SEED))]
 
@@ -549,19 +579,16 @@ def cross_source_eval(spark: SparkSession, root: str) -> DataFrame:
     other = learning.materialize(off_rows.join(off_feat, "stay_id").select(
         F.lit("mortality_24").alias("task"), "stay_id", "split", "label", learning.to_vector()))
     b = Benchmark(spark, root)
-    train = train_src.filter(F.col("split").isin("train", "dev"))
     results = []
     for model in MODELS:
-        _, own = b._fit_score(model, train, train_src.filter(F.col("split") == "test"))
-        base = metrics.auroc(own.withColumnRenamed("prob", "score"), ["task"]).collect()
-        base_auc = base[0]["auc"] if base else None
+        fitted = b.fit(model, train_src.filter(F.col("split").isin("train", "dev")))
+        own = _auc(fitted.score(train_src.filter(F.col("split") == "test")))
+        scored = fitted.score(other).withColumnRenamed("prob", "score").withColumn(
+            "split", F.explode(F.array("split", F.lit("all"))))
+        found = {r["split"]: r for r in metrics.auroc(scored, ["split"]).collect()}
         for split in ("train", "dev", "test", "all"):
-            target = other if split == "all" else other.filter(F.col("split") == split)
-            _, pred = b._fit_score(model, train, target)
-            r = metrics.auroc(pred.withColumnRenamed("prob", "score"), ["task"]).collect()
-            auc = r[0]["auc"] if r else None
-            n = r[0]["n"] if r else 0
-            delta = None if auc is None or base_auc is None else auc - base_auc
-            results.append((model, split, int(n), base_auc, auc, delta))
+            n, auc = (found[split]["n"], found[split]["auc"]) if split in found else (0, None)
+            change = None if auc is None or own is None else auc - own
+            results.append((model, split, n, own, auc, change))
     return spark.createDataFrame(results, "model string, scored_split string, n long, source_test_auc double, "
                                           "other_source_auc double, auc_change double")

@@ -41,10 +41,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """A small report as CSV (with header) or JSON lines, in one file."""
-    out = df.coalesce(1).write.mode("overwrite")
+def write_report(df: DataFrame, path: str, fmt: str = "csv", one_file: bool = True) -> None:
+    """A report as CSV (with header) or JSON lines; ``one_file`` suits small ones only."""
+    out = (df.coalesce(1) if one_file else df).write.mode("overwrite")
     if fmt == "csv":
-        out.option("header", "true").csv(path)
+        # Spaces around values are part of them.
+        out.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
     else:
         out.json(path)
