@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from wardgrid.operators import learning
 from wardgrid.plans import benchmark
-from wardgrid.plans.benchmark import MODELS, SEQ_FEATURES, TASKS, Benchmark, Fitted
+from wardgrid.plans.benchmark import MODELS, SEQ_FEATURES, Benchmark, Fitted
 
 N = 60
+TASKS = [task for task in benchmark.TASKS if task[0] in ("mortality_24", "arf_2", "shock_6")]
 
 
 @pytest.fixture()
@@ -26,6 +27,7 @@ def made_up(spark, monkeypatch):
             rows.append((task, stay, split, label, [float(v) for v in x]))
     flat = spark.createDataFrame(
         rows, "task string, stay_id long, split string, label int, features array<double>").persist()
+    monkeypatch.setattr(benchmark, "TASKS", TASKS)
     monkeypatch.setattr(Benchmark, "flat", flat)
     monkeypatch.setattr(Benchmark, "task_rows", lambda self: flat.drop("features"))
     monkeypatch.setattr(Benchmark, "split", flat.select("stay_id", "split").distinct())
@@ -114,7 +116,7 @@ def test_cross_validation_uses_the_assigned_folds(spark, made_up, monkeypatch):
 
     monkeypatch.setattr(Benchmark, "fit", fit)
     rows = benchmark.cross_validate(spark, "unused").collect()
-    assert len(rows) == 10 and all(len(r.fold_auc) == 5 for r in rows)
+    assert len(rows) == len(TASKS) * len(MODELS) and all(len(r.fold_auc) == 5 for r in rows)
     assert {r.cv_auc_mean for r in rows if r.task != "shock_6"} == {0.5}
     folds = benchmark.kfold_assign(spark, "unused").collect()
     for task, _, _ in TASKS:
@@ -137,3 +139,17 @@ def test_sequences_hold_the_grid_values(spark, sf_tiny):
     for r in b.flat.collect():
         hours = int(r.task.split("_")[1])
         assert r.features == [v for series in sequences[r.stay_id] for v in series[:hours]]
+
+
+def test_other_source_is_scored_on_every_split(spark, sf_small, monkeypatch):
+    fits = []
+    fit = Benchmark.fit
+    monkeypatch.setattr(Benchmark, "fit", lambda self, model, train: fits.append(model) or fit(self, model, train))
+    rows = benchmark.cross_source_eval(spark, sf_small).collect()
+    assert sorted(fits) == sorted(MODELS)
+    for model in MODELS:
+        sizes = {r.scored_split: r.n for r in rows if r.model == model}
+        assert sizes["all"] == sizes["train"] + sizes["dev"] + sizes["test"] > 0
+    for r in rows:
+        known = r.other_source_auc is not None and r.source_test_auc is not None
+        assert r.auc_change == (r.other_source_auc - r.source_test_auc if known else None)
