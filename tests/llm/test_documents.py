@@ -153,6 +153,16 @@ def test_simhash_groups_match_all_pairs(spark, none):
     assert simhash.simhash_report(none).count() == 0
 
 
+@pytest.mark.parametrize("words", [
+    [f"t{i * i % 99_991}" for i in range(140_000)],
+    ["a", "b"] * 100_000,  # its runs come in two kinds, equally often: one run more or less changes many bits
+])
+def test_fingerprint_counts_every_run_of_a_very_long_text(words):
+    hashes = [xxhash.xxh64_intdigest(" ".join(run).encode(), 42) for run in zip(words, words[1:], words[2:])]
+    expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert simhash.fingerprint(" ".join(words).encode(), 3) == expected
+
+
 def test_large_simhash_groups_are_sliced_without_losing_links(spark):
     order = np.random.default_rng(5)
     base = int(order.integers(1 << 62))

@@ -11,7 +11,7 @@ is left as soon as all of them exceed the radius.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,7 @@ def fingerprint(text: bytes, size: int) -> int:
 
 def _chunks(shingles: Iterator[bytes]) -> Iterator[np.ndarray]:
     while True:
-        hashes = [xxhash.xxh64_intdigest(s, SEED) for s, _ in zip(shingles, range(CHUNK))]
+        hashes = [xxhash.xxh64_intdigest(s, SEED) for s in islice(shingles, CHUNK)]
         if not hashes:
             return
         yield np.array(hashes, np.uint64)
