@@ -27,6 +27,20 @@ def test_main_text_is_the_article_alone(around):
     assert main_text(around.format(ARTICLE)) == "A title\nFirst, a long & winding paragraph, with commas. More.\nShort."
 
 
+TEASERS = "<article><h2>News</h2><p>Read on.</p></article><article><p>More.</p></article>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body><main>{}</main><aside>" + TEASERS + "</aside></body>",
+    "<body><main>{}</main><div>" + TEASERS + "</div></body>",
+    "<body><div id=content>{}</div><section class=comments><article><p>I disagree, strongly.</p></article></section></body>",
+    "<body><!-- <article> --><script>'<article>'</script><div>{}</div></body>",
+    "<body><article>{}</article><div>One notice, longer, on average, than paragraphs.</div></body>",
+])
+def test_other_article_elements_do_not_replace_the_main_text(page):
+    assert main_text(page.format(ARTICLE)) == "A title\nFirst, a long & winding paragraph, with commas. More.\nShort."
+
+
 def test_page_report_of_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>only a menu</nav>"), (4, "u", "plain text &#233;"), (None, "u", "<article>" + "<p>x</p>" * 5000)]
     found = {r.page_id: r for r in page_text_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from math import exp, sqrt
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,14 @@ PUNCTUATION = re.compile(r"[^\w\s]")
 SPACE = re.compile(r"\s+")
 
 
+class Block(NamedTuple):
+    """A run of text, the tags that hold it from the root on, and the numbers of those elements in the page."""
+
+    path: tuple[str, ...]
+    text: str
+    elements: tuple[int, ...]
+
+
 def _beside(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in BESIDE_TAGS or (tag == "header" and not inside_article):
         return True
@@ -48,10 +58,10 @@ def _beside(tag: str, attributes: str, inside_article: bool) -> bool:
     return not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path of tags, text) of each block outside menus, notices and the like, in page order."""
-    out: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []  # open elements; whether each stands beside the article
+def blocks(html: str) -> list[Block]:
+    """The blocks of text outside menus, notices and the like, in page order."""
+    out: list[Block] = []
+    stack: list[tuple[str, bool, int]] = []  # open elements; whether each stands beside the article; where it starts
     parts: list[str] = []
     at, size = 0, len(html)
 
@@ -59,10 +69,11 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            out.append((tuple(t for t, _ in stack if t not in INLINE), text))
+            held = [(t, n) for t, _, n in stack if t not in INLINE]
+            out.append(Block(tuple(t for t, _ in held), text, tuple(n for _, n in held)))
 
     def close(index: int) -> None:
-        if any(t not in INLINE for t, _ in stack[index:]):
+        if any(t not in INLINE for t, *_ in stack[index:]):
             flush()
         del stack[index:]
 
@@ -95,8 +106,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
                     break
         if name not in INLINE:
             flush()
-        inside = any(t in ("article", "main") for t, _ in stack)
-        stack.append((name, bool(stack and stack[-1][1]) or _beside(name, tag[3], inside)))
+        inside = any(t in ("article", "main") for t, *_ in stack)
+        stack.append((name, bool(stack and stack[-1][1]) or _beside(name, tag[3], inside), at))
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(html, at)
             at = end.start() if end else size
@@ -104,37 +115,57 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
-def path_scores(found: list[tuple[tuple[str, ...], str]], width: int = 1) -> dict[tuple[str, ...], float]:
+def path_scores(found: list[Block], width: int = 1) -> dict[tuple[str, ...], float]:
     """Fused ratio of each path: text and punctuation for each of its nodes, smoothed over neighbours in the page."""
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in found:
+    for path, text, _ in found:
         length[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         nodes[path] += 1
-    fused = [sqrt(length[p] / nodes[p] * (1 + marks[p] / nodes[p])) for p, _ in found]
+    fused = [sqrt(length[p] / nodes[p] * (1 + marks[p] / nodes[p])) for p, *_ in found]
     weights = [exp(-k * k / 2) for k in range(-width, width + 1)]
     scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for i, (path, _) in enumerate(found):
+    for i, (path, *_) in enumerate(found):
         near = [(w, fused[j]) for w, j in zip(weights, range(i - width, i + width + 1)) if 0 <= j < len(found)]
         scores[path] += sum(w * v for w, v in near) / sum(w for w, _ in near) / nodes[path]
     return scores
 
 
+def _weight(found: Iterable[Block]) -> int:
+    """Characters of text, punctuation counted twice."""
+    return sum(len(b.text) + len(PUNCTUATION.findall(b.text)) for b in found)
+
+
+def _bounded(found: list[Block]) -> list[Block]:
+    """The blocks inside ``article`` or ``main`` elements, where those hold the page's main text; otherwise all.
+
+    They do if the best path runs through them or one of them has most of the
+    text.  Teasers and readers' comments are often ``article`` elements too.
+    """
+    scores = path_scores(found)
+    best = max(scores, key=scores.get)
+    for bound in ("article", "main"):
+        inside = defaultdict(list)
+        for b in found:
+            if bound in b.path:
+                inside[b.elements[b.path.index(bound)]].append(b)
+        if inside and (bound in best or 2 * max(map(_weight, inside.values())) > _weight(found)):
+            return [b for b in found if bound in b.path]
+    return found
+
+
 def main_text(html: str, share: float = 0.5) -> str:
     """The article's blocks, one a line.
 
     Paths that score ``share`` of the best or more are content.  The element
     that holds them is the article, and all of its blocks are kept, so short
-    paragraphs and headings stay.  An ``article`` or ``main`` element, where a
-    page has one, bounds the search and the result.
+    paragraphs and headings stay.  An ``article`` or ``main`` element that has
+    the main text bounds the search and the result.
     """
     found = blocks(html)
-    for bound in ("article", "main"):
-        if f"<{bound}" in html.lower():
-            found = [(p, t) for p, t in found if bound in p]
-            break
     if not found:
         return ""
+    found = _bounded(found)
     scores = path_scores(found)
     least = share * max(scores.values())
     best = [p for p, s in scores.items() if s >= least]
@@ -145,7 +176,7 @@ def main_text(html: str, share: float = 0.5) -> str:
     for bound in ("article", "main"):
         if bound in holder:
             holder = holder[:holder.index(bound) + 1]
-    return "\n".join(t for p, t in found if p[:len(holder)] == holder)
+    return "\n".join(b.text for b in found if b.path[:len(holder)] == holder)
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
