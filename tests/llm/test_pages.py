@@ -41,6 +41,14 @@ def test_other_article_elements_do_not_replace_the_main_text(page):
     assert main_text(page.format(ARTICLE)) == "A title\nFirst, a long & winding paragraph, with commas. More.\nShort."
 
 
+@pytest.mark.parametrize("inner", ["<main>{}</main>", "<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "no-banner", "with-comments", "widget"])
+def test_layout_wrappers_keep_the_article(name, inner):
+    page = ("<body><div class=banner>Buy, now.</div><div class='page {}'>" + inner + "<div class='sidebar'><p>Side, text.</p></div></div>"
+            "<div id=comments><p>I disagree, strongly, with all of this, every word, and at length.</p></div></body>")
+    assert main_text(page.format(name, ARTICLE)) == "A title\nFirst, a long & winding paragraph, with commas. More.\nShort."
+
+
 def test_page_report_of_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>only a menu</nav>"), (4, "u", "plain text &#233;"), (None, "u", "<article>" + "<p>x</p>" * 5000)]
     found = {r.page_id: r for r in page_text_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

@@ -37,31 +37,49 @@ BESIDE_NAMES = frozenset(
     "complementary contentinfo cookie cookies consent dialog disqus footer masthead menu modal nav navbar navigation "
     "newsletter notice notification pagination popup promo promoted promotion related replies respond search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Of these, the names of elements that have texts of their own, which may be longer than the article.
+OWN_TEXTS = frozenset(
+    "ad ads adsense advert adverts advertisement advertising comment comments disqus promo promoted promotion related "
+    "replies respond sponsor sponsored".split())
+# "has-sidebar" and "no-banner" tell what a page has, not what the element is.
+LAYOUT = frozenset("has no with without".split())
 PUNCTUATION = re.compile(r"[^\w\s]")
 SPACE = re.compile(r"\s+")
 
 
 class Block(NamedTuple):
-    """A run of text, the tags that hold it from the root on, and the numbers of those elements in the page."""
+    """A run of text, the tags that hold it from the root on, and the numbers of those elements in the page.
+
+    ``names`` are those of its elements that may stand beside the article.
+    """
 
     path: tuple[str, ...]
     text: str
     elements: tuple[int, ...]
+    names: frozenset[str]
+
+
+def _beside(tag: str, inside_article: bool) -> bool:
+    return tag in BESIDE_TAGS or (tag == "header" and not inside_article)
+
+
+def _words(name: str) -> list[str]:
+    return re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
 
 
-def _beside(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in BESIDE_TAGS or (tag == "header" and not inside_article):
-        return True
+def _name_beside(tag: str, attributes: str) -> str:
+    """The first class, id or role that names something beside an article, if any."""
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    names = " ".join(m.strip("\"'") for m in ATTRIBUTE.findall(attributes))
-    return not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+        return ""
+    names = " ".join(m.strip("\"'") for m in ATTRIBUTE.findall(attributes)).split()
+    return next((n for n in names if not BESIDE_NAMES.isdisjoint(w := _words(n)) and LAYOUT.isdisjoint(w)), "")
 
 
 def blocks(html: str) -> list[Block]:
-    """The blocks of text outside menus, notices and the like, in page order."""
+    """The blocks of text outside elements whose tags never belong to an article, in page order."""
     out: list[Block] = []
-    stack: list[tuple[str, bool, int]] = []  # open elements; whether each stands beside the article; where it starts
+    # Open elements; whether each stands beside the article; where it starts; the names in and above it.
+    stack: list[tuple[str, bool, int, frozenset[str]]] = []
     parts: list[str] = []
     at, size = 0, len(html)
 
@@ -69,8 +87,8 @@ def blocks(html: str) -> list[Block]:
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            held = [(t, n) for t, _, n in stack if t not in INLINE]
-            out.append(Block(tuple(t for t, _ in held), text, tuple(n for _, n in held)))
+            held = [(t, n) for t, _, n, _ in stack if t not in INLINE]
+            out.append(Block(tuple(t for t, _ in held), text, tuple(n for _, n in held), stack[-1][3] if stack else frozenset()))
 
     def close(index: int) -> None:
         if any(t not in INLINE for t, *_ in stack[index:]):
@@ -107,7 +125,16 @@ def blocks(html: str) -> list[Block]:
         if name not in INLINE:
             flush()
         inside = any(t in ("article", "main") for t, *_ in stack)
-        stack.append((name, bool(stack and stack[-1][1]) or _beside(name, tag[3], inside), at))
+        beside, names = stack[-1][1::2] if stack else (False, frozenset())
+        if not beside:
+            beside, named = _beside(name, inside), _name_beside(name, tag[3])
+            if named and name in INLINE:
+                beside = True
+            elif name == "main":
+                names = frozenset()  # what holds the main element is a layout wrapper
+            elif named:
+                names = names | {named}
+        stack.append((name, beside, at, names))
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(html, at)
             at = end.start() if end else size
@@ -118,7 +145,7 @@ def blocks(html: str) -> list[Block]:
 def path_scores(found: list[Block], width: int = 1) -> dict[tuple[str, ...], float]:
     """Fused ratio of each path: text and punctuation for each of its nodes, smoothed over neighbours in the page."""
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text, _ in found:
+    for path, text, *_ in found:
         length[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         nodes[path] += 1
@@ -136,6 +163,31 @@ def _weight(found: Iterable[Block]) -> int:
     return sum(len(b.text) + len(PUNCTUATION.findall(b.text)) for b in found)
 
 
+def _without_named(found: list[Block]) -> list[Block]:
+    """The blocks outside elements named like sidebars, banners, comments and the like.
+
+    Layout wrappers have such names too.  Elements of one name that hold most of
+    the text, or the best path's ``article``, are wrappers and stay.
+    """
+    own = {n for n in set().union(*(b.names for b in found)) if not OWN_TEXTS.isdisjoint(_words(n))}
+    rest = [b for b in found if own.isdisjoint(b.names)]
+    if not rest:
+        return found
+    if not any(b.names for b in rest):
+        return rest
+    scores, total, held = path_scores(rest), 0, defaultdict(int)
+    best = max(scores, key=scores.get)
+    for b in rest:
+        weight = _weight([b])
+        total += weight
+        for name in b.names:
+            held[name] += weight
+    wrappers = {n for n, weight in held.items() if 2 * weight > total}
+    if "article" in best:
+        wrappers.update(*(b.names for b in rest if b.path == best))
+    return [b for b in rest if b.names <= wrappers] or rest
+
+
 def _bounded(found: list[Block]) -> list[Block]:
     """The blocks inside ``article`` or ``main`` elements, where those hold the page's main text; otherwise all.
 
@@ -165,7 +217,7 @@ def main_text(html: str, share: float = 0.5) -> str:
     found = blocks(html)
     if not found:
         return ""
-    found = _bounded(found)
+    found = _bounded(_without_named(found))
     scores = path_scores(found)
     least = share * max(scores.values())
     best = [p for p, s in scores.items() if s >= least]
