@@ -49,6 +49,16 @@ def test_layout_wrappers_keep_the_article(name, inner):
     assert main_text(page.format(name, ARTICLE)) == "A title\nFirst, a long & winding paragraph, with commas. More.\nShort."
 
 
+@pytest.mark.parametrize("long", ["<ul>{}</ul>", "<blockquote>{}</blockquote>", "<section>{}</section>"])
+@pytest.mark.parametrize("count", [2, 6])
+def test_long_lists_and_quotations_do_not_replace_the_paragraphs(long, count):
+    plain, item = "Plain text, of an article. " * 4, "An item, or a quotation, at length. " * 11
+    tag = "li" if "ul" in long else "p"
+    page = f"<div id=content><h2>Title</h2>{f'<p>{plain}</p>' * 9}{long.format(f'<{tag}>{item}</{tag}>' * count)}<p>{plain}</p></div>"
+    expected = ["Title", *[plain.strip()] * 9, *[item.strip()] * count, plain.strip()]
+    assert main_text(f"<body><nav>Menu</nav>{page}</body>").split("\n") == expected
+
+
 def test_page_report_of_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>only a menu</nav>"), (4, "u", "plain text &#233;"), (None, "u", "<article>" + "<p>x</p>" * 5000)]
     found = {r.page_id: r for r in page_text_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

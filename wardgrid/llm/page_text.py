@@ -43,6 +43,8 @@ OWN_TEXTS = frozenset(
     "replies respond sponsor sponsored".split())
 # "has-sidebar" and "no-banner" tell what a page has, not what the element is.
 LAYOUT = frozenset("has no with without".split())
+# Parts of an article, however much of its text they hold.
+PARTS = frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 PUNCTUATION = re.compile(r"[^\w\s]")
 SPACE = re.compile(r"\s+")
 
@@ -206,12 +208,30 @@ def _bounded(found: list[Block]) -> list[Block]:
     return found
 
 
+def _whole(found: list[Block], holder: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the article that ``holder`` is or is a part of.
+
+    It has most of the text, and is no list, quotation or section among paragraphs.
+    """
+    weights, paragraphs = [0] * (len(holder) + 1), [0] * (len(holder) + 1)
+    for b in found:
+        shared = next((k for k, (x, y) in enumerate(zip(b.path, holder)) if x != y), min(len(b.path), len(holder)))
+        weights[shared] += _weight([b])
+        paragraphs[shared] += b.path[shared:] == ("p",)
+    size, inside, total = len(holder), weights[-1], sum(weights)
+    while size and (holder[size - 1] in PARTS or 2 * inside <= total or paragraphs[size - 1] > 1):
+        size -= 1
+        inside += weights[size]
+    return holder[:size]
+
+
 def main_text(html: str, share: float = 0.5) -> str:
     """The article's blocks, one a line.
 
     Paths that score ``share`` of the best or more are content.  The element
-    that holds them is the article, and all of its blocks are kept, so short
-    paragraphs and headings stay.  An ``article`` or ``main`` element that has
+    that holds them and most of the text is the article, never a list or a
+    quotation alone, and all of its blocks are kept, so short paragraphs and
+    headings stay.  An ``article`` or ``main`` element that has
     the main text bounds the search and the result.
     """
     found = blocks(html)
@@ -228,6 +248,9 @@ def main_text(html: str, share: float = 0.5) -> str:
     for bound in ("article", "main"):
         if bound in holder:
             holder = holder[:holder.index(bound) + 1]
+            break
+    else:
+        holder = _whole(found, holder)
     return "\n".join(b.text for b in found if b.path[:len(holder)] == holder)
 
 
