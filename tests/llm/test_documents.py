@@ -97,6 +97,15 @@ def test_license_notice_reaches_its_threshold_anywhere_in_a_text(spark):
     assert {r.doc_id: r.labels for r in rows} == {k: "bsd" if k < len(texts) - 1 else "" for k in range(len(texts))}
 
 
+def test_license_notices_of_one_family_are_told_apart(spark):
+    notice = ("This library is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation, either version 2 of the License, or any later version.")
+    texts = [notice.format(kind) for kind in ("", "Lesser ", "Library ")]
+    texts.append("Under the terms of the GNU Lesser General Public License of the Free Software Foundation")
+    rows = license_scan.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {0: "gpl", 1: "gpl,lgpl", 2: "gpl,lgpl", 3: "gpl,lgpl"}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 40])
 def test_benchmark_overlap_matches_a_plain_search(spark, docs, block_bytes):
     items = [("p", PASSAGE), ("q", "tiny item"), ("r", None), ("s", ""), ("t", PASSAGE.split(" ", 1)[1] + " nu xi"), (None, "one two")]

@@ -20,12 +20,17 @@ from .native_text import ascii_lower, words_of
 
 @dataclass(frozen=True)
 class Template:
-    """A notice to look for.  A phrase must also stand in the text word for word."""
+    """A notice to look for.  A phrase must also stand in the text word for word.
+
+    ``name`` is a part that must stand in the block word for word, for notices
+    that differ from another licence's in little else.
+    """
 
     label: str
     text: str
     threshold: float = 0.8
     phrase: bool = False
+    name: str = ""
 
 
 PHRASES = (
@@ -38,7 +43,8 @@ NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     Template("apache", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license"),
     Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
-    Template("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    *(Template("lgpl", f"under the terms of the gnu {kind} general public license as published by the free software foundation",
+               name=f"{kind} general public license") for kind in ("lesser", "library")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
@@ -74,10 +80,10 @@ def template_blocks(docs: DataFrame, templates: tuple[Template, ...]) -> DataFra
         ranked = sorted(set(ws), key=order.index)
         need = ceil(t.threshold * len(ranked) - 1e-9)
         for place, word in enumerate(ranked[:len(ranked) - need + 1]):
-            index.append((word, place, ranked, need, t.label, t.phrase, ws))
+            index.append((word, place, ranked, need, t.label, t.phrase, ws, t.name))
     # As many rows as the templates have words: bounded whatever the documents are.
     index_rows = F.broadcast(docs.sparkSession.createDataFrame(
-        index, "word string, place int, ranked array<string>, need int, label string, phrase boolean, phrase_words array<string>"))
+        index, "word string, place int, ranked array<string>, need int, label string, phrase boolean, phrase_words array<string>, name string"))
     keys = F.array(*map(F.lit, sorted({i[0] for i in index})))
 
     cut = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of(ascii_lower(F.col("text"))).alias("words"))
@@ -93,6 +99,8 @@ def template_blocks(docs: DataFrame, templates: tuple[Template, ...]) -> DataFra
     reach = F.least(F.size("ranked") - F.col("place"), F.size("ordered") - F.array_position("ordered", F.col("word")).cast("int") + 1)
     # The shared word that comes first in the order stands for the pair; the words after it must suffice.
     match = (F.size("ordered") >= F.col("need")) & (reach >= F.col("need")) & (common[0] == F.col("word")) & (F.size(common) >= F.col("need"))
+    spaced = F.concat(F.lit(" "), F.array_join("block.words", " "), F.lit(" "))
+    match &= (F.col("name") == "") | spaced.contains(F.concat(F.lit(" "), F.col("name"), F.lit(" ")))
     places = F.filter(F.sequence(F.lit(0), F.least(F.lit(STEP), F.size("block.words")) - 1),
                       lambda i: F.slice("block.words", i + 1, F.size("phrase_words")) == F.col("phrase_words"))
     places = F.transform(places, lambda i: i + F.col("block.start"))
