@@ -11,6 +11,7 @@ import pytest
 import xxhash
 
 from wardgrid.llm import decontaminate, exact_dedup, license_scan, mixing, quality, simhash, toxicity
+from wardgrid.llm.labelled import training_rows
 from wardgrid.llm.storage import shared_path
 
 WORD = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -216,6 +217,15 @@ def labelled(spark, word: str):
     return docs, labels, {i: y for i, _, y in rows}
 
 
+def test_training_rows_are_bounded_when_ids_repeat(spark):
+    docs = spark.createDataFrame([(i % 40 if i < 80 else 7, None if i % 3 else f"text {i}", "s") for i in range(500)], SCHEMA).repartition(5)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    rows = training_rows(docs, labels, "toxic", folds=1000, fold=999, max_rows=60).collect()
+    assert len(rows) == len({r.id for r in rows}) == 40
+    assert all(r.label == r.id % 2 for r in rows) and next(r.text for r in rows if r.id == 7)
+    assert rows and sorted(training_rows(docs.repartition(2), labels, "toxic", 1000, 999, 60).collect(), key=str) == sorted(rows, key=str)
+
+
 @pytest.mark.parametrize("report", [toxicity.toxicity_report, quality.quality_report])
 def test_classifiers_on_held_out_documents(spark, none, report):
     docs, labels, truth = labelled(spark, "vile%%%" if report is toxicity.toxicity_report else "%%% ### %%% ### %%%")

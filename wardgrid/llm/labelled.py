@@ -17,7 +17,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, fo
 
     Each class gives at most half of them, chosen by a hash of the id, so a
     rare class is as well covered as the sample allows.  Rows without id or
-    label are left out; of repeated labels of one id the largest counts.
+    label are left out; of repeated labels of one id the largest counts, and of
+    repeated documents the text with the smallest hash.
     """
     known = (labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"))
              .where("id is not null and label is not null").where(~held_out(F.col("id"), folds, fold))
@@ -29,4 +30,6 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, fo
         chosen = part if chosen is None else chosen.unionByName(part)
     # The chosen ids are bounded by max_rows, so they fit in every task.
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    return texts.join(F.broadcast(chosen), "id").select("id", "text", "label")
+    # Copies of an id combine before the shuffle, however many rows have it.
+    one = F.min_by("text", F.struct(F.col("text").isNull(), F.xxhash64("text")))
+    return texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(one.alias("text")).select("id", "text", "label")
