@@ -13,6 +13,7 @@ from .license_scan import license_report
 from .mixing import mixing_report
 from .page_text import page_text_report
 from .quality import quality_report
+from .shingle_join import shingle_report
 from .simhash import simhash_report
 from .toxicity import toxicity_report
 
@@ -60,3 +61,8 @@ def capture_archive(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash_report(read_table(spark, folder, "documents"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return shingle_report(read_table(spark, folder, "documents"))

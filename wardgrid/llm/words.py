@@ -17,6 +17,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IN_WORD = np.zeros(256, bool)
 IN_WORD[48:58] = IN_WORD[97:123] = IN_WORD[128:] = True
+NOT_BLANK = np.ones(256, bool)
+NOT_BLANK[9:14] = NOT_BLANK[32] = False
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -46,11 +48,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """Starts, ends and 64-bit hashes of a block's words, and each text's range of words."""
+    """Starts, ends and 64-bit hashes of a block's words, and each text's range of words.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    ``letters`` marks the bytes that words are made of.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = IN_WORD):
         inside = np.zeros(len(data) + 1, bool)
-        inside[:-1] = IN_WORD[data]
+        inside[:-1] = letters[data]
         edges = offsets[:-1][np.diff(offsets) > 0]  # the first byte of each text
         begins = inside[:-1].copy()
         begins[1:] &= ~inside[:-2]
