@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from wardgrid.llm import repeats, shingle_join, spelling
+from wardgrid.llm import bloom, repeats, shingle_join, spelling
 
 SCHEMA = "doc_id long, text string"
 # Made up for the tests: nulls in every column, blank and very short texts, repeated rows and ids.
@@ -67,8 +67,12 @@ def test_similar_sets_always_share_a_part():
             common = len(np.intersect1d(first, second))
             if 100 * common < 85 * (len(first) + len(second) - common) or np.array_equal(first, second):
                 continue
-            keys, text = shingle_join.part_keys(np.concatenate([first, second]), np.array([0, len(first), len(first) + len(second)]), 85)
-            assert set(keys[text == 0].tolist()) & set(keys[text == 1].tolist())
+            found = False
+            for step in (0, 1):
+                keys, text, spare = shingle_join.part_keys(np.concatenate([first, second]), np.array([0, len(first), len(first) + len(second)]), 85, step)
+                a, b = (sorted(keys[text == k].tolist()) for k in (0, 1))
+                found |= bool(set(a[:len(a) - spare[0]]) & set(b[:len(b) - spare[1]]))
+            assert found
 
 
 def plain_forms(counts: Counter) -> list[tuple]:
@@ -107,8 +111,8 @@ def test_spelling_forms_match_all_edits(spark, monkeypatch):
     docs = texts + ODD
     counts = Counter(run for _, text in docs for run in re.findall("[A-Za-zÀ-ÿ]+", (text or "").encode().lower().decode()))
     monkeypatch.setattr(spelling, "HELD_WORDS", 50)
-    for blocks in (spelling.MAX_BLOCKS, 3):  # full filters let more through, and nothing changes
-        monkeypatch.setattr(spelling, "MAX_BLOCKS", blocks)
+    for blocks in (bloom.MAX_BLOCKS, 3):  # full filters let more through, and nothing changes
+        monkeypatch.setattr(bloom, "MAX_BLOCKS", blocks)
         found = spelling.spelling_report(spark.createDataFrame(docs, SCHEMA).repartition(3)).collect()
         assert sorted(map(tuple, found)) == plain_forms(counts)
     assert spelling.spelling_report(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,9 +1,9 @@
 """Groups of documents whose sets of word shingles are nearly the same, by T-occurrence search.
 
 Two sets that reach the Jaccard threshold differ in few shingles.  The range of
-shingle hashes is therefore cut into a few more parts than that; at least one
-part is then the same in both sets.  Sets with an equal part are gathered in
-families, and only families are searched.
+shingle hashes is therefore cut into more parts than that; some parts are then
+the same in both sets.  Sets with an equal part are gathered in families, and
+only families are searched.
 
 Within a family each set is a query against inverted lists.  Its longest lists
 are set aside, the others are merged, and documents that occur often enough in
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .bloom import bloom_filter, known
 from .components import components
 from .storage import staged, with_row
 from .words import MIX, NOT_BLANK, Words, text_blocks
@@ -65,8 +66,13 @@ def size_classes(largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_keys(hashes: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, text) such that any two different sets of at least ``percent`` similarity share a key.
+def part_keys(hashes: np.ndarray, rows: np.ndarray, percent: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, text) of the parts of each set, and how many of its keys each text can spare.
+
+    ``step`` 0 cuts sets as their own size class asks, 1 as the next larger one
+    does.  Any two different sets of at least ``percent`` similarity share a key
+    in one of these ways, even if each leaves out as many of its keys as it can
+    spare, the last in any order that holds for all texts.
 
     A key stands for all shingles of one part.  Sets with so many empty parts
     that these might be the only equal ones also get their first shingles as
@@ -75,37 +81,32 @@ def part_keys(hashes: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
     sizes = np.diff(rows)
     text, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(hashes)) - np.repeat(rows[:-1], sizes)
     bounds = size_classes(int(sizes.max(initial=0)))
-    own = np.searchsorted(bounds, sizes, "right") - 1
-    digests, keys, texts = mixed(hashes * FACTORS[1]), [], []
-    for step in (0, 1):
-        kind = np.maximum(own + step, 0)
-        differ = 2 * (bounds[kind + 1] - 1) * (100 - percent) // (100 + percent)
-        parts = differ + 1 + differ // 8
-        wanted = (differ > 0) & (sizes > 0)
-        if step:
-            wanted &= sizes * 100 // percent >= bounds[kind]
-        mine = np.flatnonzero(wanted[text])
-        if not len(mine):
-            continue
-        t = text[mine]
-        part = (hashes[mine] >> HALF) * parts[t].astype(np.uint64) >> HALF
-        begins = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (t[1:] != t[:-1])))
-        label = (kind[t[begins]].astype(np.uint64) << HALF) + part[begins]
-        keys.append(mixed(np.add.reduceat(digests[mine], begins) + mixed(label * FACTORS[2])))
-        texts.append(t[begins])
-        sparse = wanted & (np.bincount(t[begins], minlength=len(sizes)) <= differ)
-        ahead = np.flatnonzero(sparse[text] & (place <= (sizes * (100 - percent) // 100)[text]))
-        keys.append(mixed(hashes[ahead] * FACTORS[3]))
-        texts.append(text[ahead])
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(texts)
+    kind = np.maximum(np.searchsorted(bounds, sizes, "right") - 1 + step, 0)
+    differ = 2 * (bounds[kind + 1] - 1) * (100 - percent) // (100 + percent)
+    parts = differ + 2 + differ // 4
+    wanted = (differ > 0) & (sizes > 0)
+    if step:
+        wanted &= sizes * 100 // percent >= bounds[kind]
+    mine = np.flatnonzero(wanted[text])
+    if not len(mine):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(sizes), np.int64)
+    t = text[mine]
+    part = (hashes[mine] >> HALF) * parts[t].astype(np.uint64) >> HALF
+    begins = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (t[1:] != t[:-1])))
+    label = (kind[t[begins]].astype(np.uint64) << HALF) + part[begins]
+    keys = mixed(np.add.reduceat(mixed(hashes[mine] * FACTORS[1]), begins) + mixed(label * FACTORS[2]))
+    spare = np.bincount(t[begins], minlength=len(sizes)) - differ - 1
+    ahead = np.flatnonzero((wanted & (spare < 0))[text] & (place <= (sizes * (100 - percent) // 100)[text]))
+    keys, text = np.append(keys, mixed(hashes[ahead] * FACTORS[3])), np.append(t[begins], text[ahead])
+    order = np.argsort(text, kind="stable")
+    return keys[order], text[order], np.maximum(spare, 0)
 
 
 def with_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(row, doc_id, node, n_shingles, keys) of ``docs`` (row, doc_id, text).
+    """(row, doc_id, node, n_shingles, keys, spare) of ``docs`` (row, doc_id, text).
 
     ``node`` is a 64-bit digest of the whole set, null for an empty one.
+    ``keys`` and ``spare`` have an entry for each way of cutting the set.
     """
     def run(batches):
         for batch in batches:
@@ -115,46 +116,50 @@ def with_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 total = np.zeros(len(hashes) + 1, np.uint64)
                 np.cumsum(mixed(hashes * FACTORS[4]), out=total[1:])
                 node = mixed(total[rows[1:]] - total[rows[:-1]] + sizes.astype(np.uint64))
-                keys, text = part_keys(hashes, rows, percent)
-                order = np.argsort(text, kind="stable")
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text[order], np.arange(len(sizes) + 1)), pa.int32()),
-                                                 pa.array(keys[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, stop - first), batch.column(1).slice(first, stop - first),
-                     pa.array(node.view(np.int64), mask=sizes == 0), pa.array(sizes), lists],
-                    ["row", "doc_id", "node", "n_shingles", "keys"])
+                columns = [batch.column(0).slice(first, stop - first), batch.column(1).slice(first, stop - first),
+                           pa.array(node.view(np.int64), mask=sizes == 0), pa.array(sizes)]
+                for step in (0, 1):
+                    keys, text, spare = part_keys(hashes, rows, percent, step)
+                    begins = np.searchsorted(text, np.arange(len(sizes) + 1))
+                    columns += [pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(keys.view(np.int64))), pa.array(spare)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "node", "n_shingles", "keys0", "spare0", "keys1", "spare1"])
 
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
     return docs.select("row", "doc_id", "text").mapInArrow(
-        run, f"row {kinds['row']}, doc_id {kinds['doc_id']}, node bigint, n_shingles bigint, keys array<bigint>")
+        run, f"row {kinds['row']}, doc_id {kinds['doc_id']}, node bigint, n_shingles bigint, "
+             "keys0 array<bigint>, spare0 bigint, keys1 array<bigint>, spare1 bigint")
 
 
 def family_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that hold together all sets with a common key.
 
-    Each task links the sets of its own batches and passes on one for each key,
-    so a key that a third of all documents have stays small.
+    Each set leaves out the most frequent keys it can spare, so a passage that
+    many documents quote doesn't tie them together.  Most keys occur once;
+    only the others, known by a filter, are looked at again.
     """
-    def combine(batches):
+    keys = sets.select(F.explode(F.concat("keys0", "keys1")).alias("key"))
+    shared = staged(keys.groupBy("key").count().where("count > 1"), "shared-keys")
+    wanted = sets.sparkSession.sparkContext.broadcast(bloom_filter(shared.select("key")))
+
+    def run(batches):
         for batch in batches:
-            lists = batch.column(1)
-            key = lists.flatten().to_numpy()
-            node = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
-            again = np.append(False, key[1:] == key[:-1])[:len(key)]
-            before = np.roll(node, 1)
-            link = again & (node != before)
-            pairs = np.unique(np.stack([node[link], before[link]], axis=1), axis=0)
-            # A finished link needs no partner: its key only spreads it over the tasks.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([key[~again], pairs[:, 0]])), pa.array(np.concatenate([node[~again], pairs[:, 0]])),
-                 pa.array(np.concatenate([node[~again], pairs[:, 1]]), mask=np.arange(len(pairs) + (~again).sum()) < (~again).sum())],
-                ["key", "a", "b"])
-
-    keyed = sets.where("size(keys) > 0").select("node", "keys").mapInArrow(combine, "key bigint, a bigint, b bigint")
-    before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
-    return keyed.select("a", F.coalesce("b", before).alias("b")).where("a <> b")
+            node = batch.column(0).to_numpy(zero_copy_only=False)
+            for step in (0, 1):
+                lists = batch.column(1 + 2 * step)
+                key = lists.flatten().to_numpy()
+                text = np.repeat(np.arange(len(node)), np.diff(lists.offsets.to_numpy()))
+                hit = known(wanted.value, key.view(np.uint64))
+                key, text = key[hit], text[hit]
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node[text]), pa.array(np.full(len(key), step)),
+                                                  batch.column(2 + 2 * step).take(pa.array(text))], ["key", "node", "step", "spare"])
+
+    keyed = (sets.where("node is not null").select("node", "keys0", "spare0", "keys1", "spare1")
+             .mapInArrow(run, "key bigint, node bigint, step bigint, spare bigint").distinct().join(shared, "key"))
+    # As many rows as a set has parts.
+    place = F.row_number().over(Window.partitionBy("node", "step").orderBy(F.desc("count"), F.desc("key")))
+    kept = staged(keyed.withColumn("place", place).where("place > spare").select("key", "node"), "kept-keys")
+    hubs = kept.groupBy("key").agg(F.min("node").alias("hub"))
+    return kept.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
 def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -208,25 +213,30 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return links
 
 
-def searched_links(texts: DataFrame, size: int, percent: int, family_shingles: int) -> DataFrame:
-    """Links (a, b) between similar sets of ``texts`` (node, family, slices, text).
+def searched_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets among ``members`` (row, node, family, slices).
 
-    A family of several slices is searched two slices at a time.
+    Only texts of ``docs`` (row, text) that a filter of the members' rows lets
+    through are cut into shingles and sent on.  A family of several slices is
+    searched two slices at a time.
     """
+    wanted = docs.sparkSession.sparkContext.broadcast(bloom_filter(members.select(F.xxhash64("row"))))
+
     def run(batches):
         for batch in batches:
-            for first, stop, data, offsets in text_blocks(batch.column(3)):
+            batch = batch.filter(pa.array(known(wanted.value, batch.column(0).to_numpy().view(np.uint64))))
+            for first, stop, data, offsets in text_blocks(batch.column(2)):
                 hashes, rows = shingle_sets(data, offsets, size)
                 lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(first, stop - first) for k in range(3)), lists],
-                                                 ["node", "family", "slices", "hashes"])
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, stop - first), lists], ["row", "hashes"])
 
     def search(table: pa.Table) -> pa.Table:
         node = table["node"].to_numpy()
         links = np.array(similar_links([h.values.to_numpy() for h in table["hashes"]], percent), int).reshape(-1, 2)
         return pa.table({"a": node[links[:, 0]], "b": node[links[:, 1]]})
 
-    sets = texts.select("node", "family", "slices", "text").mapInArrow(run, "node bigint, family bigint, slices int, hashes array<bigint>")
+    kind = docs.schema["row"].dataType.simpleString()
+    sets = docs.select(F.xxhash64("row"), "row", "text").mapInArrow(run, f"row {kind}, hashes array<bigint>").join(members, "row")
     own = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.struct(F.least(k, own).alias("x"), F.greatest(k, own).alias("y")))
     return (sets.select("node", "family", "hashes", F.explode(meetings).alias("meeting"))
@@ -244,11 +254,10 @@ def shingle_report(docs: DataFrame, size: int = 4, percent: int = 85, family_shi
     marked = with_row(docs.select("doc_id", "text"), "row")
     sets = staged(with_sets(marked, size, percent), "shingle-sets")
     families = staged(components(family_links(sets)).withColumnRenamed("component", "family"), "families")
-    members = (sets.join(families, "node").groupBy("node", "family").agg(F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles")))
-    members = staged(members, "family-members")
+    members = staged(sets.join(families, "node").groupBy("node", "family").agg(F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles")),
+                     "family-members")
     slices = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / family_shingles).cast("int").alias("slices"))
-    chosen = members.join(slices, "family").select("row", "node", "family", "slices")
-    links = searched_links(marked.select("row", "text").join(chosen, "row"), size, percent, family_shingles)
+    links = searched_links(marked, members.join(slices, "family").drop("n_shingles"), size, percent)
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"))
     named = staged(nodes.join(components(links), "node", "left")
                    .select("node", "smallest", F.coalesce("component", "node").alias("component")), "named-sets")

@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import bloom
 from .storage import staged
-from .words import BASE, MIX
+from .words import BASE
 
 LETTERS = [*range(ord("a"), ord("z") + 1), *range(ord("À"), ord("ÿ") + 1)]
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 HELD_WORDS = 200_000
 EDITS_AT_ONCE = 1 << 21
-WORDS_PER_BLOCK = 4
-MAX_BLOCKS = 1 << 22
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -46,11 +45,6 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * MIX
-    return values ^ (values >> np.uint64(32))
-
-
 def weights(size: int) -> np.ndarray:
     return np.multiply.accumulate(np.full(size, BASE, np.uint64))
 
@@ -62,16 +56,7 @@ def codes(words: list[str]) -> np.ndarray:
 
 def marks(code: np.ndarray) -> np.ndarray:
     """A random-looking number for each code point; a word's hash sums them up, weighted by place."""
-    return scrambled((code.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
-
-
-def slots(sums: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block of a filter that a word belongs to, and its four bits there."""
-    h = scrambled(sums)
-    bits = np.zeros_like(h)
-    for shift in (0, 6, 12, 18):
-        bits |= np.uint64(1) << (h >> np.uint64(shift) & np.uint64(63))
-    return ((h >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).view(np.int64), bits
+    return bloom.scrambled((code.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
 
 
 def by_length(words: list[str]) -> Iterator[tuple[int, list[str]]]:
@@ -82,29 +67,19 @@ def by_length(words: list[str]) -> Iterator[tuple[int, list[str]]]:
 
 
 def length_filters(vocabulary: DataFrame) -> dict[int, np.ndarray]:
-    """A blocked Bloom filter of the words of each length.
-
-    Together they have at most ``MAX_BLOCKS`` blocks of 64 bits; beyond
-    ``WORDS_PER_BLOCK`` times as many words they let more through by mistake.
-    """
+    """A Bloom filter of the words of each length; together they are no larger than one may be."""
     count = {r["size"]: r["count"] for r in vocabulary.groupBy(F.length("word").alias("size")).count().collect()}
-    share = min(1.0, MAX_BLOCKS * WORDS_PER_BLOCK / max(1, sum(count.values())))
-    blocks = {size: max(1, int(n * share) // WORDS_PER_BLOCK) for size, n in count.items()}
+    share = min(1.0, bloom.MAX_BLOCKS * bloom.MEMBERS_PER_BLOCK / max(1, sum(count.values())))
+    blocks = {size: max(1, int(n * share) // bloom.MEMBERS_PER_BLOCK) for size, n in count.items()}
 
     def run(batches):
         for batch in batches:
             for size, words in by_length(batch.column(0).to_pylist()):
-                block, bits = slots((marks(codes(words)) * weights(size)).sum(1, dtype=np.uint64), blocks[size])
+                block, bits = bloom.slots((marks(codes(words)) * weights(size)).sum(1, dtype=np.uint64), blocks[size])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), size)), pa.array(block), pa.array(bits.view(np.int64))],
-                                                 ["size", "block", "bits"])
+                                                 ["shard", "block", "bits"])
 
-    filled = (vocabulary.select("word").mapInArrow(run, "size bigint, block bigint, bits bigint")
-              .groupBy("size", "block").agg(F.bit_or("bits").alias("bits")).toArrow())
-    size, block, bits = (filled[c].to_numpy() for c in ("size", "block", "bits"))
-    filters = {n: np.zeros(b, np.uint64) for n, b in blocks.items()}
-    for n in filters:
-        filters[n][block[size == n]] = bits[size == n].view(np.uint64)
-    return filters
+    return bloom.filled(vocabulary.select("word").mapInArrow(run, "shard bigint, block bigint, bits bigint"), blocks)
 
 
 def possible_edits(words: list[str], filters: dict[int, np.ndarray]) -> Iterator[tuple[int, str]]:
@@ -120,15 +95,13 @@ def possible_edits(words: list[str], filters: dict[int, np.ndarray]) -> Iterator
     if size - 1 in filters:
         before = np.cumsum(parts, axis=1, dtype=np.uint64) - parts
         after = total[:, None] - before - parts
-        block, bits = slots(before + after * np.uint64(pow(BASE, -1, 1 << 64)), len(filters[size - 1]))
-        hit = filters[size - 1][block] & bits == bits
+        hit = bloom.known(filters[size - 1], before + after * np.uint64(pow(BASE, -1, 1 << 64)))
         hit[:, 1:] &= code[:, 1:] != code[:, :-1]  # leaving out either of two equal neighbours is one edit
         for k, place in np.argwhere(hit).tolist():
             yield k, words[k][:place] + words[k][place + 1:]
     for letter in LETTERS:
         change = (marks(np.array([letter])) - value) * weight
-        block, bits = slots(total[:, None] + change, len(filters[size]))
-        for k, place in np.argwhere((filters[size][block] & bits == bits) & (code < letter)).tolist():
+        for k, place in np.argwhere(bloom.known(filters[size], total[:, None] + change) & (code < letter)).tolist():
             yield k, words[k][:place] + chr(letter) + words[k][place + 1:]
 
 
