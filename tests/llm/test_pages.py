@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -59,6 +60,34 @@ def test_long_lists_and_quotations_do_not_replace_the_paragraphs(long, count):
     assert main_text(f"<body><nav>Menu</nav>{page}</body>").split("\n") == expected
 
 
+LONG = "Plain text, of an article, that goes on for a while. " * 3
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", "<div id=content>{}</div>"])
+@pytest.mark.parametrize("part, text", [
+    (f"<section id='related-work'><h2>Related work</h2><p>{LONG}</p></section>", f"Related work\n{LONG}"),
+    (f"<section id='search-algorithms'><p>{LONG}</p></section>", LONG),
+    (f"<section class='search'><h2>Search</h2><p>{LONG}</p></section>", f"Search\n{LONG}"),
+    ("<section id='banner-ads-in-print'><p>Short.</p></section>", "Short."),
+    ("<h2 id='comment-syntax'>Comment syntax</h2>", "Comment syntax"),
+    ("<h2 id='navigation'>Navigation</h2>", "Navigation"),
+    ("<p>A <span class='social-security'>number</span> here.</p>", "A number here."),
+    ("<div class='share'>Share this</div>", ""), ("<nav id='navigation-of-parts'>Part 2</nav>", ""),
+    (f"<section class='comments'><p>{LONG}</p></section>", ""), (f"<div class='related-posts'><p>{LONG}</p></div>", ""),
+])
+def test_names_inside_the_article_cost_no_text_of_its_own(around, part, text):
+    page = "<body><nav>Menu</nav>" + around.format(f"<h1>Title</h1><p>{LONG}</p>{part}<p>{LONG}</p>") + "<footer>Foot</footer></body>"
+    expected = ["Title", LONG, *(text.split("\n") if text else []), LONG]
+    assert main_text(page) == "\n".join(t.strip() for t in expected)
+
+
+@pytest.mark.parametrize("piece", ["<div>x", "<div class=sidebar>x", "<div><tr>x</b>", "<div><p>x", "</p><li>x"])
+def test_broken_pages_take_no_quadratic_time(piece):
+    started = time.monotonic()
+    assert main_text(piece * 50_000).count("x") == 50_000
+    assert time.monotonic() - started < 20
+
+
 def test_page_report_of_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>only a menu</nav>"), (4, "u", "plain text &#233;"), (None, "u", "<article>" + "<p>x</p>" * 5000)]
     found = {r.page_id: r for r in page_text_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
@@ -105,3 +134,11 @@ def test_token_counts_across_blocks(spark, tmp_path, block):
         expected |= set() if ended is None else {(str(path), i, len(d)) for i, d in enumerate(documents)}
     found = document_tokens(spark.createDataFrame(files, "path string, bytes long"), 9, block_tokens=block)
     assert {(r.path, r.document, r.n_tokens) for r in found.collect()} == expected
+
+
+def test_blocks_of_many_short_documents(spark, tmp_path):
+    (tmp_path / "short").write_bytes(np.tile(np.array([1, 2, 3, 9], "<u2"), 800_000).tobytes())
+    files = spark.createDataFrame([(str(tmp_path / "short"), 6_400_000)], "path string, bytes long")
+    started = time.monotonic()
+    assert document_tokens(files, 9).selectExpr("count(*)", "sum(n_tokens)", "max(first_token)").first()[:] == (800_000, 2_400_000, 3_199_996)
+    assert time.monotonic() - started < 60

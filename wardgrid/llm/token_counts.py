@@ -32,24 +32,25 @@ def document_tokens(files: DataFrame, separator: int, width: int = 2, block_toke
                 with store.open_input_file(inner) as file:
                     tokens = np.frombuffer(file.read_at(count * width, start * width), f"<u{width}")
                 ends = np.flatnonzero(tokens == separator) + start
-                yield pa.RecordBatch.from_pylist([{"path": path, "start": start, "ends": ends}], schema=kind)
+                firsts = np.append(start, ends + 1)[:len(ends)]  # the first document may have begun in an earlier block
+                yield pa.RecordBatch.from_pylist([{"path": path, "start": start, "firsts": firsts, "ends": ends}], schema=kind)
 
-    kind = pa.schema([("path", pa.string()), ("start", pa.int64()), ("ends", pa.list_(pa.int64()))])
+    kind = pa.schema([("path", pa.string()), ("start", pa.int64()), ("firsts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64()))])
     tokens = F.floor(F.col("bytes") / width)
     blocks = (files.where(tokens > 0)
               .select("path", tokens.alias("tokens"), F.explode(F.sequence(F.lit(0).cast("long"), tokens - 1, F.lit(block_tokens).cast("long"))).alias("start"))
               .select("path", "start", F.least(F.lit(block_tokens), F.col("tokens") - F.col("start")).alias("count"))
               .repartition("path", "start"))
-    scanned = staged(blocks.mapInArrow(scan, "path string, start bigint, ends array<bigint>"), "separators")
+    scanned = staged(blocks.mapInArrow(scan, "path string, start bigint, firsts array<bigint>, ends array<bigint>"), "separators")
     sizes = files.select("path", tokens.alias("tokens"))
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     stitched = (scanned.select("path", "start", F.size("ends").alias("found"), F.array_max("ends").alias("last"))
                 .select("path", "start", F.coalesce(F.sum("found").over(before), F.lit(0)).alias("documents"),
                         F.coalesce(F.max("last").over(before), F.lit(-1)).alias("previous")))
     inside = (scanned.join(stitched, ["path", "start"])
-              .select("path", "documents", F.concat(F.array("previous"), "ends").alias("marks"), F.posexplode("ends").alias("place", "end"))
+              .select("path", "documents", "previous", F.posexplode(F.arrays_zip("firsts", "ends")).alias("place", "document"))
               .select("path", (F.col("documents") + F.col("place")).alias("document"),
-                      (F.get("marks", F.col("place")) + 1).alias("first_token"), "end"))
+                      F.when(F.col("place") == 0, F.col("previous") + 1).otherwise(F.col("document.firsts")).alias("first_token"), F.col("document.ends").alias("end")))
     last = (scanned.groupBy("path").agg(F.sum(F.size("ends")).alias("document"), (F.coalesce(F.max(F.array_max("ends")), F.lit(-1)) + 1).alias("first_token"))
             .join(sizes, "path").where("first_token < tokens").select("path", "document", "first_token", F.col("tokens").alias("end")))
     return inside.unionByName(last).select("path", "document", "first_token", (F.col("end") - F.col("first_token")).alias("n_tokens"))
