@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from wardgrid.config import ExtractConfig
-from wardgrid.plans import extract
+from wardgrid.plans import bedside, extract
+from wardgrid.plans.diagnoses import comorbidity_flags
+from wardgrid.plans.offsets import OffsetSource
 from wardgrid.plans.timestamped import TimestampedSource
 from wardgrid.sources.contract import source_contract
 
@@ -16,6 +20,7 @@ def test_source_contract_statuses(spark, sf_small):
             for r in source_contract(spark, sf_small).collect()}
     assert rows[("chartevents", "valuenum")] == ("ok", 10)
     assert rows[("icustays", "intime")] == ("no_table", 0)
+    assert rows[("diagnoses_icd", "icd_code")] == ("ok", 10) and rows[("d_icd_diagnoses", "long_title")] == ("no_table", 0)
     assert rows[("icustay_detail", "unitadmitoffset")] == ("no_column", 0)
     assert rows[("patient", "patientunitstayid")][0] == "ok"
     df = source_contract(spark, sf_small)
@@ -72,6 +77,46 @@ def test_offsets_extraction(spark, sf_small, scratch):
     assert tables["vital"] == tables["inv"] == tables["cultures"]
     flags = spark.read.parquet(f"{scratch}/off/inv")
     assert {"norepinephrine", "rbc_trans", "heparin_span", "split"} <= set(flags.columns)
+    assert_static_has_comorbidities(spark, sf_small, f"{scratch}/off/static", "offset", "patientunitstayid")
+
+
+def assert_static_has_comorbidities(spark, root, path, source, key):
+    flags = comorbidity_flags(spark, root).where(F.col("source") == source).drop("source").withColumnRenamed("stay_id", key)
+    static = spark.read.parquet(path).select(flags.columns)
+    assert static.count() > 0 and static.exceptAll(flags).count() == 0
+
+
+def test_static_table_has_comorbidities_and_changed_tables_give_new_stages(spark, sf_tiny, scratch):
+    for name in os.listdir(sf_tiny):
+        os.symlink(f"{sf_tiny}/{name}", f"{scratch}/{name}")
+    raw, out = ExtractConfig(exit_point="Raw"), f"{scratch}/out"
+    before = {r["table"]: r["rows"] for r in extract.extract_timestamped(spark, scratch, out, raw).collect()}
+    assert_static_has_comorbidities(spark, scratch, f"{out}/static", "timestamped", "stay_id")
+    fewer = spark.read.parquet(f"{sf_tiny}/icustay_detail.parquet").where("stay_id % 2 = 0")
+    os.unlink(f"{scratch}/icustay_detail.parquet")  # the link made above
+    fewer.write.parquet(f"{scratch}/icustay_detail.parquet")
+    after = {r["table"]: r["rows"] for r in extract.extract_timestamped(spark, scratch, out, raw).collect()}
+    assert after["static"] < before["static"]
+
+
+@pytest.mark.parametrize("source, key", [(TimestampedSource, "stay_id"), (OffsetSource, "patientunitstayid")])
+def test_a_file_of_ids_restricts_either_cohort(spark, sf_tiny, scratch, source, key):
+    ids = sorted(r[0] for r in source(spark, sf_tiny).cohort.select(key).collect())[:2]
+    with open(f"{scratch}/ids.csv", "w") as file:
+        file.write("\n".join(["id", *map(str, ids), str(ids[0]), "", "-1"]))
+    found = source(spark, sf_tiny, ExtractConfig(ids_file=f"{scratch}/ids.csv")).cohort.select(key).collect()
+    assert sorted(r[0] for r in found) == ids
+
+
+def test_coma_scores_follow_the_bucket_width(spark, sf_small):
+    for source, scores in ((TimestampedSource, bedside.timestamped_coma_scores), (OffsetSource, bedside.offset_coma_scores)):
+        src = source(spark, sf_small, ExtractConfig(width_hours=6))
+        narrow = scores(source(spark, sf_small)).select("stay_id", F.floor(F.col("hours_in") / 6)).distinct()
+        wide = scores(src).select("stay_id", "hours_in").distinct()
+        narrow, wide = ({tuple(r) for r in df.collect()} for df in (narrow, wide))
+        # Scores charted after discharge count as long as the stay's last bucket lasts.
+        last = {tuple(r) for r in src.stay_window.select(src.stay_window.columns[0], "max_hours").collect()}
+        assert narrow <= wide and wide - narrow <= last and max(h for _, h in wide) <= 40
 
 
 def test_extraction_stops_on_missing_source(spark, scratch):

@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     ex.add_argument("--los-min", type=int, default=24)
     ex.add_argument("--los-max", type=int, default=240)
     ex.add_argument("--patient-group", default="generic")
+    ex.add_argument("--ids", help="CSV file of stay ids to keep, with a header")
     ex.add_argument("--no-removal", action="store_true")
     ex.add_argument("--scaler")
     ex.add_argument("--cache")
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
 
         cfg = ExtractConfig(age_min=args.age_min, los_min=args.los_min, los_max=args.los_max,
                             patient_group=args.patient_group, exit_point=args.exit_point,
-                            no_removal=args.no_removal)
+                            no_removal=args.no_removal, ids_file=args.ids)
         if args.source == "timestamped":
             report = extract.extract_timestamped(spark, args.data, args.out, cfg, args.cache, args.force)
         else:

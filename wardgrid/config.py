@@ -16,7 +16,8 @@ class ExtractConfig:
     age_min, los_min, los_max: adult stays of los_min to los_max hours.
     width_hours: bucket width.  patient_group: 'generic', 'arf', 'shock', 'chf' or 'copd'
     (case ignored); custom_ids: optional stay ids that always restrict the
-    cohort.  exit_point: last stage written.  no_removal: skip outlier
+    cohort; ids_file: a CSV file of stay ids that does the same, for long lists.
+    exit_point: last stage written.  no_removal: skip outlier
     masking.  stay_mean_fill: use the stay mean in imputation.  seed: split
     seed.
     """
@@ -27,6 +28,7 @@ class ExtractConfig:
     width_hours: int = 1
     patient_group: str = "generic"
     custom_ids: tuple[int, ...] | None = None
+    ids_file: str | None = None
     exit_point: str = "All"
     no_removal: bool = False
     stay_mean_fill: bool = True

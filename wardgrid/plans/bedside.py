@@ -75,7 +75,7 @@ def timestamped_coma_scores(src: TimestampedSource) -> DataFrame:
              .agg(*[F.max(F.when(item == code, value)).alias(name) for name, (code, _) in COMA_ITEMS.items()]))
     so_far = Window.partitionBy("stay_id").orderBy("charttime").rowsBetween(Window.unboundedPreceding, 0)
     total = sum((F.last(name, ignorenulls=True).over(so_far) for name in COMA_ITEMS), F.lit(0.0))
-    return parts.select("stay_id", hour_bucket("icu_intime", "charttime").alias("hours_in"), total.alias("score"))
+    return parts.select("stay_id", hour_bucket("icu_intime", "charttime", src.cfg.width_hours).alias("hours_in"), total.alias("score"))
 
 
 def offset_coma_scores(src: OffsetSource) -> DataFrame:
@@ -85,7 +85,7 @@ def offset_coma_scores(src: OffsetSource) -> DataFrame:
         (F.col("nursingchartcelltypevallabel") == "Glasgow coma score") & (F.col("nursingchartcelltypevalname") == "GCS Total")
         & (F.col("nursingchartoffset") >= 0)).select(STAY, "nursingchartoffset", value.alias("value")).where(F.col("value").between(3, 15))
     scores = charted.groupBy(STAY, "nursingchartoffset").agg(F.avg("value").alias("score"))
-    return (scores.join(src.stay_window.select(STAY, "max_hours"), STAY).withColumn("hours_in", minute_bucket("nursingchartoffset"))
+    return (scores.join(src.stay_window.select(STAY, "max_hours"), STAY).withColumn("hours_in", minute_bucket("nursingchartoffset", src.cfg.width_hours))
             .where("hours_in <= max_hours").select(F.col(STAY).alias("stay_id"), "hours_in", "score"))
 
 

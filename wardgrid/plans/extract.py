@@ -7,7 +7,7 @@ The timestamped dataset has six tables on the same (stay, hour) grid or
 stay set: vital (vital-sign means and counts, later scaled, imputed and
 masked), labs (pooled lab variables, outliers blanked), lab_grid (every lab
 variable in long form), cultures (last culture values and site columns), inv
-(intervention flags) and static.  The offset dataset has the same tables
+(intervention flags) and static (with comorbidity flags).  The offset dataset has the same tables
 without labs.
 
 Stages are saved through the stage cache (cohort first), so a stopped run
@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from wardgrid.config import DEFAULT, EXIT_POINTS, ExtractConfig
 from wardgrid.operators import cleaning
 from wardgrid.operators.learning import split_by_hash
-from wardgrid.plans import bedside, features
+from wardgrid.plans import bedside, diagnoses, features
 from wardgrid.plans.benchmark import SEQ_FEATURES, build_sequences
 from wardgrid.plans.offsets import CANONICAL_VITALS, STAY, OffsetSource
 from wardgrid.plans.timestamped import VITALS, TimestampedSource
 from wardgrid.sources import sinks
-from wardgrid.sources.contract import require_sources
+from wardgrid.sources.contract import JOB_TABLES, require_sources
 from wardgrid.sources.sinks import default_output
 from wardgrid.sources.stage_cache import StageCache
+from wardgrid.sources.tables import table_version
 
 
 class KeySetError(RuntimeError):
@@ -43,9 +44,15 @@ def _reached(cfg: ExtractConfig, point: str) -> bool:
     return EXIT_POINTS.index(cfg.exit_point) >= EXIT_POINTS.index(point)
 
 
-def _params(root: str, cfg: ExtractConfig, *names: str) -> dict:
-    base = {"root": root, "age_min": cfg.age_min, "los_min": cfg.los_min, "los_max": cfg.los_max,
-            "patient_group": cfg.patient_group.lower(), "custom_ids": list(cfg.custom_ids or ()),
+def _versions(spark: SparkSession, root: str, source: str) -> dict:
+    """What tells these very tables from changed ones in a stage's key."""
+    versions = {table: table_version(spark, root, table) for table in JOB_TABLES[source]}
+    return {"root": root, "tables": versions}
+
+
+def _params(data: dict, cfg: ExtractConfig, *names: str) -> dict:
+    base = data | {"age_min": cfg.age_min, "los_min": cfg.los_min, "los_max": cfg.los_max,
+            "patient_group": cfg.patient_group.lower(), "custom_ids": list(cfg.custom_ids or ()), "ids_file": cfg.ids_file,
             "width_hours": cfg.width_hours}
     base.update({n: getattr(cfg, n) for n in names})
     return base
@@ -87,31 +94,32 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None =
     contract = require_sources(spark, root, "timestamped")
     sinks.write_table(contract, f"{output_dir.rstrip('/')}/_source_contract")
     cache = cache or StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
-    src = TimestampedSource(spark, root, config)
-    src.use_stage("cohort", cache.get("cohort", _params(root, config), lambda: src.cohort))
-    vital = cache.get("vital_raw", _params(root, config), lambda: src.hourly_vital_grid)
-    inv = cache.get("interventions", _params(root, config), lambda: src.intervention_matrix)
-    static = cache.get("static", _params(root, config), lambda: src.static_table)
+    src, data = TimestampedSource(spark, root, config), _versions(spark, root, "timestamped")
+    src.use_stage("cohort", cache.get("cohort", _params(data, config), lambda: src.cohort))
+    vital = cache.get("vital_raw", _params(data, config), lambda: src.hourly_vital_grid)
+    inv = cache.get("interventions", _params(data, config), lambda: src.intervention_matrix)
+    static = cache.get("static", _params(data, config), lambda: src.static_table.join(
+        diagnoses.timestamped_flags(src.t), "stay_id", "left"))
     _check_keys(vital, inv, static, "stay_id")
-    labs = cache.get("labs", _params(root, config, "no_removal"), lambda: src.lab_grid)
-    cultures = cache.get("cultures", _params(root, config), lambda: src.culture_grid)
-    lab_grid = cache.get("lab_grid", _params(root, config, "no_removal"), lambda: features.timestamped_labs(src))
+    labs = cache.get("labs", _params(data, config, "no_removal"), lambda: src.lab_grid)
+    cultures = cache.get("cultures", _params(data, config), lambda: src.culture_grid)
+    lab_grid = cache.get("lab_grid", _params(data, config, "no_removal"), lambda: features.timestamped_labs(src))
     tables = {"vital": vital, "inv": inv, "static": static, "labs": labs, "lab_grid": lab_grid, "cultures": cultures}
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
-        masked = cache.get("vital_masked", _params(root, config, "no_removal"), lambda: src.masked_vital_grid)
+        masked = cache.get("vital_masked", _params(data, config, "no_removal"), lambda: src.masked_vital_grid)
         tables["vital"] = masked
     if _reached(config, "Impute"):
-        scaler = cache.get("scaler", _params(root, config, "no_removal"), lambda: src.scaler(masked))
+        scaler = cache.get("scaler", _params(data, config, "no_removal"), lambda: src.scaler(masked))
         stats = cleaning.collect_stats(scaler)
         keys = ["stay_id", "hours_in"]
-        final = cache.get("vital_imputed", _params(root, config, "no_removal", "stay_mean_fill"), lambda: (
+        final = cache.get("vital_imputed", _params(data, config, "no_removal", "stay_mean_fill"), lambda: (
             src.imputed_vital_grid(cleaning.zscore(masked, stats, VITALS))
             .join(src.observation_mask(masked), keys)))
         tables.update(vital=final, scaler=scaler)
     split = _reached(config, "All")
     if split:
-        splits = cache.get("split", _params(root, config, "seed"), lambda: split_by_hash(src.cohort, "stay_id",
+        splits = cache.get("split", _params(data, config, "seed"), lambda: split_by_hash(src.cohort, "stay_id",
                                                                                           config.seed))
         for name in ("vital", "inv", "static", "labs", "lab_grid", "cultures"):
             tables[name] = tables[name].join(splits, "stay_id")
@@ -130,22 +138,22 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
     contract = require_sources(spark, root, "offsets")
     sinks.write_table(contract, f"{output_dir.rstrip('/')}/_source_contract")
     cache = StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
-    src = OffsetSource(spark, root, config)
-    src.use_stage("cohort", cache.get("cohort", _params(root, config), lambda: src.cohort))
-    vital = cache.get("vital_raw", _params(root, config), lambda: src.hourly_vital_grid)
+    src, data = OffsetSource(spark, root, config), _versions(spark, root, "offsets")
+    src.use_stage("cohort", cache.get("cohort", _params(data, config), lambda: src.cohort))
+    vital = cache.get("vital_raw", _params(data, config), lambda: src.hourly_vital_grid)
     keys = [STAY, "hours_in"]
 
-    inv = cache.get("treatments", _params(root, config),
+    inv = cache.get("treatments", _params(data, config),
                     lambda: bedside.offset_treatments(src).join(src.order_span_hours(), keys))
-    cultures = cache.get("cultures", _params(root, config), lambda: bedside.offset_cultures(src))
-    static = cache.get("static", _params(root, config), lambda: src.cohort.join(
-        src.stay_window.select(STAY, "max_hours"), STAY))
+    cultures = cache.get("cultures", _params(data, config), lambda: bedside.offset_cultures(src))
+    static = cache.get("static", _params(data, config), lambda: src.cohort.join(
+        src.stay_window.select(STAY, "max_hours"), STAY).join(diagnoses.offset_flags(src.t).withColumnRenamed("stay_id", STAY), STAY, "left"))
     _check_keys(vital, inv, static, STAY)
-    lab_grid = cache.get("lab_grid", _params(root, config, "no_removal"), lambda: features.offset_labs(src))
+    lab_grid = cache.get("lab_grid", _params(data, config, "no_removal"), lambda: features.offset_labs(src))
     tables = {"vital": vital, "lab_grid": lab_grid, "cultures": cultures, "inv": inv, "static": static}
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
-        masked = cache.get("vital_masked", _params(root, config, "no_removal"), lambda: src.masked_vital_grid)
+        masked = cache.get("vital_masked", _params(data, config, "no_removal"), lambda: src.masked_vital_grid)
         tables["vital"] = masked
     if _reached(config, "Impute"):
         if scaler_path:
@@ -153,12 +161,12 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
         else:
             stats = cleaning.collect_stats(TimestampedSource(spark, root, config).scaler())
         mask = cleaning.observation_mask(masked, keys, CANONICAL_VITALS)
-        final = cache.get("vital_imputed", _params(root, config, "no_removal", "stay_mean_fill") | {"scaler": stats},
+        final = cache.get("vital_imputed", _params(data, config, "no_removal", "stay_mean_fill") | {"scaler": stats},
                           lambda: src.imputed(src.scaled_with(stats)).join(mask, keys))
         tables["vital"] = final
     split = _reached(config, "All")
     if split:
-        splits = cache.get("split", _params(root, config, "seed"), lambda: split_by_hash(src.cohort, STAY,
+        splits = cache.get("split", _params(data, config, "seed"), lambda: split_by_hash(src.cohort, STAY,
                                                                                           config.seed))
         for name in tables:
             tables[name] = tables[name].join(splits, STAY)

@@ -20,6 +20,7 @@ from wardgrid.functions.time import minute_bucket
 from wardgrid.operators import cleaning, grid, intervals, readings
 from wardgrid.operators.readings import Rule
 from wardgrid.plans import diagnoses
+from wardgrid.sources.lookups import read_ids
 from wardgrid.sources.tables import SourceTables
 
 STAY = "patientunitstayid"
@@ -139,6 +140,8 @@ class OffsetSource:
         if c.custom_ids:
             ids = self.spark.createDataFrame([(int(i),) for i in c.custom_ids], f"{STAY} long")
             kept = kept.join(ids, STAY, "left_semi")
+        if c.ids_file:
+            kept = kept.join(read_ids(self.spark, c.ids_file, STAY), STAY, "left_semi")
         return kept.select(
             STAY, "gender", "age", "ethnicity",
             _mortality("hospitaldischargestatus", "alive", "expired", 0).alias("hosp_mort"),

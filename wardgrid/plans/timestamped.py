@@ -22,6 +22,7 @@ from wardgrid.functions.time import MICROS_PER_HOUR, elapsed_micros, hour_bucket
 from wardgrid.operators import cleaning, grid, intervals, readings
 from wardgrid.operators.readings import Rule, items
 from wardgrid.plans import diagnoses
+from wardgrid.sources.lookups import read_ids
 from wardgrid.sources.tables import SourceTables
 
 # Bedside vital signs per chart time: variable, item codes and valid range
@@ -212,6 +213,8 @@ class TimestampedSource:
         if c.custom_ids:
             ids = self.spark.createDataFrame([(int(i),) for i in c.custom_ids], "stay_id long")
             j = j.join(ids, "stay_id", "left_semi")
+        if c.ids_file:
+            j = j.join(read_ids(self.spark, c.ids_file), "stay_id", "left_semi")
         mort_icu = F.when(F.col("deathtime").between(F.col("icu_intime"), F.col("icu_outtime")), 1).otherwise(0)
         mort_hosp = F.when(F.col("deathtime").between(F.col("admittime"), F.col("dischtime")), 1).otherwise(0)
         return j.select(
@@ -470,7 +473,7 @@ class TimestampedSource:
             parts.append(va.unpivot(["stay_id", "starttime", "endtime"], drugs, "treatment", "_rate")
                          .filter(F.col("_rate").isNotNull()).drop("_rate"))
         inputs = [f for f in ("heparin", *TRANSFUSION_ITEMS, "colloid_bolus", "crystalloid_bolus") if f in flags]
-        if inputs and self.t.exists("inputevents"):
+        if inputs:
             parts.append(self._input_intervals(inputs))
         if not parts:
             return self.spark.createDataFrame([], "stay_id long, starttime timestamp_ntz, endtime timestamp_ntz, "

@@ -37,6 +37,8 @@ TIMESTAMPED_REQUIREMENTS = {
                         "dobutamine milrinone",
     "crrt": "stay_id charttime",
     "charlson": "subject_id hadm_id " + _CHARLSON,
+    "diagnoses_icd": "hadm_id icd_code icd_version",
+    "d_icd_diagnoses": "icd_code icd_version long_title",
 }
 # Tables and columns of the offset source; each also needs patientunitstayid.
 OFFSET_REQUIREMENTS = {
@@ -100,11 +102,11 @@ def source_contract(spark: SparkSession, root: str) -> DataFrame:
     return check_sources(spark, root)
 
 
-# Tables each extraction reads; optional ones only add features when present.
+# Tables each extraction reads.
 JOB_TABLES = {
-    "timestamped": (("icustay_detail", "admissions", "chartevents", "labevents", "ventilation", "vasoactive_agent",
-                     "microbiologyevents"), ("inputevents",)),
-    "offsets": (("patient", "lab", "nursecharting", "medication"), ()),
+    "timestamped": ("icustay_detail", "admissions", "chartevents", "labevents", "ventilation", "vasoactive_agent",
+                     "microbiologyevents", "inputevents", "diagnoses_icd"),
+    "offsets": ("patient", "lab", "nursecharting", "medication", "microlab", "intakeoutput", "diagnosis"),
 }
 
 
@@ -115,14 +117,13 @@ class MissingSourceError(RuntimeError):
 def require_sources(spark: SparkSession, root: str, source: str) -> DataFrame:
     """Check the tables and columns one extraction reads before it runs.
 
-    Returns the status rows of those requirements; raises when a required
-    (not optional) table or column is missing.
+    Returns the status rows of those requirements; raises when a table or
+    column is missing.
     """
-    required, optional = JOB_TABLES[source]
     wanted = TIMESTAMPED_REQUIREMENTS if source == "timestamped" else OFFSET_REQUIREMENTS
     extra = [] if source == "timestamped" else ["patientunitstayid"]
     rows = []
-    for table in (*required, *optional):
+    for table in JOB_TABLES[source]:
         cols = [*extra, *wanted[table].split()]
         if not table_exists(spark, root, table):
             rows += [(table, c, "no_table", 0) for c in cols]
@@ -131,7 +132,7 @@ def require_sources(spark: SparkSession, root: str, source: str) -> DataFrame:
         sample = df.limit(10).count()
         rows += [(table, c, "ok" if c in df.columns else "no_column", sample if c in df.columns else 0)
                  for c in cols]
-    bad = [(t, c, s) for t, c, s, _ in rows if s != "ok" and t in required]
+    bad = [(t, c, s) for t, c, s, _ in rows if s != "ok"]
     if bad:
         raise MissingSourceError(f"missing source tables or columns: {bad[:10]}")
     return spark.createDataFrame(rows, "table_name string, column_name string, status string, sample_rows int")
