@@ -209,17 +209,27 @@ def look_up(keys: DataFrame, index: CaptureIndex) -> DataFrame:
     """The records of each distinct ``key``, read from the archives by range.
 
     Keys are sorted first, so neighbouring lookups share directories and blocks.
+    The places found are then sorted by archive and offset, so each archive is
+    opened by few tasks and read from front to back.
     """
+    def find(batches):
+        for batch in batches:
+            found = [place for key in batch.column("key").to_pylist() for place in index.find(key)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["file", "start", "length"])
+
     def read(batches):
         for batch in batches:
-            found = [parse_record(read_range(*place)) for key in batch.column("key").to_pylist() for place in index.find(key)]
+            found = [parse_record(read_range(*place.values())) for place in batch.to_pylist()]
             if found:
                 yield pa.RecordBatch.from_pylist([{k: r[k] for k in columns} for r in found], schema=kind)
 
     columns = ("capture", "record_type", "refers_to", "payload_bytes", "payload_digest")
     kind = pa.schema([(c, pa.int64() if c == "payload_bytes" else pa.string()) for c in columns])
     parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (keys.select("key").distinct().repartitionByRange(parts, "key").sortWithinPartitions("key")
+    places = staged(keys.select("key").distinct().repartitionByRange(parts, "key").sortWithinPartitions("key")
+                    .mapInArrow(find, "file string, start bigint, length bigint"), "places")
+    return (places.repartitionByRange(parts, "file", "start").sortWithinPartitions("file", "start")
             .mapInArrow(read, "capture string, record_type string, refers_to string, payload_bytes bigint, payload_digest string"))
 
 
