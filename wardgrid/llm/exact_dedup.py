@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from .native_text import ascii_lower
 from .storage import free_name, quoted, shared_path, staged, with_row
 
+# Copies of a text beyond which its rows are compared in parts first.
+COMMON = 1_000
+PARTS = 256
+
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Room set aside for each store's log would take far more disk than the entries themselves.
@@ -84,15 +88,19 @@ class DedupStore:
         groups = self.groups()
         content = self.spark.read.parquet(self.content)
         narrow = content.select("key", "place", "digest")
-        hits = narrow.join(groups.where("size > 1").select("digest"), "digest").select("place")
-        texts = content.select("place", "key", "digest", "content").join(hits, "place", "left_semi")
-        # Equal first and last text of a digest: all are equal.  Each task sends two texts a digest at most.
-        unequal = staged(texts.groupBy("digest").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+        part = F.when(F.col("size") > COMMON, F.pmod(F.xxhash64("place"), F.lit(PARTS)))
+        hits = narrow.join(groups.where("size > 1").select("digest", "size"), "digest").select("place", part.alias("part"))
+        texts = content.select("place", "key", "digest", "content").join(hits, "place")
+        # Equal first and last text of a digest: all are equal.  Each task sends two texts a digest and part at
+        # most, and only the parts of common digests, or what differs already, are compared again.
+        ends = F.min("content").alias("low"), F.max("content").alias("high")
+        parts = texts.groupBy("digest", "part").agg(*ends).where("part is not null or low <> high")
+        unequal = staged(parts.groupBy("digest").agg(F.min("low").alias("low"), F.max("high").alias("high"))
                          .where("low <> high").select("digest"), "unequal-texts")
         out = narrow.join(groups, "digest")
         if unequal.isEmpty():
             return out
-        texts = texts.join(unequal, "digest")
+        texts = texts.drop("part").join(unequal, "digest")
         apart = texts.groupBy("digest", "content").agg(F.max(F.struct("key", "place")).alias("keep"), F.count("*").alias("size"))
         return out.join(unequal, "digest", "left_anti").unionByName(texts.join(apart, ["digest", "content"]).drop("content"))
 
