@@ -7,11 +7,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from wardgrid.llm import decontaminate, exact_dedup, license_scan, mixing, quality, simhash, toxicity
-from wardgrid.llm.labelled import training_rows
+from wardgrid.llm.labelled import encoded_examples, training_rows
 from wardgrid.llm.storage import shared_path
 
 WORD = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -68,6 +69,15 @@ def test_exact_dedup_compares_whole_texts_when_digests_meet(spark, docs):
     assert kept == len({lower(t) for _, t, _ in ROWS})
 
 
+def test_exact_dedup_compares_common_digests_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "COMMON", 5)
+    texts = ["same"] * 40 + ["sand"] + ["tie"] * 30 + ["one", "one", "off"]
+    store = exact_dedup.DedupStore(spark, shared_path(spark, "common"), digest=lambda t: t.substr(1, 1))
+    store.add(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    kept = {r.key: r["size"] for r in store.decisions().where("place = keep.place").collect()}
+    assert kept == {39: 40, 40: 1, 70: 30, 72: 2, 73: 1}
+
+
 def test_exact_dedup_state_outlives_a_batch(spark, docs):
     folder = shared_path(spark, "batches")
     for part in (docs.where("doc_id < 6"), docs.where("doc_id >= 6 or doc_id is null")):
@@ -217,6 +227,20 @@ def labelled(spark, word: str):
     return docs, labels, {i: y for i, _, y in rows}
 
 
+def test_examples_stay_within_their_bytes(spark):
+    rows = [(i, i % 2, "x" * (1_000_000 if i < 4 else 10 + i)) for i in range(40)] + [(40, 0, None)]
+    sample = spark.createDataFrame(rows, "id long, label int, text string").repartition(3)
+
+    def copy(batch):
+        return {"a": pa.array([(t or "").encode() for t in batch.column("text").to_pylist()], pa.binary())}
+
+    everything = encoded_examples(sample, copy, ("a",), 10_000_000)
+    assert [(a.as_py().decode(), y.as_py()) for a, y in everything] == [(t or "", y) for _, y, t in rows]
+    assert [(a.as_py().decode(), y.as_py()) for a, y in encoded_examples(sample, copy, ("a",), 20_000)] == [
+        (t or "", y) for i, y, t in rows if i >= 4]
+    assert encoded_examples(sample.limit(0), copy, ("a",), 20_000) == []
+
+
 def test_training_rows_are_bounded_when_ids_repeat(spark):
     docs = spark.createDataFrame([(i % 40 if i < 80 else 7, None if i % 3 else f"text {i}", "s") for i in range(500)], SCHEMA).repartition(5)
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")

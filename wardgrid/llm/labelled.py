@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import staged
+from .words import map_batches
+
 
 def held_out(doc_id, folds: int, fold: int):
     """Whether a document belongs to the fold that is never learnt from.  A null id is held out."""
@@ -33,3 +40,19 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, fo
     # Copies of an id combine before the shuffle, however many rows have it.
     one = F.min_by("text", F.struct(F.col("text").isNull(), F.xxhash64("text")))
     return texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(one.alias("text")).select("id", "text", "label")
+
+
+def encoded_examples(rows: DataFrame, encode: Callable[[pa.RecordBatch], dict], columns: tuple[str, ...],
+                     max_bytes: int) -> list[tuple[pa.Scalar, ...]]:
+    """(columns, label) of the training rows in order of id, turned into the binary ``columns`` by ``encode`` in tasks.
+
+    The driver never holds more than ``max_bytes`` of them: each class may fill
+    half, and where it would exceed that its largest rows are left out.
+    """
+    coded = map_batches(rows, encode, ", ".join(f"{c} binary" for c in columns)).select("id", "label", *columns)
+    coded = staged(coded.withColumn("bytes", sum(F.octet_length(c) for c in columns).cast("long")), "examples")
+    smaller = Window.partitionBy("label").orderBy("bytes", "id")  # over the sizes of the sampled rows alone
+    fitting = coded.select("id", "label", F.sum("bytes").over(smaller).alias("total")).where(F.col("total") <= max_bytes // 2)
+    table = coded.join(F.broadcast(fitting.select("id")), "id", "left_semi").select("id", "label", *columns).toArrow()
+    parts = [table[c] for c in (*columns, "label")]
+    return [tuple(p[i] for p in parts) for i in np.argsort(table["id"].to_numpy(), kind="stable")]

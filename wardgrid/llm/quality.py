@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import held_out, training_rows
+from .labelled import encoded_examples, held_out, training_rows
 from .words import Words, map_batches, text_blocks
 
 BITS = 17
@@ -96,10 +96,11 @@ class SubwordModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0,
-          max_rows: int = 6_000, **settings) -> SubwordModel:
+          max_rows: int = 6_000, max_bytes: int = 80_000_000, **settings) -> SubwordModel:
     """Fit on at most ``max_rows`` labelled documents outside fold ``fold``.
 
-    Tasks reduce each text to its buckets and their shares; only those reach the driver.
+    Tasks reduce each text to its buckets and their shares; only those reach
+    the driver, and at most ``max_bytes`` of them.
     """
     def encode(batch: pa.RecordBatch) -> dict:
         ids, shares = [], []
@@ -112,10 +113,8 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0,
         return {"ids": pa.array(ids, pa.binary()), "shares": pa.array(shares, pa.binary())}
 
     sample = training_rows(docs, labels, "quality", folds, fold, max_rows)
-    rows = map_batches(sample, encode, "ids binary, shares binary").select("id", "label", "ids", "shares").toArrow()
-    rows = rows.sort_by([("id", "ascending"), ("ids", "ascending")])
-    examples = [(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(s.as_buffer(), np.float32), y)
-                for a, s, y in zip(rows["ids"], rows["shares"], rows["label"].to_pylist())]
+    examples = [(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(s.as_buffer(), np.float32), y.as_py())
+                for a, s, y in encoded_examples(sample, encode, ("ids", "shares"), max_bytes)]
     return SubwordModel(**settings).fit(examples)
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import held_out, training_rows
+from .labelled import encoded_examples, held_out, training_rows
 from .storage import free_name, quoted
 from .words import Words, map_batches, text_blocks
 
@@ -88,10 +88,11 @@ class FtrlModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1,
-          max_rows: int = 12_000, **settings) -> FtrlModel:
+          max_rows: int = 12_000, max_bytes: int = 80_000_000, **settings) -> FtrlModel:
     """Fit on at most ``max_rows`` labelled documents outside fold ``fold``.
 
-    Tasks reduce the texts to feature sets; only those sets reach the driver.
+    Tasks reduce the texts to feature sets; only those sets reach the driver,
+    and at most ``max_bytes`` of them.
     """
     def encode(batch: pa.RecordBatch) -> dict:
         sets = []
@@ -103,9 +104,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1,
         return {"features": pa.array(sets, pa.binary())}
 
     sample = training_rows(docs, labels, "toxic", folds, fold, max_rows)
-    rows = map_batches(sample, encode, "features binary").select("id", "label", "features").toArrow()
-    rows = rows.sort_by([("id", "ascending"), ("features", "ascending")])
-    examples = [(np.frombuffer(x.as_buffer(), np.uint32), y) for x, y in zip(rows["features"], rows["label"].to_pylist())]
+    examples = [(np.frombuffer(x.as_buffer(), np.uint32), y.as_py()) for x, y in encoded_examples(sample, encode, ("features",), max_bytes)]
     return FtrlModel(**settings).fit(examples)
 
 
