@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from wardgrid.streaming import batch_log, bucket_stats, lab_revisions
+from wardgrid.sources.tables import read_table
+from wardgrid.streaming import batch_log, bucket_stats, lab_revisions, risk_scores
 
 LAB = "patientunitstayid long, labname string, labresultoffset long, labresultrevisedoffset long, labresult double"
 
@@ -36,3 +37,20 @@ def test_readings_of_one_time_combine_across_batches(spark, scratch):
 def test_nothing_streamed_yet(spark, scratch):
     assert batch_log.read_log(spark, f"{scratch}/none", LAB).count() == 0
     assert bucket_stats.current(spark, f"{scratch}/none").count() == 0
+
+
+def test_risks_follow_what_was_charted(spark, sf_tiny, scratch):
+    table = read_table(spark, sf_tiny, "chartevents")
+    feed = f"{scratch}/feed"
+
+    def arrive(rows):
+        rows.write.mode("append").parquet(feed)
+        # A new board each time, as after a restart.
+        board = risk_scores.RiskBoard(spark, sf_tiny, f"{scratch}/board")
+        board.start(spark.readStream.schema(table.schema).parquet(feed), f"{scratch}/progress").awaitTermination()
+        return {r.stay_id: r.hours_observed for r in board.current().collect()}
+
+    before = arrive(table.limit(0))
+    after = arrive(table)
+    assert before and set(before.values()) == {0}
+    assert after.keys() == before.keys() and max(after.values()) > 0

@@ -140,11 +140,7 @@ class Benchmark:
         masked = self.src.masked_vital_grid
         imputed = self.src.imputed_vital_grid(self.src.scaled_vital_grid(masked))
         masks = self.src.observation_mask(masked)
-        inv = self.src.intervention_matrix
-        keys = ["stay_id", "hours_in"]
-        j = imputed.join(masks, keys, "left").join(inv, keys, "left")
-        return j.select(*keys, *[F.coalesce(F.col(f).cast("float"), F.lit(0.0).cast("float")).alias(f)
-                                 for f in SEQ_FEATURES])
+        return join_features(imputed, masks, self.src.intervention_matrix)
 
     @cached_property
     def sequences(self) -> DataFrame:
@@ -270,6 +266,14 @@ def _auc(pred: DataFrame) -> float | None:
     return rows[0]["auc"] if rows else None
 
 
+def join_features(imputed: DataFrame, masks: DataFrame, treatments: DataFrame) -> DataFrame:
+    """The 36 features of each hour of ``imputed``; what is missing is 0."""
+    keys = ["stay_id", "hours_in"]
+    j = imputed.join(masks, keys, "left").join(treatments, keys, "left")
+    return j.select(*keys, *[F.coalesce(F.col(f).cast("float"), F.lit(0.0).cast("float")).alias(f)
+                             for f in SEQ_FEATURES])
+
+
 def build_sequences(hourly: DataFrame, stays: DataFrame, features=SEQ_FEATURES) -> DataFrame:
     """Per stay, one hour-ordered series per feature.
 

@@ -15,10 +15,11 @@ from wardgrid.sources.tables import path_exists
 
 
 def start_log(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], output_dir: str, checkpoint: str,
-              available_now: bool = True) -> StreamingQuery:
-    """Write ``summarise(batch)`` of every micro-batch of ``rows``; progress goes to ``checkpoint``."""
+              available_now: bool = True, then: Callable[[int], None] = lambda batch_id: None) -> StreamingQuery:
+    """Write ``summarise(batch)`` of every micro-batch of ``rows``, call ``then`` with its id; progress goes to ``checkpoint``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         summarise(batch).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
+        then(batch_id)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -50,7 +50,12 @@ def start(events: DataFrame, stays: DataFrame, output_dir: str, checkpoint: str,
 
 def current(spark: SparkSession, output_dir: str) -> DataFrame:
     """The up-to-date hourly statistics: one row per stay, hour and vital."""
-    sums = read_log(spark, output_dir, LOG_SCHEMA).groupBy(*TIME_KEYS).agg(
+    return combine(read_log(spark, output_dir, LOG_SCHEMA))
+
+
+def combine(log: DataFrame) -> DataFrame:
+    """Hourly statistics of the partial sums of any number of batches."""
+    sums = log.groupBy(*TIME_KEYS).agg(
         F.sum("total").alias("total"), F.sum("n").alias("n"))
     mean = F.col("total") / F.col("n")
     value = F.when(F.col("variable") == "temperature", F.round(mean, 2)).otherwise(mean)
