@@ -96,7 +96,7 @@ class SubwordModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0,
-          max_rows: int = 6_000, max_bytes: int = 80_000_000, **settings) -> SubwordModel:
+          max_rows: int = 6_000, max_bytes: int = 160_000_000, **settings) -> SubwordModel:
     """Fit on at most ``max_rows`` labelled documents outside fold ``fold``.
 
     Tasks reduce each text to its buckets and their shares; only those reach

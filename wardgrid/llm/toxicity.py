@@ -88,7 +88,7 @@ class FtrlModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1,
-          max_rows: int = 12_000, max_bytes: int = 80_000_000, **settings) -> FtrlModel:
+          max_rows: int = 12_000, max_bytes: int = 160_000_000, **settings) -> FtrlModel:
     """Fit on at most ``max_rows`` labelled documents outside fold ``fold``.
 
     Tasks reduce the texts to feature sets; only those sets reach the driver,
