@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wardgrid.config import ExtractConfig
-from wardgrid.plans import bedside, extract
+from wardgrid.plans import bedside, extract, modelling
 from wardgrid.plans.diagnoses import comorbidity_flags
 from wardgrid.plans.offsets import OffsetSource
 from wardgrid.plans.timestamped import TimestampedSource
@@ -62,13 +63,37 @@ def test_resume_reuses_stages(spark, sf_small, scratch):
     assert [r[2] for r in reuse.log] == [False, True]
 
 
-def test_compile_dataset_laws(spark, sf_small, scratch):
-    extract.extract_timestamped(spark, sf_small, f"{scratch}/ds", ExtractConfig())
-    seq = extract.compile_dataset(spark, f"{scratch}/ds")
-    for r in seq.collect():
-        assert len(r["seq"]) == 36
-        assert all(len(a) == r["n_hours"] for a in r["seq"])
-        assert r["split"] in ("train", "dev", "test")
+def test_both_datasets_compile_to_the_training_sequences(spark, sf_tiny, scratch):
+    want = {(r.source, r.stay_id): r for r in modelling.training_sequences(spark, sf_tiny, f"{scratch}/want").collect()}
+    extract.extract_timestamped(spark, sf_tiny, f"{scratch}/timestamped")
+    extract.extract_offsets(spark, sf_tiny, f"{scratch}/offset")
+    found = {(source, r.stay_id): r for source in modelling.SOURCES for r in extract.compile_dataset(spark, f"{scratch}/{source}").collect()}
+    assert found.keys() == want.keys() and {source for source, _ in found} == set(modelling.SOURCES)
+    for key, r in found.items():
+        assert (r.split, r.n_hours, r.mort_hosp) == (want[key].split, want[key].n_hours, want[key].mort_hosp)
+        assert len(r.seq) == 202 and np.allclose(r.seq, want[key].seq, atol=1e-5)
+
+
+def test_offset_dataset_takes_saved_or_own_statistics(spark, sf_tiny, scratch):
+    cfg, stages = ExtractConfig(exit_point="Impute"), f"{scratch}/stages"
+    extract.extract_offsets(spark, sf_tiny, f"{scratch}/own", cfg, cache_dir=stages, own_statistics=True)
+    scaler = spark.read.parquet(f"{scratch}/own/feature_scaler")
+    measured = OffsetSource(spark, sf_tiny).masked_vital_grid.agg(F.avg("heart_rate_mean"), F.stddev("heart_rate_mean")).first()
+    fitted = {r.variable: (r["mean"], r["std"]) for r in scaler.collect()}
+    assert fitted["heart_rate"] == pytest.approx(tuple(measured)) and len(fitted) == 83
+    extract.extract_offsets(spark, sf_tiny, f"{scratch}/again", cfg, f"{scratch}/own/feature_scaler", stages)
+    own, again = (spark.read.parquet(f"{scratch}/{name}/features") for name in ("own", "again"))
+    assert own.count() > 0 and own.where("value is null").isEmpty() and own.exceptAll(again).isEmpty() and again.exceptAll(own).isEmpty()
+    scaler.where("variable <> 'ph'").write.parquet(f"{scratch}/partial")
+    with pytest.raises(extract.ScalerError, match="ph"):
+        extract.extract_offsets(spark, sf_tiny, f"{scratch}/no", cfg, f"{scratch}/partial", stages)
+
+
+def test_restarted_extractions_of_both_sources_reuse_their_stages(spark, sf_tiny, scratch):
+    rows = extract.resume_extraction(spark, sf_tiny, scratch).collect()
+    for source in modelling.SOURCES:
+        reused = {r.stage: r.reused for r in rows if r.source == source}
+        assert reused["cohort"] and reused["vital_raw"] and reused["lab_grid"] and not reused["features"]
 
 
 def test_offsets_extraction(spark, sf_small, scratch):

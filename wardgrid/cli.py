@@ -1,7 +1,7 @@
 """Command line: run an extraction, the benchmark or the profiling reports.
 
     python -m wardgrid.cli extract --source timestamped --data DIR --out DIR [--exit-point All]
-    python -m wardgrid.cli extract --source offsets --data DIR --out DIR [--scaler DIR/scaler]
+    python -m wardgrid.cli extract --source offsets --data DIR --out DIR [--scaler DIR/feature_scaler | --own-statistics]
     python -m wardgrid.cli benchmark --data DIR --out DIR
     python -m wardgrid.cli profile --data DIR --out DIR
 
@@ -30,7 +30,8 @@ def main(argv: list[str] | None = None) -> None:
     ex.add_argument("--patient-group", default="generic")
     ex.add_argument("--ids", help="CSV file of stay ids to keep, with a header")
     ex.add_argument("--no-removal", action="store_true")
-    ex.add_argument("--scaler")
+    ex.add_argument("--scaler", help="feature_scaler of a timestamped dataset, to scale the offset source")
+    ex.add_argument("--own-statistics", action="store_true", help="scale the offset source with its own statistics")
     ex.add_argument("--cache")
     ex.add_argument("--force", action="store_true")
     bm = sub.add_parser("benchmark")
@@ -51,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
         if args.source == "timestamped":
             report = extract.extract_timestamped(spark, args.data, args.out, cfg, args.cache, args.force)
         else:
-            report = extract.extract_offsets(spark, args.data, args.out, cfg, args.scaler, args.cache, args.force)
+            report = extract.extract_offsets(spark, args.data, args.out, cfg, args.scaler, args.cache, args.force,
+                                             args.own_statistics)
         report.show(truncate=False)
     elif args.command == "benchmark":
         from wardgrid.plans import benchmark

@@ -74,10 +74,11 @@ def zscore(wide: DataFrame, stats: Mapping[str, tuple[float | None, float | None
 
 
 def impute(wide: DataFrame, stay: str, order: str, variables: Sequence[str],
-           stay_mean_fill: bool = True, suffix: str = "_mean") -> DataFrame:
+           stay_mean_fill: bool = True, suffix: str = "_mean", masks: bool = False) -> DataFrame:
     """Forward fill within the stay, then the stay's mean of observed values,
     then 0.  All variables share one window sort per stay; stays are bounded
     by the length-of-stay limit, so no window partition grows with the data.
+    ``masks`` adds the columns of ``observation_mask``.
     """
     ordered = Window.partitionBy(stay).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(stay)
@@ -89,13 +90,16 @@ def impute(wide: DataFrame, stay: str, order: str, variables: Sequence[str],
             filled.append(F.avg(x).over(whole))
         filled.append(F.lit(0.0))
         cols.append(F.coalesce(*filled).alias(v))
-    return wide.select(*cols)
+    return wide.select(*cols, *(_mask_columns(variables) if masks else []))
+
+
+def _mask_columns(variables: Sequence[str]) -> list:
+    return [F.when(F.col(f"{v}_count") > 0, 1).otherwise(0).cast("int").alias(f"{v}_mask") for v in variables]
 
 
 def observation_mask(wide: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """``<var>_mask`` = 1 where ``<var>_count`` > 0, else 0."""
-    return wide.select(*keys, *[F.when(F.col(f"{v}_count") > 0, 1).otherwise(0).cast("int").alias(f"{v}_mask")
-                                for v in variables])
+    return wide.select(*keys, *_mask_columns(variables))
 
 
 def one_hot(col: str, values: Sequence[str]) -> list:

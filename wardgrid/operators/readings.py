@@ -3,7 +3,7 @@ revision handling and last values."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -132,6 +132,19 @@ def pool_variables(long_stats: DataFrame, mapping: DataFrame, keys: Sequence[str
     return pooled.withColumnRenamed("target", variable).filter(F.col("count") > 0)
 
 
+def pool_columns(wide_stats: DataFrame, keys: Sequence[str], sides: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``pool_variables`` for one row per key: ``<target>_mean`` and ``<target>_count`` from the columns of each target's sides.
+
+    Nothing is shuffled; a target without values has count 0 and no mean.
+    """
+    cols = []
+    for target, names in sides.items():
+        count = sum((F.col(f"{n}_count") for n in names), F.lit(0))
+        total = sum((F.coalesce(F.col(f"{n}_mean") * F.col(f"{n}_count"), F.lit(0.0)) for n in names), F.lit(0.0))
+        cols += [F.try_divide(total, count).alias(f"{target}_mean"), count.alias(f"{target}_count")]
+    return wide_stats.select(*keys, *cols)
+
+
 def drop_conflicts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row for each key whose non-NULL values agree, with that value (NULL if it has none).
 

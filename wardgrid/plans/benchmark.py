@@ -137,10 +137,7 @@ class Benchmark:
     @cached_property
     def hourly_features(self) -> DataFrame:
         """One row per grid hour with the 36 features."""
-        masked = self.src.masked_vital_grid
-        imputed = self.src.imputed_vital_grid(self.src.scaled_vital_grid(masked))
-        masks = self.src.observation_mask(masked)
-        return join_features(imputed, masks, self.src.intervention_matrix)
+        return join_features(self.src.imputed_vital_grid(masks=True), self.src.intervention_matrix)
 
     @cached_property
     def sequences(self) -> DataFrame:
@@ -266,10 +263,10 @@ def _auc(pred: DataFrame) -> float | None:
     return rows[0]["auc"] if rows else None
 
 
-def join_features(imputed: DataFrame, masks: DataFrame, treatments: DataFrame) -> DataFrame:
-    """The 36 features of each hour of ``imputed``; what is missing is 0."""
+def join_features(vitals: DataFrame, treatments: DataFrame) -> DataFrame:
+    """The 36 features of each hour of ``vitals`` (imputed, with masks); what is missing is 0."""
     keys = ["stay_id", "hours_in"]
-    j = imputed.join(masks, keys, "left").join(treatments, keys, "left")
+    j = vitals.join(treatments, keys, "left")
     return j.select(*keys, *[F.coalesce(F.col(f).cast("float"), F.lit(0.0).cast("float")).alias(f)
                              for f in SEQ_FEATURES])
 

@@ -3,12 +3,15 @@
 Each run first checks that the tables and columns it reads exist (the report
 is written as ``_source_contract``) and stops before any work if not.
 
-The timestamped dataset has six tables on the same (stay, hour) grid or
+The timestamped dataset has these tables on the same (stay, hour) grid or
 stay set: vital (vital-sign means and counts, later scaled, imputed and
 masked), labs (pooled lab variables, outliers blanked), lab_grid (every lab
-variable in long form), cultures (last culture values and site columns), inv
-(intervention flags) and static (with comorbidity flags).  The offset dataset has the same tables
-without labs.
+variable in long form), bedside (coma score, weight, urine output, pressures),
+cultures (last culture values and site columns), inv (intervention flags) and
+static (with comorbidity flags).  Once gaps are filled it also has features:
+all 116 hourly variables in long form, the measured ones scaled with the
+statistics in feature_scaler.  The offset dataset has the same tables without
+labs and scaler.
 
 Stages are saved through the stage cache (cohort first), so a stopped run
 resumes from its finished stages.  The exit point decides how far cleaning
@@ -19,6 +22,8 @@ anything is written.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +31,8 @@ from wardgrid.config import DEFAULT, EXIT_POINTS, ExtractConfig
 from wardgrid.operators import cleaning
 from wardgrid.operators.learning import split_by_hash
 from wardgrid.plans import bedside, diagnoses, features
-from wardgrid.plans.benchmark import SEQ_FEATURES, build_sequences
-from wardgrid.plans.offsets import CANONICAL_VITALS, STAY, OffsetSource
+from wardgrid.plans.modelling import sequences
+from wardgrid.plans.offsets import STAY, OffsetSource
 from wardgrid.plans.timestamped import VITALS, TimestampedSource
 from wardgrid.sources import sinks
 from wardgrid.sources.contract import JOB_TABLES, require_sources
@@ -40,6 +45,23 @@ class KeySetError(RuntimeError):
     """The vital, intervention and static outputs do not cover the same stays."""
 
 
+class ScalerError(ValueError):
+    """A saved scaler lacks measured variables."""
+
+
+def _read_scaler(spark: SparkSession, path: str) -> DataFrame:
+    """A saved ``feature_scaler``: one row for each variable of the catalogue."""
+    scaler = spark.read.parquet(path)
+    missing = set(features.MEASURED) - {r["variable"] for r in scaler.select("variable").distinct().collect()}
+    if missing:
+        raise ScalerError(f"{path} has no statistics of {sorted(missing)[:5]}; pass a dataset's feature_scaler")
+    return scaler
+
+
+def _without_gaps(hours: DataFrame, scaler: DataFrame, cfg: ExtractConfig) -> DataFrame:
+    return cleaning.scale_and_fill_long(hours, scaler, ["variable"], ["stay_id"], "hours_in", cfg.stay_mean_fill)
+
+
 def _reached(cfg: ExtractConfig, point: str) -> bool:
     return EXIT_POINTS.index(cfg.exit_point) >= EXIT_POINTS.index(point)
 
@@ -73,7 +95,7 @@ def _write(output_dir: str, tables: dict[str, DataFrame], key: str, split: bool)
     for name, df in tables.items():
         path = f"{output_dir.rstrip('/')}/{name}"
         part = "split" if split and "split" in df.columns else None
-        if "hours_in" in df.columns:
+        if "hours_in" in df.columns and name != "features":  # filling leaves features clustered by stay
             sinks.write_panel(df, path, key, part)
         else:
             sinks.write_table(df, path, part)
@@ -104,7 +126,8 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None =
     labs = cache.get("labs", _params(data, config, "no_removal"), lambda: src.lab_grid)
     cultures = cache.get("cultures", _params(data, config), lambda: src.culture_grid)
     lab_grid = cache.get("lab_grid", _params(data, config, "no_removal"), lambda: features.timestamped_labs(src))
-    tables = {"vital": vital, "inv": inv, "static": static, "labs": labs, "lab_grid": lab_grid, "cultures": cultures}
+    beside = cache.get("bedside", _params(data, config, "no_removal"), lambda: features.timestamped_bedside(src))
+    tables = {"vital": vital, "inv": inv, "static": static, "labs": labs, "lab_grid": lab_grid, "bedside": beside, "cultures": cultures}
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
         masked = cache.get("vital_masked", _params(data, config, "no_removal"), lambda: src.masked_vital_grid)
@@ -112,32 +135,39 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None =
     if _reached(config, "Impute"):
         scaler = cache.get("scaler", _params(data, config, "no_removal"), lambda: src.scaler(masked))
         stats = cleaning.collect_stats(scaler)
-        keys = ["stay_id", "hours_in"]
-        final = cache.get("vital_imputed", _params(data, config, "no_removal", "stay_mean_fill"), lambda: (
-            src.imputed_vital_grid(cleaning.zscore(masked, stats, VITALS))
-            .join(src.observation_mask(masked), keys)))
-        tables.update(vital=final, scaler=scaler)
+        final = cache.get("vital_imputed", _params(data, config, "no_removal", "stay_mean_fill"),
+                          lambda: src.imputed_vital_grid(cleaning.zscore(masked, stats, VITALS), masks=True))
+        hours = cache.get("features", _params(data, config, "no_removal"),
+                          lambda: features.stacked_features(masked, lab_grid, beside, cultures, inv))
+        feature_scaler = cache.get("feature_scaler", _params(data, config, "no_removal"), lambda: features.fit_measures(hours))
+        tables.update(vital=final, scaler=scaler, feature_scaler=feature_scaler, features=_without_gaps(hours, feature_scaler, config))
     split = _reached(config, "All")
     if split:
         splits = cache.get("split", _params(data, config, "seed"), lambda: split_by_hash(src.cohort, "stay_id",
                                                                                           config.seed))
-        for name in ("vital", "inv", "static", "labs", "lab_grid", "cultures"):
-            tables[name] = tables[name].join(splits, "stay_id")
+        tables = {name: df.join(splits, "stay_id") if "stay_id" in df.columns else df for name, df in tables.items()}
     return _write(output_dir, tables, "stay_id", split)
 
 
 def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = None,
                     config: ExtractConfig = DEFAULT, scaler_path: str | None = None,
-                    cache_dir: str | None = None, force: bool = False) -> DataFrame:
+                    cache_dir: str | None = None, force: bool = False, own_statistics: bool = False,
+                    cache: StageCache | None = None) -> DataFrame:
     """Run the offset-source extraction, scaled with the timestamped source's statistics.
 
-    ``scaler_path`` points at a saved timestamped scaler table; without it the
-    statistics are fitted from the timestamped tables under ``root``.
+    ``scaler_path`` points at the ``feature_scaler`` of a timestamped dataset;
+    without it the statistics are fitted from the timestamped tables under
+    ``root``, or from the offset source itself if ``own_statistics``.
     """
+    if scaler_path and own_statistics:
+        raise ValueError("pass a saved scaler or ask for own statistics, not both")
     output_dir = output_dir or default_output(spark, "offsets")
     contract = require_sources(spark, root, "offsets")
     sinks.write_table(contract, f"{output_dir.rstrip('/')}/_source_contract")
-    cache = StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
+    foreign = _reached(config, "Impute") and not (scaler_path or own_statistics)
+    if foreign:
+        require_sources(spark, root, "timestamped")
+    cache = cache or StageCache(spark, cache_dir or f"{output_dir.rstrip('/')}/_stages", force)
     src, data = OffsetSource(spark, root, config), _versions(spark, root, "offsets")
     src.use_stage("cohort", cache.get("cohort", _params(data, config), lambda: src.cohort))
     vital = cache.get("vital_raw", _params(data, config), lambda: src.hourly_vital_grid)
@@ -150,40 +180,49 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
         src.stay_window.select(STAY, "max_hours"), STAY).join(diagnoses.offset_flags(src.t).withColumnRenamed("stay_id", STAY), STAY, "left"))
     _check_keys(vital, inv, static, STAY)
     lab_grid = cache.get("lab_grid", _params(data, config, "no_removal"), lambda: features.offset_labs(src))
-    tables = {"vital": vital, "lab_grid": lab_grid, "cultures": cultures, "inv": inv, "static": static}
+    beside = cache.get("bedside", _params(data, config, "no_removal"),
+                       lambda: features.offset_bedside(src).withColumnRenamed("stay_id", STAY))
+    tables = {"vital": vital, "lab_grid": lab_grid, "bedside": beside, "cultures": cultures, "inv": inv, "static": static}
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
         masked = cache.get("vital_masked", _params(data, config, "no_removal"), lambda: src.masked_vital_grid)
         tables["vital"] = masked
     if _reached(config, "Impute"):
+        hours = cache.get("features", _params(data, config, "no_removal"),
+                          lambda: features.stacked_features(masked, lab_grid, beside, cultures, inv))
         if scaler_path:
-            stats = cleaning.collect_stats(spark.read.parquet(scaler_path))
+            scaler = _read_scaler(spark, scaler_path)
+        elif foreign:
+            # A list of stays names those of the offset source, so it does not apply here.
+            everyone = replace(config, custom_ids=None, ids_file=None)
+            scaler = cache.get("foreign_scaler", _params(_versions(spark, root, "timestamped"), everyone, "no_removal"),
+                               lambda: features.fit_measures(features.timestamped_measures(TimestampedSource(spark, root, everyone))))
         else:
-            stats = cleaning.collect_stats(TimestampedSource(spark, root, config).scaler())
-        mask = cleaning.observation_mask(masked, keys, CANONICAL_VITALS)
+            scaler = cache.get("own_scaler", _params(data, config, "no_removal"), lambda: features.fit_measures(hours))
+        stats = cleaning.collect_stats(scaler)
         final = cache.get("vital_imputed", _params(data, config, "no_removal", "stay_mean_fill") | {"scaler": stats},
-                          lambda: src.imputed(src.scaled_with(stats)).join(mask, keys))
-        tables["vital"] = final
+                          lambda: src.imputed(src.scaled_with(stats), masks=True))
+        tables.update(vital=final, feature_scaler=scaler,
+                      features=_without_gaps(hours, scaler, config).withColumnRenamed("stay_id", STAY))
     split = _reached(config, "All")
     if split:
         splits = cache.get("split", _params(data, config, "seed"), lambda: split_by_hash(src.cohort, STAY,
                                                                                           config.seed))
-        for name in tables:
-            tables[name] = tables[name].join(splits, STAY)
+        tables = {name: df.join(splits, STAY) if STAY in df.columns else df for name, df in tables.items()}
     return _write(output_dir, tables, STAY, split)
 
 
 def compile_dataset(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Per-stay hour-ordered feature sequences with split and mortality label, from a written dataset."""
+    """One matrix of all hourly features per stay, with split and mortality label, from a written dataset of either source.
+
+    The series are those of ``modelling.sequences``.
+    """
     d = dataset_dir.rstrip("/")
-    vital = spark.read.parquet(f"{d}/vital").drop("split")
-    inv = spark.read.parquet(f"{d}/inv").drop("split")
     static = spark.read.parquet(f"{d}/static")
-    keys = ["stay_id", "hours_in"]
-    hourly = vital.join(inv, keys, "left").select(
-        *keys, *[F.coalesce(F.col(f).cast("float"), F.lit(0.0).cast("float")).alias(f) for f in SEQ_FEATURES])
-    stays = static.select("stay_id", "split", (F.col("max_hours") + 1).alias("n_hours"), "mort_hosp")
-    return build_sequences(hourly, stays)
+    key, outcome = (STAY, "hosp_mort") if STAY in static.columns else ("stay_id", "mort_hosp")
+    hours = spark.read.parquet(f"{d}/features").withColumnRenamed(key, "stay_id")
+    stays = static.select(F.col(key).alias("stay_id"), "split", F.col(outcome).cast("int").alias("mort_hosp"))
+    return sequences(hours, ["stay_id"]).join(stays, "stay_id").select("stay_id", "split", "n_hours", "mort_hosp", "seq")
 
 
 def compile_from_sources(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -194,16 +233,19 @@ def compile_from_sources(spark: SparkSession, root: str, output_dir: str | None
 
 
 def resume_extraction(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Run an extraction that stops after its Raw stages, then restart it to All.
+    """Run the extraction of each source so that it stops after its Raw stages, then restart it to All.
 
     The restart reads every stage whose parameters match from the stage
-    cache and computes only the rest.  Returns (stage, path, reused) of the
-    restarted run.
+    cache and computes only the rest.  Returns (source, stage, path, reused) of
+    the restarted runs.
     """
-    output_dir = output_dir or default_output(spark, "resume")
-    cache = f"{output_dir}/_stages"
-    extract_timestamped(spark, root, f"{output_dir}/first", ExtractConfig(exit_point="Raw"), cache)
-    stages = StageCache(spark, cache)
-    extract_timestamped(spark, root, f"{output_dir}/restarted", ExtractConfig(), cache=stages)
-    return stages.report()
-
+    output_dir = (output_dir or default_output(spark, "resume")).rstrip("/")
+    reports = []
+    for source, run, options in (("timestamped", extract_timestamped, {}),
+                                 ("offset", extract_offsets, {"scaler_path": f"{output_dir}/timestamped/restarted/feature_scaler"})):
+        folder = f"{output_dir}/{source}"
+        run(spark, root, f"{folder}/first", ExtractConfig(exit_point="Raw"), cache_dir=f"{folder}/_stages")
+        stages = StageCache(spark, f"{folder}/_stages")
+        run(spark, root, f"{folder}/restarted", ExtractConfig(), cache=stages, **options)
+        reports.append(stages.report().select(F.lit(source).alias("source"), "*"))
+    return reports[0].unionByName(reports[1])

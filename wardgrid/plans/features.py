@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardgrid import catalog
 from wardgrid.functions.recode import contains_any, map_value
 from wardgrid.functions.time import hour_bucket, minute_bucket
-from wardgrid.operators import grid, readings
+from wardgrid.operators import cleaning, grid, readings
 from wardgrid.plans import bedside
 from wardgrid.plans.offsets import CANONICAL_VITALS, STAY, OffsetSource
 from wardgrid.plans.timestamped import BLOOD_COUNT_ITEMS, CHEMISTRY_ITEMS, INTERVENTIONS, TimestampedSource
@@ -226,10 +226,28 @@ def _recorded(cultures: DataFrame, treatments: DataFrame) -> DataFrame:
     return _stacked(cultures, fields | sites).unionByName(_stacked(treatments, flags))
 
 
+def stacked_features(vitals: DataFrame, labs: DataFrame, bedside_hours: DataFrame, cultures: DataFrame, treatments: DataFrame) -> DataFrame:
+    """(stay_id, hours_in, variable, value, mask): all 116 features of one source from its hourly tables."""
+    tables = [df.withColumnRenamed(STAY, "stay_id") for df in (vitals, labs, bedside_hours, cultures, treatments)]
+    return _measured(*tables[:3]).unionByName(_recorded(*tables[3:]))
+
+
+def timestamped_measures(src: TimestampedSource) -> DataFrame:
+    """Hourly vitals, labs and bedside measures of the timestamped source, one row for each hour and variable."""
+    return _measured(src.masked_vital_grid, timestamped_labs(src), timestamped_bedside(src))
+
+
+def fit_measures(hours: DataFrame) -> DataFrame:
+    """(variable, n, mean, std) of every measured variable, also of those never observed."""
+    names = hours.sparkSession.createDataFrame([(v,) for v in MEASURED], "variable string")
+    fitted = cleaning.fit_long(hours.where(F.col("variable").isin(list(MEASURED))), ["variable"])
+    return names.join(fitted, "variable", "left").fillna(0, ["n"])
+
+
 def measured_hours(ts: TimestampedSource, off: OffsetSource) -> DataFrame:
     """Hourly vitals, labs and bedside measures of both sources, one row for each source, hour and variable."""
     named = lambda df: df.withColumnRenamed(STAY, "stay_id")
-    return _by_source({"timestamped": _measured(ts.masked_vital_grid, timestamped_labs(ts), timestamped_bedside(ts)),
+    return _by_source({"timestamped": timestamped_measures(ts),
                        "offset": _measured(named(off.masked_vital_grid), named(offset_labs(off)), offset_bedside(off))})
 
 

@@ -281,13 +281,8 @@ class OffsetSource:
     def hourly_vital_grid(self) -> DataFrame:
         """Canonical-name hourly means and counts on the cohort grid (unmasked)."""
         v = self.vitals.withColumn("hours_in", minute_bucket("chartoffset", self.cfg.width_hours))
-        long = readings.unpivot_values(v.select(STAY, "hours_in", *VITAL_COLUMNS), [STAY, "hours_in"],
-                                       VITAL_COLUMNS)
-        stats = readings.bucket_stats_long(long, [STAY, "hours_in"])
-        mapping = self.spark.createDataFrame([(src, tgt) for tgt, srcs in CANONICAL_SIDES.items() for src in srcs],
-                                             "variable string, target string")
-        pooled = readings.pool_variables(stats, mapping, [STAY, "hours_in"])
-        wide = grid.bucket_pivot(pooled, [STAY, "hours_in"], "variable", CANONICAL_VITALS)
+        stats = readings.bucket_stats_wide(v, [STAY, "hours_in"], VITAL_COLUMNS)
+        wide = readings.pool_columns(stats, [STAY, "hours_in"], CANONICAL_SIDES)
         out = grid.align_to_grid(self.time_grid, wide, [STAY, "hours_in"],
                                  {f"{v_}_count": 0 for v_ in CANONICAL_VITALS})
         cols = [c for v_ in CANONICAL_VITALS for c in (f"{v_}_mean", f"{v_}_count")]
@@ -306,8 +301,8 @@ class OffsetSource:
         """Scale with statistics fitted on another source, matched by canonical name."""
         return cleaning.zscore(self.masked_vital_grid, stats, CANONICAL_VITALS)
 
-    def imputed(self, scaled: DataFrame) -> DataFrame:
-        return cleaning.impute(scaled, STAY, "hours_in", CANONICAL_VITALS, self.cfg.stay_mean_fill)
+    def imputed(self, scaled: DataFrame, masks: bool = False) -> DataFrame:
+        return cleaning.impute(scaled, STAY, "hours_in", CANONICAL_VITALS, self.cfg.stay_mean_fill, masks=masks)
 
 
 # ---- runnable jobs: (spark, root) -> DataFrame -----------------------------------

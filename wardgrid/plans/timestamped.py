@@ -304,9 +304,9 @@ class TimestampedSource:
             stats = cleaning.collect_stats(self.scaler(m))
         return cleaning.zscore(m, stats, VITALS)
 
-    def imputed_vital_grid(self, scaled: DataFrame | None = None) -> DataFrame:
+    def imputed_vital_grid(self, scaled: DataFrame | None = None, masks: bool = False) -> DataFrame:
         z = scaled if scaled is not None else self.scaled_vital_grid()
-        return cleaning.impute(z, "stay_id", "hours_in", VITALS, self.cfg.stay_mean_fill)
+        return cleaning.impute(z, "stay_id", "hours_in", VITALS, self.cfg.stay_mean_fill, masks=masks)
 
     def observation_mask(self, masked: DataFrame | None = None) -> DataFrame:
         m = masked if masked is not None else self.masked_vital_grid
@@ -331,19 +331,16 @@ class TimestampedSource:
     @cached_property
     def blood_count_per_specimen(self) -> DataFrame:
         codes = list(BLOOD_COUNT_ITEMS.values())
-        name = None
-        for var, code in BLOOD_COUNT_ITEMS.items():
-            name = F.when(F.col("itemid") == code, F.lit(var)) if name is None else name.when(
-                F.col("itemid") == code, F.lit(var))
-        le = (self.t("labevents").filter(F.col("itemid").isin(codes))
-              .join(self.stay_window.select("subject_id"), "subject_id", "left_semi").withColumn("variable", name))
-        spec = le.groupBy("specimen_id").agg(F.max("subject_id").alias("subject_id"),
-                                             F.max("charttime").alias("charttime"))
-        vals = (le.filter(F.col("valuenum").isNotNull()).groupBy("specimen_id", "variable")
-                .agg(F.max("valuenum").alias("value")))
+        le = (self.t("labevents").filter(F.col("itemid").isin(codes) & F.col("specimen_id").isNotNull())
+              .join(self.stay_window.select("subject_id"), "subject_id", "left_semi"))
+        spec = le.groupBy("specimen_id").agg(
+            F.max("subject_id").alias("subject_id"), F.max("charttime").alias("charttime"),
+            *[F.max(F.when(F.col("itemid") == code, F.col("valuenum"))).alias(name)
+              for name, code in BLOOD_COUNT_ITEMS.items()])
         win = self.stay_window.select("stay_id", "subject_id", "icu_intime", "icu_outtime")
         placed = spec.join(win, "subject_id").filter(_in_window("charttime"))
-        return placed.join(vals, "specimen_id").select("stay_id", "specimen_id", "variable", "charttime", "value")
+        return readings.unpivot_values(placed, ["stay_id", "specimen_id", "charttime"], list(BLOOD_COUNT_ITEMS)).select(
+            "stay_id", "specimen_id", "variable", "charttime", "value")
 
     @cached_property
     def chart_lab_extra(self) -> DataFrame:

@@ -73,14 +73,13 @@ class RiskBoard:
             hours, grid.bucket_pivot(hourly, KEYS, "variable", VITALS), KEYS, {f"{v}_count": 0 for v in VITALS}))
         masked = source.masked_vital_grid
         # Gaps are filled from the whole stay, so later hours count before the window is cut.
-        filled = source.imputed_vital_grid(source.scaled_vital_grid(masked, self.statistics)).where(F.col("hours_in") < WINDOW_HOURS)
-        masks = source.observation_mask(masked).where(F.col("hours_in") < WINDOW_HOURS)
-        features = join_features(filled, masks, self.treatments)
+        filled = source.imputed_vital_grid(source.scaled_vital_grid(masked, self.statistics), masks=True).where(F.col("hours_in") < WINDOW_HOURS)
+        features = join_features(filled, self.treatments)
         vectors = (build_sequences(features, stays.selectExpr("stay_id", "'' split", "max_hours + 1 n_hours", "0 mort_hosp"))
                    .select(F.lit(TASK).alias("task"), "stay_id", "split", F.lit(0).alias("label"),
                            F.flatten("seq").cast("array<double>").alias("features"))
                    .select("task", "stay_id", "split", "label", learning.to_vector()))
-        observed = masks.groupBy("stay_id").agg(F.sum(F.greatest(*[f"{v}_mask" for v in VITALS])).cast("int").alias("hours_observed"))
+        observed = filled.groupBy("stay_id").agg(F.sum(F.greatest(*[f"{v}_mask" for v in VITALS])).cast("int").alias("hours_observed"))
         return (self.model.score(vectors).join(observed, "stay_id")
                 .select("stay_id", "hours_observed", F.col("prob").alias("risk")))
 
