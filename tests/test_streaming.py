@@ -34,6 +34,20 @@ def test_readings_of_one_time_combine_across_batches(spark, scratch):
     assert (row["mean"], row["count"]) == ((98.0 + 99.0 + 101.0) / 3, 1)
 
 
+def test_finished_batches_are_read_as_merged_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batch_log, "MERGE_EVERY", 2)
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    for batch in range(5):  # made-up lab results; the last one contradicts the newest revision
+        value = 139.0 if batch == 4 else 140.0 + batch
+        spark.createDataFrame([(1, "sodium", 5, min(batch, 3), value)], LAB).write.mode("append").parquet(feed)
+        lab_revisions.start(spark.readStream.schema(LAB).parquet(feed), out, f"{scratch}/progress").awaitTermination()
+    files = " ".join(batch_log.read_log(spark, out, lab_revisions.LOG_SCHEMA).inputFiles())
+    assert "upto=1/" in files and "upto=3/" in files
+    log = batch_log.read_log(spark, out, lab_revisions.LOG_SCHEMA)
+    assert sorted((r.labresultrevisedoffset, r.most) for r in log.collect()) == [(0, 140.0), (1, 141.0), (2, 142.0), (3, 139.0), (3, 143.0)]
+    assert [(r.labresultrevisedoffset, r.labresult) for r in lab_revisions.current(spark, out).collect()] == [(2, 142.0)]
+
+
 def test_nothing_streamed_yet(spark, scratch):
     assert batch_log.read_log(spark, f"{scratch}/none", LAB).count() == 0
     assert bucket_stats.current(spark, f"{scratch}/none").count() == 0

@@ -42,10 +42,15 @@ def partial_sums(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*TIME_KEYS).agg(F.sum("value").alias("total"), F.count("value").alias("n"))
 
 
+def merge_sums(log: DataFrame) -> DataFrame:
+    """The partial sums of several batches as those of one."""
+    return log.groupBy(*TIME_KEYS).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+
 def start(events: DataFrame, stays: DataFrame, output_dir: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     """Run the stream into ``output_dir``; progress goes to ``checkpoint``."""
-    return start_log(valid_readings(events, stays), partial_sums, output_dir, checkpoint, available_now)
+    return start_log(valid_readings(events, stays), partial_sums, merge_sums, output_dir, checkpoint, available_now)
 
 
 def current(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -55,8 +60,7 @@ def current(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def combine(log: DataFrame) -> DataFrame:
     """Hourly statistics of the partial sums of any number of batches."""
-    sums = log.groupBy(*TIME_KEYS).agg(
-        F.sum("total").alias("total"), F.sum("n").alias("n"))
+    sums = merge_sums(log)
     mean = F.col("total") / F.col("n")
     value = F.when(F.col("variable") == "temperature", F.round(mean, 2)).otherwise(mean)
     return bucket_stats_long(sums.withColumn("value", value), ["stay_id", "hours_in"])

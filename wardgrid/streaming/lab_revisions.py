@@ -29,16 +29,20 @@ def revision_ranges(lab: DataFrame) -> DataFrame:
     return lab.groupBy(*KEYS, REVISION).agg(F.min("labresult").alias("least"), F.max("labresult").alias("most"))
 
 
+def merge_ranges(log: DataFrame) -> DataFrame:
+    """The value ranges of several batches as those of one."""
+    return log.groupBy(*KEYS, REVISION).agg(F.min("least").alias("least"), F.max("most").alias("most"))
+
+
 def start(lab: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run the stream into ``output_dir``; progress goes to ``checkpoint``."""
     names = sorted({n for ns in LAB_NAMES.values() for n in ns})
     rows = lab.filter(F.col("labname").isin(names) & F.col("labresultoffset").isNotNull())
-    return start_log(rows.select(*KEYS, REVISION, "labresult"), revision_ranges, output_dir, checkpoint, available_now)
+    return start_log(rows.select(*KEYS, REVISION, "labresult"), revision_ranges, merge_ranges, output_dir, checkpoint, available_now)
 
 
 def current(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per result that has a valid revision, with the newest one."""
-    ranges = read_log(spark, output_dir, LOG_SCHEMA).groupBy(*KEYS, REVISION).agg(
-        F.min("least").alias("labresult"), F.max("most").alias("most"))
+    ranges = merge_ranges(read_log(spark, output_dir, LOG_SCHEMA)).withColumnRenamed("least", "labresult")
     agreed = ranges.filter((F.col("labresult") == F.col("most")) & (F.col("most") > LOW) & (F.col("most") <= HIGH))
     return latest_revision(agreed, KEYS, REVISION, ["labresult"])

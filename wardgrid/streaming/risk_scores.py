@@ -97,7 +97,7 @@ class RiskBoard:
             nothing = self.spark.createDataFrame([], "stay_id long, hours_in long, variable string, mean double, count long")
             self.score(nothing, self.stays).write.mode("overwrite").parquet(f"{self.folder}/risks/batch=-1")
         readings = bucket_stats.valid_readings(events, self.stays.drop("max_hours"))
-        return start_log(readings, bucket_stats.partial_sums, f"{self.folder}/readings", checkpoint, available_now, self._rescore)
+        return start_log(readings, bucket_stats.partial_sums, bucket_stats.merge_sums, f"{self.folder}/readings", checkpoint, available_now, self._rescore)
 
     def current(self) -> DataFrame:
         """One row per stay with its newest score."""
