@@ -39,9 +39,3 @@ def age_from_text(text: Column | str) -> Column:
     t = _col(text)
     return (F.when(t == "> 89", F.lit(90.0))
             .when(t.rlike(r"^[0-9]+\z"), t.try_cast("double")))
-
-
-def nan_to_null(c: Column | str) -> Column:
-    """NaN compares greater than any number in Spark; treat it as missing."""
-    v = _col(c)
-    return F.when(~F.isnan(v), v)

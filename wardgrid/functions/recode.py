@@ -27,11 +27,3 @@ def contains_any(c: Column | str, substrings: Iterable[str], ignore_case: bool =
     pattern = "(?:" + "|".join(re.escape(w) for w in words) + ")"
     text = F.lower(_col(c)) if ignore_case else _col(c)
     return F.coalesce(text.rlike(pattern), F.lit(False))
-
-
-def status_flag(c: Column | str, positive: str, negative: str) -> Column:
-    """1 if the lower-cased text contains ``positive``, 0 if ``negative``, else NULL."""
-    t = F.lower(_col(c))
-    return (F.when(t.contains(positive), F.lit(1))
-            .when(t.contains(negative), F.lit(0))
-            .cast("int"))

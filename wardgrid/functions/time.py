@@ -27,11 +27,6 @@ def minute_bucket(minutes: Column | str, width_hours: int = 1) -> Column:
     return F.floor(_col(minutes) / F.lit(60 * width_hours)).cast("long")
 
 
-def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Fractional hours between two timestamps."""
-    return elapsed_micros(start, end) / F.lit(float(MICROS_PER_HOUR))
-
-
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Fractional days between two timestamps."""
     return elapsed_micros(start, end) / F.lit(86_400_000_000.0)
