@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardgrid.operators.forest import Forest
 from wardgrid.operators.ranking import exact_rank, seeded_hash
 from wardgrid.session import checkpoint_dir
 
@@ -97,12 +98,9 @@ def logistic(weight: str, n_rows: int, c: float = 1.0, l1_ratio: float = 0.0) ->
 
 
 def forest(weight: str, n_trees: int = 100, max_depth: int = 30, seed: int = 42, min_instances: int = 1,
-           subsampling: float = 1.0, feature_subset: str = "sqrt") -> RandomForestClassifier:
-    """Class-weighted random forest; depth 30 is Spark's limit, so trees grow out."""
-    return RandomForestClassifier(featuresCol="features_vec", labelCol="label", weightCol=weight,
-                                  numTrees=n_trees, maxDepth=max_depth, seed=seed,
-                                  minInstancesPerNode=min_instances, subsamplingRate=subsampling,
-                                  featureSubsetStrategy=feature_subset, bootstrap=True)
+           subsampling: float = 1.0, feature_subset: str = "sqrt") -> Forest:
+    """Class-weighted random forest whose trees grow out to depth 30."""
+    return Forest(weight, n_trees, max_depth, seed, min_instances, subsampling, feature_subset)
 
 
 def run_concurrently(fn, items, workers: int = 8) -> list:

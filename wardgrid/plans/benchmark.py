@@ -6,10 +6,10 @@ shock (2, 4) and (6, 4).  Features of a stay are 36 hourly series (eleven
 imputed vitals, their observation masks and fourteen intervention flags);
 a task's feature vector is the first ``thresh`` hours, feature-major.
 
-Models are Spark ML logistic regression and random forests with balanced
-class weights.  The feature table is checkpointed before the many fits, so
-each fit reads it instead of recomputing the extraction.  Fitted models are
-saved, and reports about them load them while the source tables are unchanged.
+Models are logistic regression and random forests with balanced class weights.
+The feature table is checkpointed before the many fits, so each fit reads it
+instead of recomputing the extraction.  Fitted models are saved, and reports
+about them load them while the source tables are unchanged.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,10 +25,11 @@ from pyspark.sql.window import Window
 from wardgrid.config import DEFAULT, ExtractConfig
 from wardgrid.functions.time import hour_bucket
 from wardgrid.operators import learning, metrics
+from wardgrid.operators.forest import ForestModel, Tree
 from wardgrid.operators.readings import bucket_stats_long
 from wardgrid.plans.timestamped import (INTERVENTIONS, PEEP_UPPER, PEEP_VARIABLES, SHOCK_DRUGS, VITALS,
                                         TimestampedSource)
-from wardgrid.session import checkpoint_dir
+from wardgrid.session import checkpoint_dir, keep_small
 from wardgrid.sources.sinks import write_report
 from wardgrid.sources.stage_cache import fingerprint
 from wardgrid.sources.tables import TIMESTAMPED_TABLES, path_exists, table_version
@@ -38,7 +39,6 @@ TASKS = (("mortality_24", "mortality", 24), ("arf_2", "arf", 2), ("arf_6", "arf"
          ("shock_2", "shock", 2), ("shock_6", "shock", 6))
 SEQ_FEATURES = (*VITALS, *[f"{v}_mask" for v in VITALS], *INTERVENTIONS)
 MODELS = ("lr", "rf")
-SAVED_AS = {"lr": LogisticRegressionModel, "rf": RandomForestClassificationModel}
 FOLDS = 5
 FOLD_SEED = 42
 RESAMPLE_SEED = 11
@@ -48,7 +48,7 @@ RESAMPLE_SEED = 11
 class Fitted:
     """A fitted model, or the constant score of training rows that lack a second class."""
 
-    model: LogisticRegressionModel | RandomForestClassificationModel | None
+    model: LogisticRegressionModel | ForestModel | None
     constant: float = 0.5
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -87,12 +87,13 @@ class Benchmark:
     def model_dir(self) -> str:
         """The models of these very tables: changed tables get a new folder."""
         versions = [table_version(self.spark, self.root, name) for name in TIMESTAMPED_TABLES]
-        return f"{self.output_dir}/models/{fingerprint({'tables': versions, 'features': SEQ_FEATURES, 'config': asdict(self.cfg)})}"
+        return f"{self.output_dir}/models/{fingerprint({'tables': versions, 'features': SEQ_FEATURES, 'forest': Tree._fields, 'config': asdict(self.cfg)})}"
 
     # ---- splits and labels ---------------------------------------------------------
     @cached_property
     def split(self) -> DataFrame:
-        return learning.split_by_hash(self.src.cohort, "stay_id", self.cfg.seed)
+        """(stay_id, split); kept like the cohort, since every task reads it."""
+        return keep_small(learning.split_by_hash(self.src.cohort, "stay_id", self.cfg.seed))
 
     @cached_property
     def stays(self) -> DataFrame:
@@ -104,6 +105,7 @@ class Benchmark:
 
     @cached_property
     def arf_onsets(self) -> DataFrame:
+        """(stay_id, onset_hour) of stays with respiratory failure; kept, since each window reads it."""
         vent = (self.src.intervention_hours(("vent",)).filter(F.col("vent") == 1)
                 .select("stay_id", "hours_in"))
         starts = self.src.stay_window.select("stay_id", "icu_intime")
@@ -115,15 +117,16 @@ class Benchmark:
         masked = stats.filter((F.col("count") > 0) & ~((F.col("variable") == PEEP_VARIABLES[0])
                                                         & (F.col("mean") > PEEP_UPPER)))
         hours = vent.unionByName(masked.select("stay_id", "hours_in"))
-        return hours.groupBy("stay_id").agg(F.min("hours_in").alias("onset_hour"))
+        return keep_small(hours.groupBy("stay_id").agg(F.min("hours_in").alias("onset_hour")))
 
     @cached_property
     def shock_onsets(self) -> DataFrame:
+        """(stay_id, onset_hour) of stays with a vasopressor; kept, since each window reads it."""
         va = self.src.intervention_hours(SHOCK_DRUGS)
         cond = None
         for d in SHOCK_DRUGS:
             cond = (F.col(d) == 1) if cond is None else cond | (F.col(d) == 1)
-        return va.filter(cond).groupBy("stay_id").agg(F.min("hours_in").alias("onset_hour"))
+        return keep_small(va.filter(cond).groupBy("stay_id").agg(F.min("hours_in").alias("onset_hour")))
 
     def label_onset(self, kind: str, threshes: tuple[int, ...] = (2, 6), gap: int = GAP) -> DataFrame:
         onsets = self.arf_onsets if kind == "arf" else self.shock_onsets
@@ -209,7 +212,11 @@ class Benchmark:
         """Fit on the task's train and dev rows and save the model."""
         fitted = self.fit(model, self.training_rows(task), **params)
         if fitted.model is not None:
-            fitted.model.write().overwrite().save(f"{self.model_dir}/{save_as or f'{model}_{task}'}")
+            path = f"{self.model_dir}/{save_as or f'{model}_{task}'}"
+            if model == "lr":
+                fitted.model.write().overwrite().save(path)
+            else:
+                fitted.model.save(self.spark, path)
         return fitted
 
     def saved_or_fitted(self, task: str, model: str) -> Fitted:
@@ -217,7 +224,7 @@ class Benchmark:
         path = f"{self.model_dir}/{model}_{task}"
         # The data folder is written last, so its marker tells that the model is whole.
         if path_exists(self.spark, f"{path}/data/_SUCCESS"):
-            return Fitted(SAVED_AS[model].load(path))
+            return Fitted(LogisticRegressionModel.load(path) if model == "lr" else ForestModel.load(self.spark, path))
         return self.fit_task(task, model)
 
     def training_rows(self, task: str) -> DataFrame:
@@ -412,7 +419,7 @@ def feature_importance(spark: SparkSession, root: str, output_dir: str | None =
             elif name == "lr":
                 vals = [abs(c) for c in model.coefficients.toArray()]
             else:
-                vals = model.featureImportances.toArray().tolist()
+                vals = model.importances.tolist()
             for i, feature in enumerate(SEQ_FEATURES):
                 rows.append((task, name, feature, float(sum(vals[i * thresh:(i + 1) * thresh]))))
     df = spark.createDataFrame(rows, "task string, model string, feature string, importance double")

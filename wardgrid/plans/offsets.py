@@ -20,6 +20,7 @@ from wardgrid.functions.time import minute_bucket
 from wardgrid.operators import cleaning, grid, intervals, readings
 from wardgrid.operators.readings import Rule
 from wardgrid.plans import diagnoses
+from wardgrid.session import keep_small
 from wardgrid.sources.lookups import read_ids
 from wardgrid.sources.tables import SourceTables
 
@@ -142,13 +143,13 @@ class OffsetSource:
             kept = kept.join(ids, STAY, "left_semi")
         if c.ids_file:
             kept = kept.join(read_ids(self.spark, c.ids_file, STAY), STAY, "left_semi")
-        return kept.select(
+        return keep_small(kept.select(
             STAY, "gender", "age", "ethnicity",
             _mortality("hospitaldischargestatus", "alive", "expired", 0).alias("hosp_mort"),
             los.cast("double").alias("icu_los_hours"), "hospitaladmitoffset", "hospitaldischargeoffset",
             F.lit(0).cast("long").alias("unitadmitoffset"), "unitdischargeoffset", "hospitaladmitsource",
             "unitdischargelocation", _mortality("unitdischargestatus", "alive", "expired", 0).alias("icu_mort"),
-            "hospitaldischargeyear", "hospitalid").persist()
+            "hospitaldischargeyear", "hospitalid"))
 
     @cached_property
     def stay_window(self) -> DataFrame:

@@ -22,6 +22,7 @@ from wardgrid.functions.time import MICROS_PER_HOUR, elapsed_micros, hour_bucket
 from wardgrid.operators import cleaning, grid, intervals, readings
 from wardgrid.operators.readings import Rule, items
 from wardgrid.plans import diagnoses
+from wardgrid.session import keep_small
 from wardgrid.sources.lookups import read_ids
 from wardgrid.sources.tables import SourceTables
 
@@ -217,13 +218,13 @@ class TimestampedSource:
             j = j.join(read_ids(self.spark, c.ids_file), "stay_id", "left_semi")
         mort_icu = F.when(F.col("deathtime").between(F.col("icu_intime"), F.col("icu_outtime")), 1).otherwise(0)
         mort_hosp = F.when(F.col("deathtime").between(F.col("admittime"), F.col("dischtime")), 1).otherwise(0)
-        return j.select(
+        return keep_small(j.select(
             "subject_id", "hadm_id", "stay_id", "gender", F.col("admission_age").alias("age"), "race",
             "hospital_expire_flag", "hospstay_seq", "los_icu", "admittime", "dischtime", "icu_intime",
             "icu_outtime", "admission_type", "insurance", "deathtime", "discharge_location",
             mort_icu.cast("int").alias("mort_icu"), mort_hosp.cast("int").alias("mort_hosp"),
             F.coalesce(F.col("readmission_30"), F.lit(0)).cast("int").alias("readmission_30"),
-        ).distinct().persist()
+        ).distinct())
 
     @cached_property
     def stay_window(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins from
 # runtime sizes (a broadcast only when the measured side is under
@@ -48,3 +48,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def keep_small(df: DataFrame) -> DataFrame:
+    """Keep a table with about one row per stay in memory, in one partition for each core.
+
+    A kept table holds on to its number of shuffle partitions.  Every join with
+    it would start that many tasks, most of them with a few rows.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism).persist()
