@@ -193,7 +193,8 @@ class Forest:
 
         part = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < math.ceil(1_000_003 * min(1, CUT_ROWS / n))
         sample = data.where(part) if n > CUT_ROWS else data
-        found = sample.select("x").repartition(1).mapInArrow(find, "cuts binary").first()
+        # Read to the end: Spark starts a new Python worker after one that was left early.
+        found, = sample.select("x").repartition(1).mapInArrow(find, "cuts binary").collect()
         return np.frombuffer(found["cuts"], np.float32).reshape(-1, BINS - 1)
 
     def _drawn(self, batches: Iterator[pa.RecordBatch], cuts: np.ndarray):

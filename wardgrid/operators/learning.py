@@ -1,16 +1,16 @@
 """Training-set operators: splits, folds, labels by onset, class weights,
-resampling, sequences and fitted models (Spark ML)."""
+resampling, sequences and fitted models."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.operators.forest import Forest
+from wardgrid.operators.logistic import Logistic
 from wardgrid.operators.ranking import exact_rank, seeded_hash
 from wardgrid.session import checkpoint_dir
 
@@ -85,16 +85,14 @@ def to_vector(features: str = "features") -> Column:
     return array_to_vector(F.col(features)).alias("features_vec")
 
 
-def logistic(weight: str, n_rows: int, c: float = 1.0, l1_ratio: float = 0.0) -> LogisticRegression:
+def logistic(weight: str, n_rows: int, c: float = 1.0, l1_ratio: float = 0.0) -> Logistic:
     """Class-weighted logistic regression matching 0.5|w|^2 + C sum s_i loss_i.
 
-    Spark minimises sum(s_i loss_i) / sum(s_i) + regParam * penalty; with
-    balanced weights sum(s_i) = n, so regParam = 1 / (C n).  Features are not
-    standardised and the intercept is not penalised.
+    The loss is averaged over the weights; with balanced weights sum(s_i) = n,
+    so the penalty is 1 / (C n).  Features are not standardised and the
+    intercept is not penalised.
     """
-    return LogisticRegression(featuresCol="features_vec", labelCol="label", weightCol=weight,
-                              regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=l1_ratio,
-                              standardization=False, fitIntercept=True, maxIter=1000, tol=1e-9)
+    return Logistic(weight, 1.0 / (c * max(n_rows, 1)), l1_ratio)
 
 
 def forest(weight: str, n_trees: int = 100, max_depth: int = 30, seed: int = 42, min_instances: int = 1,
