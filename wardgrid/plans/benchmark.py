@@ -15,7 +15,7 @@ about them load them while the source tables are unchanged.
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -259,9 +259,11 @@ class Benchmark:
 
         def one_fold(f):
             pred = self.fit(model, data.filter(fold != f), **params).score(data.filter(fold == f))
-            return _auc(pred)
+            return pred.select(F.lit(f).alias("fold"), "label", F.col("prob").alias("score"))
 
-        return learning.run_concurrently(one_fold, range(k))
+        scored = reduce(DataFrame.unionByName, learning.run_concurrently(one_fold, range(k)))
+        areas = {r["fold"]: r["auc"] for r in metrics.auroc(scored, ["fold"]).collect()}
+        return [areas.get(f) for f in range(k)]
 
 
 def _auc(pred: DataFrame) -> float | None:
