@@ -153,3 +153,21 @@ def test_other_source_is_scored_on_every_split(spark, sf_small, monkeypatch):
     for r in rows:
         known = r.other_source_auc is not None and r.source_test_auc is not None
         assert r.auc_change == (r.other_source_auc - r.source_test_auc if known else None)
+
+
+def test_test_and_fold_rows_are_scored_once(spark, made_up, scratch, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    class Counting(Fitted):
+        def score(self, rows):
+            @F.udf("double")
+            def prob(stay_id):
+                scored.add(1)
+                return stay_id / N
+            return rows.select("task", "stay_id", "split", "label", prob("stay_id").alias("prob"))
+
+    monkeypatch.setattr(Benchmark, "fit", lambda self, model, train, **params: Counting(None))
+    results = benchmark.run_benchmark(spark, "unused", scratch).collect()
+    assert len(results) == len(TASKS) * len(MODELS)
+    # Every row once: test rows under the task's model, the others in their fold.
+    assert scored.value == len(made_up) * len(MODELS)
