@@ -47,5 +47,7 @@ def test_kept_tables_do_not_start_a_task_for_each_shuffle_partition(spark):
     try:
         kept = keep_small(spark.range(1000).groupBy((F.col("id") % 100).alias("stay_id")).count())
         assert kept.count() == 100 and kept.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        # A coalesce would make one task hold the memory of many shuffle partitions at once.
+        assert "Coalesce " not in kept._jdf.queryExecution().toString()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)

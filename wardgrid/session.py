@@ -54,6 +54,8 @@ def keep_small(df: DataFrame) -> DataFrame:
     """Keep a table with about one row per stay in memory, in one partition for each core.
 
     A kept table holds on to its number of shuffle partitions.  Every join with
-    it would start that many tasks, most of them with a few rows.
+    it would start that many tasks, most of them with a few rows.  The rows are
+    shuffled into the new partitions: merely coalesced, one task would work
+    through many of the old ones and hold the memory of all of them to its end.
     """
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism).persist()
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism).persist()
