@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from wardgrid.plans import features, features_sql
+from wardgrid.plans.offsets import OffsetSource
+from wardgrid.plans.timestamped import TimestampedSource
 
 CASES = [
     (features.lab_grid_full, features_sql.LAB_GRID_FULL_SQL),
@@ -33,6 +35,17 @@ def test_feature_table_holds_every_variable_of_both_sources(spark, sf_tiny, scra
     assert_same(recorded, duck(sf_tiny), features_sql.RECORDED_FEATURES_SQL)
 
 
+def test_feature_rows_come_in_order_of_stay_and_hour(spark, sf_tiny):
+    for rows in features.feature_rows(TimestampedSource(spark, sf_tiny), OffsetSource(spark, sf_tiny)).values():
+        placed = rows.where("variable in ('heart_rate', 'sodium', 'vent')").select(
+            F.spark_partition_id().alias("part"), "variable", "stay_id", "hours_in").collect()
+        by_part, homes = {}, {}
+        for r in placed:
+            by_part.setdefault((r.part, r.variable), []).append((r.stay_id, r.hours_in))
+            homes.setdefault((r.stay_id, r.variable), set()).add(r.part)
+        assert all(hours == sorted(hours) for hours in by_part.values()) and all(len(parts) == 1 for parts in homes.values())
+
+
 def test_drift_follows_from_the_feature_table(spark, sf_tiny, scratch):
     rows = features.hourly_feature_table(spark, sf_tiny, f"{scratch}/features").where("variable in ('heart_rate', 'sodium')").toPandas()
     drift = {r.variable: r for r in features.feature_drift(spark, sf_tiny).collect()}

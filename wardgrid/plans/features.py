@@ -99,14 +99,20 @@ def hourly_means(values: DataFrame, key: str, bounds: tuple[Mapping[str, float],
     return means.where(F.coalesce(F.col("mean") >= low, F.lit(True)) & F.coalesce(F.col("mean") <= high, F.lit(True)))
 
 
-def every_hour(means: DataFrame, hours: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
-    """(key, hours_in, variable, mean, mask) with a row for every grid hour and variable.
+def _by_stay(hours: DataFrame, key: str = "stay_id") -> DataFrame:
+    """The hours of a stay side by side and in order; cheap as long as an hour is one row."""
+    return hours.repartition(key).sortWithinPartitions(key, "hours_in")
+
+
+def every_hour(means: DataFrame, hours: DataFrame, key: str, variables: Sequence[str], by_stay: bool = False) -> DataFrame:
+    """(key, hours_in, variable, mean, mask) with a row for every grid hour and variable, if asked in the order of ``_by_stay``.
 
     The means of an hour meet the grid as one map, so the join moves one row
     for each hour, not one for each variable.
     """
     packed = means.groupBy(key, "hours_in").agg(F.map_from_entries(F.collect_list(F.struct("variable", "mean"))).alias("means"))
-    rows = grid.align_to_grid(hours.select(key, "hours_in"), packed, [key, "hours_in"]).select(
+    aligned = grid.align_to_grid(hours.select(key, "hours_in"), packed, [key, "hours_in"])
+    rows = (_by_stay(aligned, key) if by_stay else aligned).select(
         key, "hours_in", "means", F.explode(F.array(*map(F.lit, variables))).alias("variable"))
     mean = F.try_element_at("means", F.col("variable"))
     return rows.select(key, "hours_in", "variable", mean.alias("mean"), mean.isNotNull().cast("int").alias("mask"))
@@ -131,10 +137,10 @@ def timestamped_lab_values(src: TimestampedSource) -> DataFrame:
         "stay_id", hour_bucket("icu_intime", "charttime", src.cfg.width_hours).alias("hours_in"), "variable", "value")
 
 
-def timestamped_labs(src: TimestampedSource) -> DataFrame:
+def timestamped_labs(src: TimestampedSource, by_stay: bool = False) -> DataFrame:
     """``lab_grid_full`` for a source with its own options and saved stages."""
     means = hourly_means(timestamped_lab_values(src), "stay_id", None if src.cfg.no_removal else TIMESTAMPED_BOUNDS)
-    return every_hour(means, src.time_grid, "stay_id", LABS)
+    return every_hour(means, src.time_grid, "stay_id", LABS, by_stay)
 
 
 def lab_grid_full(spark: SparkSession, root: str) -> DataFrame:
@@ -155,10 +161,10 @@ def offset_lab_values(src: OffsetSource) -> DataFrame:
     return values.select(STAY, minute_bucket("chartoffset", src.cfg.width_hours).alias("hours_in"), "variable", "value")
 
 
-def offset_labs(src: OffsetSource) -> DataFrame:
+def offset_labs(src: OffsetSource, by_stay: bool = False) -> DataFrame:
     """``lab_grid_offsets`` for a source with its own options and saved stages."""
     means = hourly_means(offset_lab_values(src), STAY, None if src.cfg.no_removal else OFFSET_BOUNDS)
-    return every_hour(means, src.time_grid, STAY, LABS)
+    return every_hour(means, src.time_grid, STAY, LABS, by_stay)
 
 
 def lab_grid_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -251,16 +257,20 @@ def measured_hours(ts: TimestampedSource, off: OffsetSource) -> DataFrame:
                        "offset": _measured(named(off.masked_vital_grid), named(offset_labs(off)), offset_bedside(off))})
 
 
-def feature_rows(ts: TimestampedSource, off: OffsetSource) -> DataFrame:
-    """All features of both sources, one row for each source, hour and variable.
+def feature_rows(ts: TimestampedSource, off: OffsetSource) -> dict[str, DataFrame]:
+    """All features of each source, one row for each hour and variable.
 
     Every part already covers its source's whole grid, so the parts are
-    stacked and never joined.
+    stacked and never joined.  In each part a stay's rows are together and in
+    order of its hours; they are arranged before an hour becomes 116 rows.
     """
-    named = lambda df: df.withColumnRenamed(STAY, "stay_id")
-    return measured_hours(ts, off).unionByName(_by_source({
-        "timestamped": _recorded(ts.culture_grid, ts.intervention_matrix),
-        "offset": _recorded(named(bedside.offset_cultures(off)), named(bedside.offset_treatments(off)))}))
+    def stacked(vitals: DataFrame, labs: DataFrame, *others: DataFrame) -> DataFrame:
+        named = lambda df: df.withColumnRenamed(STAY, "stay_id")
+        return stacked_features(_by_stay(named(vitals)), labs, *[_by_stay(named(df)) for df in others])
+
+    return {"timestamped": stacked(ts.masked_vital_grid, timestamped_labs(ts, True), timestamped_bedside(ts), ts.culture_grid, ts.intervention_matrix),
+            "offset": stacked(off.masked_vital_grid, offset_labs(off, True), offset_bedside(off), bedside.offset_cultures(off),
+                              bedside.offset_treatments(off))}
 
 
 def hourly_feature_table(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -269,9 +279,10 @@ def hourly_feature_table(spark: SparkSession, root: str, output_dir: str | None
     Raises ``VariableSetError`` if a source with stays lacks a variable.
     """
     path = output_dir or sinks.default_output(spark, "features")
-    rows = feature_rows(TimestampedSource(spark, root), OffsetSource(spark, root))
-    sinks.write_panel(rows, path, "stay_id", "source")
-    written = spark.read.schema(rows.schema).parquet(path)
+    parts = feature_rows(TimestampedSource(spark, root), OffsetSource(spark, root))
+    for source, rows in parts.items():  # one by one: dealing rows out to the folders would sort them all again
+        sinks.write_table(rows, f"{path.rstrip('/')}/source={source}")
+    written = spark.read.schema(_by_source(parts).schema).parquet(path)
     held: dict[str, set] = {}
     for source, variable in written.select("source", "variable").distinct().collect():
         held.setdefault(source, set()).add(variable)
