@@ -68,3 +68,11 @@ def test_risks_follow_what_was_charted(spark, sf_tiny, scratch):
     after = arrive(table)
     assert before and set(before.values()) == {0}
     assert after.keys() == before.keys() and max(after.values()) > 0
+
+
+def test_scoring_sends_no_table_through_the_driver(spark, sf_tiny, scratch):
+    board = risk_scores.RiskBoard(spark, sf_tiny, f"{scratch}/board")
+    hourly = spark.createDataFrame([(1, 0, "heart_rate", 80.0, 1)], "stay_id long, hours_in long, variable string, mean double, count long")
+    plan = board.score(hourly, board.stays)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {r.task for r in board._benchmark.task_rows().select("task").distinct().collect()} == {"mortality_24"}

@@ -14,6 +14,7 @@ about them load them while the source tables are unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
 
@@ -64,15 +65,17 @@ class Benchmark:
 
     Models and reports go to ``output_dir``; without it, to a folder of the
     shared checkpoint folder that belongs to these tables and options alone.
+    Only the named tasks get rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, config: ExtractConfig = DEFAULT,
-                 output_dir: str | None = None):
+                 output_dir: str | None = None, tasks: Sequence[str] = tuple(name for name, _, _ in TASKS)):
         self.spark = spark
         self.root = root
         self.src = TimestampedSource(spark, root, config)
         self.cfg = config
         self._output_dir = output_dir
+        self.tasks = tasks
 
     @cached_property
     def output_dir(self) -> str:
@@ -152,22 +155,23 @@ class Benchmark:
         return build_sequences(self.hourly_features, self.stays.join(self.split, "stay_id"))
 
     def task_rows(self) -> DataFrame:
-        """(task, stay_id, split, label, thresh) for the five tasks.
+        """(task, stay_id, split, label, thresh) of each task.
 
         These are exactly the rows of the flattened feature table (every cohort
         stay has a full sequence), so jobs that need only labels and splits
         start here instead of building the features.
         """
-        parts = [self.label_mortality(24).select(F.lit("mortality_24").alias("task"), "stay_id", "split", "label",
-                                                 F.lit(24).alias("thresh"))]
+        parts = []
+        if "mortality_24" in self.tasks:
+            parts.append(self.label_mortality(24).select(F.lit("mortality_24").alias("task"), "stay_id", "split", "label",
+                                                         F.lit(24).alias("thresh")))
         for kind in ("arf", "shock"):
-            lab = self.label_onset(kind).join(self.split, "stay_id")
-            parts.append(lab.select(F.concat(F.lit(kind + "_"), F.col("thresh").cast("string")).alias("task"),
-                                    "stay_id", "split", "label", "thresh"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            threshes = tuple(thresh for name, of, thresh in TASKS if of == kind and name in self.tasks)
+            if threshes:
+                lab = self.label_onset(kind, threshes).join(self.split, "stay_id")
+                parts.append(lab.select(F.concat(F.lit(kind + "_"), F.col("thresh").cast("string")).alias("task"),
+                                        "stay_id", "split", "label", "thresh"))
+        return reduce(DataFrame.unionByName, parts)
 
     @cached_property
     def flat(self) -> DataFrame:

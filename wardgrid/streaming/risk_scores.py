@@ -44,7 +44,7 @@ class RiskBoard:
 
     @cached_property
     def _benchmark(self) -> Benchmark:
-        return Benchmark(self.spark, self.root)
+        return Benchmark(self.spark, self.root, tasks=(TASK,))
 
     @cached_property
     def stays(self) -> DataFrame:
@@ -66,21 +66,25 @@ class RiskBoard:
         return self._benchmark.saved_or_fitted(TASK, "lr")
 
     def score(self, hourly: DataFrame, stays: DataFrame) -> DataFrame:
-        """(stay_id, hours_observed, risk) of ``stays`` from their hourly means and counts so far."""
+        """(stay_id, hours_observed, risk) of ``stays`` from their hourly means and counts so far.
+
+        Every batch makes these joins again, so they meet by shuffle: sent to all
+        tasks, the tables of hours would pass through Spark's driver each time.
+        """
         hours = stays.select("stay_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("max_hours").cast("long"))).alias("hours_in"))
         source = TimestampedSource(self.spark, self.root)
         source.use_stage("hourly_vital_grid", grid.align_to_grid(
-            hours, grid.bucket_pivot(hourly, KEYS, "variable", VITALS), KEYS, {f"{v}_count": 0 for v in VITALS}))
+            hours, grid.bucket_pivot(hourly, KEYS, "variable", VITALS).hint("merge"), KEYS, {f"{v}_count": 0 for v in VITALS}))
         masked = source.masked_vital_grid
         # Gaps are filled from the whole stay, so later hours count before the window is cut.
         filled = source.imputed_vital_grid(source.scaled_vital_grid(masked, self.statistics), masks=True).where(F.col("hours_in") < WINDOW_HOURS)
-        features = join_features(filled, self.treatments)
-        vectors = (build_sequences(features, stays.selectExpr("stay_id", "'' split", "max_hours + 1 n_hours", "0 mort_hosp"))
+        features = join_features(filled, self.treatments.hint("merge"))
+        vectors = (build_sequences(features, stays.selectExpr("stay_id", "'' split", "max_hours + 1 n_hours", "0 mort_hosp").hint("merge"))
                    .select(F.lit(TASK).alias("task"), "stay_id", "split", F.lit(0).alias("label"),
                            F.flatten("seq").cast("array<double>").alias("features"))
                    .select("task", "stay_id", "split", "label", learning.to_vector()))
         observed = filled.groupBy("stay_id").agg(F.sum(F.greatest(*[f"{v}_mask" for v in VITALS])).cast("int").alias("hours_observed"))
-        return (self.model.score(vectors).join(observed, "stay_id")
+        return (self.model.score(vectors).join(observed.hint("merge"), "stay_id")
                 .select("stay_id", "hours_observed", F.col("prob").alias("risk")))
 
     def _rescore(self, batch_id: int) -> None:
