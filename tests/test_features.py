@@ -46,6 +46,29 @@ def test_feature_rows_come_in_order_of_stay_and_hour(spark, sf_tiny):
         assert all(hours == sorted(hours) for hours in by_part.values()) and all(len(parts) == 1 for parts in homes.values())
 
 
+def test_gaps_are_filled_before_an_hour_becomes_a_row_for_each_variable(spark):
+    rows = []
+    for part, names in features.PARTS.items():
+        for hour, value in enumerate((None, 3.0, None)):
+            values = [None] * (len(names) - 1) + [value]
+            rows.append((1, hour, part, values, [int(v is not None) for v in values]))
+    hours = spark.createDataFrame(rows, "stay_id long, hours_in long, part string, values array<double>, masks array<int>")
+    stats = {v: (1.0, 2.0) for v in features.MEASURED}
+    filled = features.without_gaps(hours, stats)
+    found = {}
+    for r in filled.orderBy("hours_in").collect():
+        found.setdefault(r.variable, []).append((r.value, r["mask"]))
+    assert found.keys() == set(features.VARIABLES)
+    for names in features.PARTS.values():
+        seen = [(1.0, 0), (1.0, 1), (1.0, 0)] if names[-1] in features.MEASURED else [(0.0, 0), (3.0, 1), (0.0, 0)]
+        assert found[names[-1]] == seen and found[names[0]] == [(0.0, 0)] * 3
+    steps = filled._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for i, line in enumerate(steps):
+        if line.lstrip(" :+-").startswith(("Window", "Sort", "Repartition")):
+            assert not any("Generate" in below and depth(below) > depth(line) for below in steps[i + 1:i + 8])
+
+
 def test_drift_follows_from_the_feature_table(spark, sf_tiny, scratch):
     rows = features.hourly_feature_table(spark, sf_tiny, f"{scratch}/features").where("variable in ('heart_rate', 'sodium')").toPandas()
     drift = {r.variable: r for r in features.feature_drift(spark, sf_tiny).collect()}

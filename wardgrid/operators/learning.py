@@ -15,6 +15,7 @@ from wardgrid.operators.ranking import exact_rank, seeded_hash
 from wardgrid.session import checkpoint_dir
 
 SPLIT_SHARES = (("train", 0.7), ("dev", 0.1))
+SPLITS = ("train", "dev", "test")
 
 
 def materialize(df: DataFrame) -> DataFrame:

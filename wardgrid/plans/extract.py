@@ -22,6 +22,7 @@ anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wardgrid.config import DEFAULT, EXIT_POINTS, ExtractConfig
 from wardgrid.operators import cleaning
-from wardgrid.operators.learning import split_by_hash
+from wardgrid.operators.learning import SPLITS, split_by_hash
 from wardgrid.plans import bedside, diagnoses, features
 from wardgrid.plans.modelling import sequences
 from wardgrid.plans.offsets import STAY, OffsetSource
@@ -58,10 +59,6 @@ def _read_scaler(spark: SparkSession, path: str) -> DataFrame:
     return scaler
 
 
-def _without_gaps(hours: DataFrame, scaler: DataFrame, cfg: ExtractConfig) -> DataFrame:
-    return cleaning.scale_and_fill_long(hours, scaler, ["variable"], ["stay_id"], "hours_in", cfg.stay_mean_fill)
-
-
 def _reached(cfg: ExtractConfig, point: str) -> bool:
     return EXIT_POINTS.index(cfg.exit_point) >= EXIT_POINTS.index(point)
 
@@ -90,16 +87,42 @@ def _check_keys(vital: DataFrame, inv: DataFrame, static: DataFrame, key: str) -
         raise KeySetError("vital, intervention and static outputs cover different stays")
 
 
-def _write(output_dir: str, tables: dict[str, DataFrame], key: str, split: bool) -> DataFrame:
+def _by_split(rows: DataFrame, key: str, splits: DataFrame | None, make: Callable[[DataFrame], DataFrame]) -> dict[str | None, DataFrame]:
+    """``make`` of the rows of each split, or of all rows under None."""
+    if splits is None:
+        return {None: make(rows)}
+    stays = splits.withColumnRenamed(splits.columns[0], key)
+    return {split: make(rows.join(stays.where(F.col("split") == split), key, "left_semi")) for split in SPLITS}
+
+
+def _long_tables(lab_hours: DataFrame, hours: DataFrame | None, scaler: DataFrame | None, cfg: ExtractConfig, key: str,
+                 splits: DataFrame | None) -> dict[str, dict[str | None, DataFrame]]:
+    """The tables with a row for each hour and variable, by split; a stay's hours are arranged before they become so many rows."""
+    tables = {"lab_grid": _by_split(lab_hours, key, splits, lambda rows: features.every_lab(features.by_stay(rows, key), key))}
+    if hours is not None:
+        stats = cleaning.collect_stats(scaler)
+        tables["features"] = _by_split(hours, "stay_id", splits, lambda rows: features.without_gaps(
+            rows, stats, cfg.stay_mean_fill).withColumnRenamed("stay_id", key))
+    return tables
+
+
+def _write(output_dir: str, tables: dict[str, DataFrame], key: str, split: bool, long: dict[str, dict[str | None, DataFrame]]) -> DataFrame:
     rows = []
     for name, df in tables.items():
         path = f"{output_dir.rstrip('/')}/{name}"
         part = "split" if split and "split" in df.columns else None
-        if "hours_in" in df.columns and name != "features":  # filling leaves features clustered by stay
+        if "hours_in" in df.columns:
             sinks.write_panel(df, path, key, part)
         else:
             sinks.write_table(df, path, part)
         rows.append((name, path))
+    for name, parts in long.items():
+        path = f"{output_dir.rstrip('/')}/{name}"
+        if None in parts:
+            sinks.write_table(parts[None], path)
+        else:
+            sinks.write_folders(parts, path, "split")
+        rows.append((name, path))
     spark = next(iter(tables.values())).sparkSession
     counts = [(n, p, spark.read.parquet(p).count()) for n, p in rows]
     return spark.createDataFrame(counts, "table string, path string, rows long")
@@ -125,9 +148,10 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None =
     _check_keys(vital, inv, static, "stay_id")
     labs = cache.get("labs", _params(data, config, "no_removal"), lambda: src.lab_grid)
     cultures = cache.get("cultures", _params(data, config), lambda: src.culture_grid)
-    lab_grid = cache.get("lab_grid", _params(data, config, "no_removal"), lambda: features.timestamped_labs(src))
+    lab_hours = cache.get("lab_grid", _params(data, config, "no_removal") | {"rows": "hours"}, lambda: features.timestamped_lab_hours(src))
     beside = cache.get("bedside", _params(data, config, "no_removal"), lambda: features.timestamped_bedside(src))
-    tables = {"vital": vital, "inv": inv, "static": static, "labs": labs, "lab_grid": lab_grid, "bedside": beside, "cultures": cultures}
+    tables = {"vital": vital, "inv": inv, "static": static, "labs": labs, "bedside": beside, "cultures": cultures}
+    hours = feature_scaler = splits = None
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
         masked = cache.get("vital_masked", _params(data, config, "no_removal"), lambda: src.masked_vital_grid)
@@ -137,16 +161,17 @@ def extract_timestamped(spark: SparkSession, root: str, output_dir: str | None =
         stats = cleaning.collect_stats(scaler)
         final = cache.get("vital_imputed", _params(data, config, "no_removal", "stay_mean_fill"),
                           lambda: src.imputed_vital_grid(cleaning.zscore(masked, stats, VITALS), masks=True))
-        hours = cache.get("features", _params(data, config, "no_removal"),
-                          lambda: features.stacked_features(masked, lab_grid, beside, cultures, inv))
-        feature_scaler = cache.get("feature_scaler", _params(data, config, "no_removal"), lambda: features.fit_measures(hours))
-        tables.update(vital=final, scaler=scaler, feature_scaler=feature_scaler, features=_without_gaps(hours, feature_scaler, config))
+        hours = cache.get("features", _params(data, config, "no_removal") | {"rows": "hours"},
+                          lambda: features.hour_parts(masked, lab_hours, beside, cultures, inv))
+        feature_scaler = cache.get("feature_scaler", _params(data, config, "no_removal"),
+                                   lambda: features.fit_measures(features.every_variable(hours, features.MEASURED_PARTS)))
+        tables.update(vital=final, scaler=scaler, feature_scaler=feature_scaler)
     split = _reached(config, "All")
     if split:
         splits = cache.get("split", _params(data, config, "seed"), lambda: split_by_hash(src.cohort, "stay_id",
                                                                                           config.seed))
         tables = {name: df.join(splits, "stay_id") if "stay_id" in df.columns else df for name, df in tables.items()}
-    return _write(output_dir, tables, "stay_id", split)
+    return _write(output_dir, tables, "stay_id", split, _long_tables(lab_hours, hours, feature_scaler, config, "stay_id", splits))
 
 
 def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = None,
@@ -179,17 +204,18 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
     static = cache.get("static", _params(data, config), lambda: src.cohort.join(
         src.stay_window.select(STAY, "max_hours"), STAY).join(diagnoses.offset_flags(src.t).withColumnRenamed("stay_id", STAY), STAY, "left"))
     _check_keys(vital, inv, static, STAY)
-    lab_grid = cache.get("lab_grid", _params(data, config, "no_removal"), lambda: features.offset_labs(src))
+    lab_hours = cache.get("lab_grid", _params(data, config, "no_removal") | {"rows": "hours"}, lambda: features.offset_lab_hours(src))
     beside = cache.get("bedside", _params(data, config, "no_removal"),
                        lambda: features.offset_bedside(src).withColumnRenamed("stay_id", STAY))
-    tables = {"vital": vital, "lab_grid": lab_grid, "bedside": beside, "cultures": cultures, "inv": inv, "static": static}
+    tables = {"vital": vital, "bedside": beside, "cultures": cultures, "inv": inv, "static": static}
+    hours = scaler = splits = None
     if _reached(config, "Outlier_removal"):
         src.use_stage("hourly_vital_grid", vital)
         masked = cache.get("vital_masked", _params(data, config, "no_removal"), lambda: src.masked_vital_grid)
         tables["vital"] = masked
     if _reached(config, "Impute"):
-        hours = cache.get("features", _params(data, config, "no_removal"),
-                          lambda: features.stacked_features(masked, lab_grid, beside, cultures, inv))
+        hours = cache.get("features", _params(data, config, "no_removal") | {"rows": "hours"},
+                          lambda: features.hour_parts(masked, lab_hours, beside, cultures, inv))
         if scaler_path:
             scaler = _read_scaler(spark, scaler_path)
         elif foreign:
@@ -198,18 +224,18 @@ def extract_offsets(spark: SparkSession, root: str, output_dir: str | None = Non
             scaler = cache.get("foreign_scaler", _params(_versions(spark, root, "timestamped"), everyone, "no_removal"),
                                lambda: features.fit_measures(features.timestamped_measures(TimestampedSource(spark, root, everyone))))
         else:
-            scaler = cache.get("own_scaler", _params(data, config, "no_removal"), lambda: features.fit_measures(hours))
+            scaler = cache.get("own_scaler", _params(data, config, "no_removal"),
+                               lambda: features.fit_measures(features.every_variable(hours, features.MEASURED_PARTS)))
         stats = cleaning.collect_stats(scaler)
         final = cache.get("vital_imputed", _params(data, config, "no_removal", "stay_mean_fill") | {"scaler": stats},
                           lambda: src.imputed(src.scaled_with(stats), masks=True))
-        tables.update(vital=final, feature_scaler=scaler,
-                      features=_without_gaps(hours, scaler, config).withColumnRenamed("stay_id", STAY))
+        tables.update(vital=final, feature_scaler=scaler)
     split = _reached(config, "All")
     if split:
         splits = cache.get("split", _params(data, config, "seed"), lambda: split_by_hash(src.cohort, STAY,
                                                                                           config.seed))
         tables = {name: df.join(splits, STAY) if STAY in df.columns else df for name, df in tables.items()}
-    return _write(output_dir, tables, STAY, split)
+    return _write(output_dir, tables, STAY, split, _long_tables(lab_hours, hours, scaler, config, STAY, splits))
 
 
 def compile_dataset(spark: SparkSession, dataset_dir: str) -> DataFrame:

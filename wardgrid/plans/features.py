@@ -7,6 +7,7 @@ on one can score the other.  What a source does not record stays NULL.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,12 @@ EXTRA_BEDSIDE = {
 }
 CHARTED_OUTPUTS = {"uo": "output (ml)|urine", "weight": "bodyweight"}
 FLAGS = ("antibiotic", "crrt", *INTERVENTIONS)
-VARIABLES = (*CANONICAL_VITALS, *LABS, *BEDSIDE, *bedside.CULTURE_FIELDS, *catalog.CULTURE_SITE_COLUMNS, *FLAGS)
-MEASURED = (*CANONICAL_VITALS, *LABS, *BEDSIDE)
+# The variables of each part of an hour; those of the first three are measured.
+PARTS = {"vitals": CANONICAL_VITALS, "labs": LABS, "bedside": BEDSIDE,
+         "cultures": (*bedside.CULTURE_FIELDS, *catalog.CULTURE_SITE_COLUMNS), "treatments": FLAGS}
+MEASURED_PARTS = ("vitals", "labs", "bedside")
+VARIABLES = tuple(name for names in PARTS.values() for name in names)
+MEASURED = tuple(name for part in MEASURED_PARTS for name in PARTS[part])
 
 
 class VariableSetError(RuntimeError):
@@ -99,21 +104,20 @@ def hourly_means(values: DataFrame, key: str, bounds: tuple[Mapping[str, float],
     return means.where(F.coalesce(F.col("mean") >= low, F.lit(True)) & F.coalesce(F.col("mean") <= high, F.lit(True)))
 
 
-def _by_stay(hours: DataFrame, key: str = "stay_id") -> DataFrame:
+def by_stay(hours: DataFrame, key: str = "stay_id") -> DataFrame:
     """The hours of a stay side by side and in order; cheap as long as an hour is one row."""
     return hours.repartition(key).sortWithinPartitions(key, "hours_in")
 
 
-def every_hour(means: DataFrame, hours: DataFrame, key: str, variables: Sequence[str], by_stay: bool = False) -> DataFrame:
-    """(key, hours_in, variable, mean, mask) with a row for every grid hour and variable, if asked in the order of ``_by_stay``.
-
-    The means of an hour meet the grid as one map, so the join moves one row
-    for each hour, not one for each variable.
-    """
+def means_by_hour(means: DataFrame, hours: DataFrame, key: str) -> DataFrame:
+    """(key, hours_in, means) with one row for every grid hour: its means by variable, NULL if it has none."""
     packed = means.groupBy(key, "hours_in").agg(F.map_from_entries(F.collect_list(F.struct("variable", "mean"))).alias("means"))
-    aligned = grid.align_to_grid(hours.select(key, "hours_in"), packed, [key, "hours_in"])
-    rows = (_by_stay(aligned, key) if by_stay else aligned).select(
-        key, "hours_in", "means", F.explode(F.array(*map(F.lit, variables))).alias("variable"))
+    return grid.align_to_grid(hours.select(key, "hours_in"), packed, [key, "hours_in"])
+
+
+def every_lab(lab_hours: DataFrame, key: str) -> DataFrame:
+    """(key, hours_in, variable, mean, mask) with a row for every hour and lab variable of ``means_by_hour``."""
+    rows = lab_hours.select(key, "hours_in", "means", F.explode(F.array(*map(F.lit, LABS))).alias("variable"))
     mean = F.try_element_at("means", F.col("variable"))
     return rows.select(key, "hours_in", "variable", mean.alias("mean"), mean.isNotNull().cast("int").alias("mask"))
 
@@ -137,15 +141,15 @@ def timestamped_lab_values(src: TimestampedSource) -> DataFrame:
         "stay_id", hour_bucket("icu_intime", "charttime", src.cfg.width_hours).alias("hours_in"), "variable", "value")
 
 
-def timestamped_labs(src: TimestampedSource, by_stay: bool = False) -> DataFrame:
-    """``lab_grid_full`` for a source with its own options and saved stages."""
+def timestamped_lab_hours(src: TimestampedSource) -> DataFrame:
+    """The lab means of each hour, for a source with its own options and saved stages."""
     means = hourly_means(timestamped_lab_values(src), "stay_id", None if src.cfg.no_removal else TIMESTAMPED_BOUNDS)
-    return every_hour(means, src.time_grid, "stay_id", LABS, by_stay)
+    return means_by_hour(means, src.time_grid, "stay_id")
 
 
 def lab_grid_full(spark: SparkSession, root: str) -> DataFrame:
     """Every hour of every timestamped cohort stay with the mean of each of 64 lab variables and an observed-or-not mask."""
-    return timestamped_labs(TimestampedSource(spark, root))
+    return every_lab(timestamped_lab_hours(TimestampedSource(spark, root)), "stay_id")
 
 
 def offset_lab_values(src: OffsetSource) -> DataFrame:
@@ -161,15 +165,15 @@ def offset_lab_values(src: OffsetSource) -> DataFrame:
     return values.select(STAY, minute_bucket("chartoffset", src.cfg.width_hours).alias("hours_in"), "variable", "value")
 
 
-def offset_labs(src: OffsetSource, by_stay: bool = False) -> DataFrame:
-    """``lab_grid_offsets`` for a source with its own options and saved stages."""
+def offset_lab_hours(src: OffsetSource) -> DataFrame:
+    """The lab means of each hour, for a source with its own options and saved stages."""
     means = hourly_means(offset_lab_values(src), STAY, None if src.cfg.no_removal else OFFSET_BOUNDS)
-    return every_hour(means, src.time_grid, STAY, LABS, by_stay)
+    return means_by_hour(means, src.time_grid, STAY)
 
 
 def lab_grid_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Every hour of every offset-source cohort stay with the mean of each lab variable, named as in the timestamped source."""
-    return offset_labs(OffsetSource(spark, root))
+    return every_lab(offset_lab_hours(OffsetSource(spark, root)), STAY)
 
 
 def _bedside_wide(values: DataFrame, hours: DataFrame, key: str, bounds) -> DataFrame:
@@ -219,28 +223,68 @@ def _stacked(wide: DataFrame, columns: Mapping[str, tuple]) -> DataFrame:
     return wide.select("stay_id", "hours_in", F.inline(F.array(*rows)))
 
 
-def _measured(vitals: DataFrame, labs: DataFrame, bedside_hours: DataFrame) -> DataFrame:
+def _packed(wide: DataFrame, part: str, columns: Mapping[str, tuple]) -> DataFrame:
+    """(stay_id, hours_in, part, values, masks): one row for each hour, in the order of the part's variables."""
+    values, masks = zip(*(columns[name] for name in PARTS[part]))
+    return wide.select("stay_id", "hours_in", F.lit(part).alias("part"), F.array(*[v.cast("double") for v in values]).alias("values"),
+                       F.array(*[m.cast("int") for m in masks]).alias("masks"))
+
+
+def measured_parts(vitals: DataFrame, lab_hours: DataFrame, bedside_hours: DataFrame) -> DataFrame:
+    """The measured parts of every hour, as in ``hour_parts``."""
+    vitals, lab_hours, bedside_hours = (df.withColumnRenamed(STAY, "stay_id") for df in (vitals, lab_hours, bedside_hours))
     seen = {v: (F.col(f"{v}_mean"), F.col(f"{v}_count") > 0) for v in CANONICAL_VITALS}
+    means = {v: F.try_element_at("means", F.lit(v)) for v in LABS}
     beside = {v: (F.col(f"{v}_mean"), F.col(f"{v}_mask")) for v in BEDSIDE}
-    return (_stacked(vitals, seen).unionByName(labs.withColumnRenamed("mean", "value")).unionByName(_stacked(bedside_hours, beside)))
+    return (_packed(vitals, "vitals", seen).unionByName(_packed(lab_hours, "labs", {v: (m, m.isNotNull()) for v, m in means.items()}))
+            .unionByName(_packed(bedside_hours, "bedside", beside)))
+
 
+def hour_parts(vitals: DataFrame, lab_hours: DataFrame, bedside_hours: DataFrame, cultures: DataFrame, treatments: DataFrame) -> DataFrame:
+    """All 116 features of one source from its hourly tables, one row for each hour and part.
 
-def _recorded(cultures: DataFrame, treatments: DataFrame) -> DataFrame:
+    Every table already covers the source's whole grid, so the parts are
+    stacked and never joined.  In each part a stay's rows are together and in
+    order of its hours.
+    """
+    vitals, lab_hours, bedside_hours, cultures, treatments = (
+        by_stay(df.withColumnRenamed(STAY, "stay_id")) for df in (vitals, lab_hours, bedside_hours, cultures, treatments))
     fields = {f: (F.col(f"{f}_last"), F.col(f"{f}_mask")) for f in bedside.CULTURE_FIELDS}
     sites = {c: (F.col(c), F.lit(1)) for c in catalog.CULTURE_SITE_COLUMNS}
     flags = {f: (F.col(f), F.lit(1)) if f in treatments.columns else (F.lit(None), F.lit(0)) for f in FLAGS}
-    return _stacked(cultures, fields | sites).unionByName(_stacked(treatments, flags))
+    return (measured_parts(vitals, lab_hours, bedside_hours).unionByName(_packed(cultures, "cultures", fields | sites))
+            .unionByName(_packed(treatments, "treatments", flags)))
+
 
+def _part_columns(part: str) -> dict[str, tuple]:
+    return {name: (F.col("values")[i], F.col("masks")[i]) for i, name in enumerate(PARTS[part])}
 
-def stacked_features(vitals: DataFrame, labs: DataFrame, bedside_hours: DataFrame, cultures: DataFrame, treatments: DataFrame) -> DataFrame:
-    """(stay_id, hours_in, variable, value, mask): all 116 features of one source from its hourly tables."""
-    tables = [df.withColumnRenamed(STAY, "stay_id") for df in (vitals, labs, bedside_hours, cultures, treatments)]
-    return _measured(*tables[:3]).unionByName(_recorded(*tables[3:]))
+
+def every_variable(hours: DataFrame, parts: Sequence[str] = tuple(PARTS)) -> DataFrame:
+    """(stay_id, hours_in, variable, value, mask) rows of ``hour_parts``."""
+    return reduce(DataFrame.unionByName, [_stacked(hours.where(F.col("part") == part), _part_columns(part)) for part in parts])
+
+
+def without_gaps(hours: DataFrame, stats: Mapping[str, tuple[float | None, float | None]], stay_mean_fill: bool = True) -> DataFrame:
+    """``every_variable`` with measured variables scaled and imputed, and 0 for NULL in the others.
+
+    Stays are filled while an hour is still one row for each part, so that what
+    is shuffled and sorted is a small part of the rows that come out.
+    """
+    filled = []
+    for part, names in PARTS.items():
+        rows, columns = hours.where(F.col("part") == part), _part_columns(part)
+        if part in MEASURED_PARTS:
+            wide = rows.select("stay_id", "hours_in", *[c for v, (value, mask) in columns.items() for c in (value.alias(f"{v}_mean"), mask.alias(f"{v}_count"))])
+            rows = cleaning.impute(cleaning.zscore(wide, stats, names), "stay_id", "hours_in", names, stay_mean_fill, masks=True)
+            columns = {v: (F.col(v), F.col(f"{v}_mask")) for v in names}
+        filled.append(_stacked(rows, {v: (F.coalesce(value, F.lit(0.0)), mask) for v, (value, mask) in columns.items()}))
+    return reduce(DataFrame.unionByName, filled)
 
 
 def timestamped_measures(src: TimestampedSource) -> DataFrame:
     """Hourly vitals, labs and bedside measures of the timestamped source, one row for each hour and variable."""
-    return _measured(src.masked_vital_grid, timestamped_labs(src), timestamped_bedside(src))
+    return every_variable(measured_parts(src.masked_vital_grid, timestamped_lab_hours(src), timestamped_bedside(src)), MEASURED_PARTS)
 
 
 def fit_measures(hours: DataFrame) -> DataFrame:
@@ -252,36 +296,31 @@ def fit_measures(hours: DataFrame) -> DataFrame:
 
 def measured_hours(ts: TimestampedSource, off: OffsetSource) -> DataFrame:
     """Hourly vitals, labs and bedside measures of both sources, one row for each source, hour and variable."""
-    named = lambda df: df.withColumnRenamed(STAY, "stay_id")
-    return _by_source({"timestamped": timestamped_measures(ts),
-                       "offset": _measured(named(off.masked_vital_grid), named(offset_labs(off)), offset_bedside(off))})
+    offset = measured_parts(off.masked_vital_grid, offset_lab_hours(off), offset_bedside(off))
+    return _by_source({"timestamped": timestamped_measures(ts), "offset": every_variable(offset, MEASURED_PARTS)})
 
 
-def feature_rows(ts: TimestampedSource, off: OffsetSource) -> dict[str, DataFrame]:
-    """All features of each source, one row for each hour and variable.
+def source_hours(ts: TimestampedSource, off: OffsetSource) -> dict[str, DataFrame]:
+    """``hour_parts`` of each source."""
+    return {"timestamped": hour_parts(ts.masked_vital_grid, timestamped_lab_hours(ts), timestamped_bedside(ts), ts.culture_grid, ts.intervention_matrix),
+            "offset": hour_parts(off.masked_vital_grid, offset_lab_hours(off), offset_bedside(off), bedside.offset_cultures(off),
+                                 bedside.offset_treatments(off))}
 
-    Every part already covers its source's whole grid, so the parts are
-    stacked and never joined.  In each part a stay's rows are together and in
-    order of its hours; they are arranged before an hour becomes 116 rows.
-    """
-    def stacked(vitals: DataFrame, labs: DataFrame, *others: DataFrame) -> DataFrame:
-        named = lambda df: df.withColumnRenamed(STAY, "stay_id")
-        return stacked_features(_by_stay(named(vitals)), labs, *[_by_stay(named(df)) for df in others])
 
-    return {"timestamped": stacked(ts.masked_vital_grid, timestamped_labs(ts, True), timestamped_bedside(ts), ts.culture_grid, ts.intervention_matrix),
-            "offset": stacked(off.masked_vital_grid, offset_labs(off, True), offset_bedside(off), bedside.offset_cultures(off),
-                              bedside.offset_treatments(off))}
+def feature_rows(ts: TimestampedSource, off: OffsetSource) -> dict[str, DataFrame]:
+    """All features of each source, one row for each hour and variable, arranged as in ``hour_parts``."""
+    return {source: every_variable(hours) for source, hours in source_hours(ts, off).items()}
 
 
-def hourly_feature_table(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+def hourly_feature_table(spark: SparkSession, root: str, output_dir: str | None = None, hours: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Write every feature of both sources as one table, a folder for each source, and return it.
 
-    Raises ``VariableSetError`` if a source with stays lacks a variable.
+    ``hours`` are saved ``source_hours``, which spare building them again.  Raises ``VariableSetError`` if a source with stays lacks a variable.
     """
     path = output_dir or sinks.default_output(spark, "features")
-    parts = feature_rows(TimestampedSource(spark, root), OffsetSource(spark, root))
-    for source, rows in parts.items():  # one by one: dealing rows out to the folders would sort them all again
-        sinks.write_table(rows, f"{path.rstrip('/')}/source={source}")
+    parts = ({source: every_variable(rows) for source, rows in hours.items()} if hours
+             else feature_rows(TimestampedSource(spark, root), OffsetSource(spark, root)))
+    sinks.write_folders(parts, path, "source")
     written = spark.read.schema(_by_source(parts).schema).parquet(path)
     held: dict[str, set] = {}
     for source, variable in written.select("source", "variable").distinct().collect():

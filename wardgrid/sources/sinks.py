@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardgrid.session import checkpoint_dir
 
@@ -41,6 +43,17 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
+def write_folders(parts: Mapping[str, DataFrame], path: str, column: str) -> None:
+    """Write one table with a folder for each value of ``column``, in place of what was there.
+
+    The folders are written one by one: dealing rows out to them would sort them all.
+    """
+    first = next(iter(parts.values()))
+    write_table(first.sparkSession.createDataFrame([], first.schema).withColumn(column, F.lit("")), path, column)
+    for value, df in parts.items():
+        write_table(df, f"{path.rstrip('/')}/{column}={value}")
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv", one_file: bool = True) -> None:
     """A report as CSV (with header) or JSON lines; ``one_file`` suits small ones only."""
     out = (df.coalesce(1) if one_file else df).write.mode("overwrite")
